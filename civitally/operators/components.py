@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     trees = _contract_partitions(edges.repartitionByRange(tasks, "src", "dst"))
     lowest_root = F.min("component").over(Window.partitionBy("node"))
-    trees = materialize(trees.withColumn("parent", lowest_root))
+    trees = materialize(trees.withColumn("parent", lowest_root).distinct())
     is_lowest = F.col("component") == F.col("parent")
     links = trees.where(~is_lowest).selectExpr("component AS src", "parent AS dst").distinct()
     of_parent = connected_components(links).withColumnRenamed("node", "parent")

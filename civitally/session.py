@@ -12,7 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # A daily run or a stream's batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every Column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
