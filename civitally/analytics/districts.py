@@ -6,18 +6,10 @@ from pyspark.sql import functions as F
 from civitally.functions.clock import weekday
 from civitally.models.staging import fold_type
 from civitally.operators.frames import top_per_group
-from civitally.operators.polygons import assign_districts
+from civitally.operators.polygons import within_districts
 from civitally.storage.scratch import materialize
 
 
-def _placed(counts: DataFrame) -> DataFrame:
-    """Leave out the counts of no district.
-
-    Naming the count keeps Spark from pushing the filter down and testing each point twice.
-    """
-    return counts.where(F.when(F.col("complaint_count") > 0, F.col("district_id")).isNotNull())
-
-
 def type_concentration(complaints: DataFrame, districts: DataFrame) -> DataFrame:
     """Per district and type: its count, its rate per 1,000 residents, and its concentration.
 
@@ -25,11 +17,9 @@ def type_concentration(complaints: DataFrame, districts: DataFrame) -> DataFrame
     """
     count = F.col("complaint_count")
     counts = materialize(
-        _placed(
-            assign_districts(fold_type(complaints), districts)
-            .groupBy("district_id", "complaint_type")
-            .agg(F.count("*").alias("complaint_count"))
-        )
+        within_districts(fold_type(complaints), districts)
+        .groupBy("district_id", "complaint_type")
+        .agg(F.count("*").alias("complaint_count"))
     )
     local_share = count / F.sum(count).over(Window.partitionBy("district_id"))
     type_total = F.sum(count).over(Window.partitionBy("complaint_type"))
@@ -48,8 +38,8 @@ def peak_hours(complaints: DataFrame, districts: DataFrame, count: int = 5) -> D
     """Each district's busiest hours of the week, with their ``rank`` and share of the district."""
     timed = complaints.where(F.col("created_date").isNotNull())
     slot = weekday("created_date").alias("weekday"), F.hour("created_date").alias("hour")
-    slots = _placed(
-        assign_districts(timed, districts)
+    slots = (
+        within_districts(timed, districts)
         .groupBy("district_id", *slot)
         .agg(F.count("*").alias("complaint_count"))
     )

@@ -35,8 +35,8 @@ def forecast_volume(staged: DataFrame, training: Days, horizon_days: int = 28) -
     """For each type seen in training and each day after it: the predicted and the actual count.
 
     A prediction is the type's mean day, times an index for the time of year, times one for the
-    weekday. One-day surges count in the mean but are clipped in the indexes, as they do not recur
-    on schedule. Nothing outside ``training`` enters a prediction.
+    weekday. One-day surges are clipped first, as they do not recur on schedule. Nothing outside
+    ``training`` enters a prediction.
     """
     horizon = Days.ending(training.last + timedelta(days=horizon_days), horizon_days)
     counts = daily_counts(staged.where(Days(training.first, horizon.last).has_time()))
@@ -65,7 +65,7 @@ def forecast_volume(staged: DataFrame, training: Days, horizon_days: int = 28) -
         .where(F.col("mean") > 0)
         .groupBy("complaint_type")
         .agg(
-            (F.max("mean") * season).alias("level"),
+            (usual_day * season).alias("level"),
             F.array(*by_weekday).alias("by_weekday"),
             F.map_from_entries(actual).alias("actual"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.clock import Days, created_day, weekday
 from civitally.functions.geo import is_located, map_cell
-from civitally.operators.polygons import assign_districts
+from civitally.operators.polygons import within_districts
 from civitally.schemas import POINT
 
 POST_CELLS_PER_DEGREE = 256
@@ -43,9 +43,9 @@ def plan_patrols(
         *POINT, weekday("day").alias("weekday"), start_hour.alias("start_hour")
     ).agg(F.sum(_day_weight(history, half_life_days)).alias("calls"))
 
-    placed = assign_districts(points, districts).withColumn("post", F.struct(*POINT))
+    placed = within_districts(points, districts).withColumn("post", F.struct(*POINT))
     cells = _busiest(placed, *_BEAT, *map_cell(POST_CELLS_PER_DEGREE))
-    beats = _busiest(cells, *_BEAT).where(F.col("district_id").isNotNull())
+    beats = _busiest(cells, *_BEAT)
     return _share_out(beats, patrols_per_shift).select(
         *_SHIFT,
         (F.col("start_hour") + shift_hours).alias("end_hour"),

@@ -38,7 +38,9 @@ def load_lag_quantiles(staged: DataFrame, percents: tuple[int, ...] = (50, 90, 9
     waited = micros_between(F.col("created_date"), midnight(F.col("load_date")))
     shares = [percent / 100 for percent in percents]
     lags = F.percentile_approx(floor_div(waited, MICROS_PER_MINUTE), shares, _QUANTILE_ACCURACY)
-    types = staged.groupBy("complaint_type").agg(F.count("*").alias("row_count"), lags.alias("lags"))
+    types = staged.groupBy("complaint_type").agg(
+        F.count("*").alias("row_count"), lags.alias("lags")
+    )
     return types.select(
         "complaint_type",
         "row_count",

@@ -6,7 +6,7 @@ that holds most of the complaints weighs no more in them than any other.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.clock import Days, midnight, weekday
@@ -103,15 +103,21 @@ def volume_anomalies(
         .withColumn("complaint_count", count)
     )
 
-    before = Window.partitionBy("complaint_type").orderBy("day").rangeBetween(-baseline_days, -1)
+    def baseline_sum(value: Column) -> Column:
+        # Spark extends running totals row by row, but adds a sliding frame up anew for each row.
+        in_order = Window.partitionBy("complaint_type").orderBy("day")
+        before, long_before = (
+            F.zeroifnull(F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, -back)))
+            for back in (1, baseline_days + 1)
+        )
+        return before - long_before
+
     summed = filled.select(
         "complaint_type",
         F.date_from_unix_date("day").alias("complaint_day"),
         "complaint_count",
-        F.coalesce(F.sum("complaint_count").over(before), F.lit(0)).alias("total"),
-        F.coalesce(F.sum(squared(exact(F.col("complaint_count")))).over(before), F.lit(0)).alias(
-            "squares"
-        ),
+        baseline_sum(F.col("complaint_count")).alias("total"),
+        baseline_sum(squared(exact(F.col("complaint_count")))).alias("squares"),
     )
     # Both are scaled by the baseline's length to whole numbers, so a score of exactly the limit
     # is never pushed over it by floating point.

@@ -15,7 +15,6 @@ from civitally.functions.clock import weekday
 from civitally.functions.numbers import exact, is_finite, squared, total_of
 from civitally.models.marts import daily_counts
 from civitally.operators.asof import join_latest
-from civitally.operators.joins import join_lookup
 from civitally.storage.scratch import materialize
 
 READING_VALID_MINUTES = 180

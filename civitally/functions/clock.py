@@ -39,7 +39,7 @@ def weekday(time: Column | str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds on the wall clock from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def to_epoch_millis(time: Column) -> Column:

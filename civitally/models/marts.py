@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from civitally.functions.clock import created_day, weekday
 from civitally.schemas import POINT
 
+TYPE_AND_DAY = ("complaint_type", "complaint_day")
+
 
 def time_mart(staged: DataFrame) -> DataFrame:
     """Date, hour and weekday (Sunday 0) of every complaint; equal times give equal rows."""

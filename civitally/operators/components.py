@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(
         edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     )
-    tasks = math.ceil(edges.count() / settings.ROWS_PER_TASK.get(edges.sparkSession))
+    tasks = math.ceil(edges.count() / settings.EDGES_PER_TASK.get(edges.sparkSession))
     if tasks <= 1:
         return _contract_partitions(edges.coalesce(1))
 

@@ -1,6 +1,5 @@
 """Joins from many facts to a lookup that stay balanced when one key holds most of the facts."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 from civitally import settings
 from civitally.storage.scratch import materialize
 
-# A key with one task's worth of rows is expected this many times in the sample that finds it.
-_SAMPLED_PER_TASK = 100
+# A key that is just hot is expected this many times in the sample that finds it.
+_SAMPLED_PER_SHARE = 50
 _MAX_SALTED_KEYS = 200
+_MAX_SHARES = 50_000
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -30,10 +30,10 @@ def join_lookup(
 ) -> DataFrame:
     """Broadcast ``lookup`` if it is proven small, and otherwise join with hot keys salted.
 
-    ``max_rows`` is an upper bound on the lookup's size. Without one, it is stored and counted.
-    ``condition`` is what a match must meet besides equal keys.
+    ``max_rows`` is an upper bound on the lookup's size. Unless that settles it, the lookup is
+    stored and counted. ``condition`` is what a match must meet besides equal keys.
     """
-    if max_rows is None:
+    if max_rows is None or not fits_broadcast(facts.sparkSession, max_rows):
         lookup = materialize(lookup)
         max_rows = lookup.count()
     if fits_broadcast(facts.sparkSession, max_rows):
@@ -41,21 +41,30 @@ def join_lookup(
     return salted_join(facts, lookup, on, how, condition)
 
 
+def keep_matching(facts: DataFrame, keys: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The facts that equal a row of ``keys`` in all its columns. ``keys`` may hold repeats."""
+    if max_rows is None or not fits_broadcast(facts.sparkSession, max_rows):
+        keys = keys.distinct()
+    return join_lookup(facts, keys, keys.columns, "left_semi", max_rows)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that spreads each hot key of ``facts`` over as many tasks as it needs.
 
     Only the lookup rows of hot keys are repeated. A sample picks those keys; it affects the
-    balance of the join and never its result.
+    balance of the join and never its result. It is drawn from ``fact_keys`` if the caller has a
+    cheaper way to roughly the same keys than computing ``facts``.
     """
     if how not in _FACT_PRESERVING_JOINS:
         raise ValueError(f"a salted join must be one of {', '.join(_FACT_PRESERVING_JOINS)}")
-    shares = _hot_key_shares(facts, on)
+    shares = _hot_key_shares(facts if fact_keys is None else fact_keys, on)
     if not shares:
         return _join(facts, lookup, on, how, condition)
 
@@ -83,10 +92,10 @@ def _join(
 
 
 def _hot_key_shares(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """For the hottest keys that overfill a task: their hash, and how many tasks each needs."""
-    rows_per_task = settings.ROWS_PER_TASK.get(facts.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    per_task = fraction * rows_per_task
-    sampled = facts.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
-    hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count"))
-    return {key: math.ceil(count / per_task) for key, count in hottest.take(_MAX_SALTED_KEYS)}
+    """The hash of each of the hottest keys, and into how many shares it has to be split."""
+    share = settings.HOT_KEY_ROWS.get(facts.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_SHARE / share)
+    sampled = facts.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on))
+    keys = sampled.agg(F.ceil(F.count("*") / (fraction * share)).alias("shares"))
+    hottest = keys.where("shares > 1").orderBy(F.desc("shares")).take(_MAX_SALTED_KEYS)
+    return {key: min(shares, _MAX_SHARES) for key, shares in hottest}

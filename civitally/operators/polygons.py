@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.numbers import is_finite
+from civitally.operators.frames import with_columns_once
 from civitally.operators.joins import join_lookup
 from civitally.storage.scratch import materialize
 
@@ -111,5 +112,10 @@ def assign_districts(points: DataFrame, districts: DataFrame) -> DataFrame:
     met = join_lookup(points.withColumns(cell), cells, list(cell), "left", max_rows=edge_count)
     has_point = is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
     district = F.when(has_point, F.get(F.filter("candidates", _contains_point), 0))
-    placed = met.withColumn("district", district)
+    placed = with_columns_once(met, {"district": district})
     return placed.select(*points.columns, "district.district_id", "district.district_name")
+
+
+def within_districts(points: DataFrame, districts: DataFrame) -> DataFrame:
+    """Like ``assign_districts``, but without the points that lie in no district."""
+    return assign_districts(points, districts).where(F.col("district_id").isNotNull())

@@ -23,14 +23,14 @@ from civitally import settings
 from civitally.functions.clock import minutes, time_slot
 from civitally.functions.geo import EARTH_RADIUS_METRES
 from civitally.operators.frames import union_all
-from civitally.operators.joins import join_lookup
+from civitally.operators.joins import join_lookup, keep_matching
 from civitally.schemas import KEY, POINT
 from civitally.storage.scratch import materialize
 
 _AXES = ("x", "y", "z")
 _REACH_SQUARED = 3
 _REACH_BOUND = 1.75
-_CELLS_PER_BLOCK = 8
+_CELLS_PER_BLOCK = 12
 # Boxes this deep are under a nanometre wide, about as fine as the coordinates themselves.
 _MAX_DEPTH = 40
 
@@ -80,7 +80,7 @@ class Reach:
         return self._with_position(merged)
 
     def boxes(self, sites: DataFrame, depth: int = 0) -> DataFrame:
-        """One row per ``box``: its tight bounds, ``sites``, total ``weight`` and lowest ``label``."""
+        """Per ``box``: its tight bounds, ``sites``, total ``weight`` and lowest ``label``."""
         measures = ["count(*) AS sites", "sum(weight) AS weight", "min(label) AS label"]
         measures += [f"{end}({axis}) AS {axis}_{end}" for axis in _AXES for end in ("min", "max")]
         if self.minutes:
@@ -100,7 +100,7 @@ class Reach:
         )
 
     def cell_pairs(self, left_cells: DataFrame, right_cells: DataFrame) -> DataFrame:
-        """The cells ``a`` and ``b`` that may hold neighbours, ``b`` not in an earlier slot.
+        """Cells ``a`` and ``b`` that may hold neighbours, ``b`` not in an earlier slot.
 
         Cells meet in blocks. Geometry bounds the cells of a block, however many rows they hold.
         """
@@ -113,9 +113,13 @@ class Reach:
             last = f"floor((b.{axis}_max + {_REACH_BOUND}) / {_CELLS_PER_BLOCK})"
             right = right.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
         if self.minutes:
-            right = right.withColumn("slot", F.expr("explode(array(slot, slot - 1))"))
-        met = left.join(right, [*self._lane, *_AXES])
-        return met.where(_partly_within_reach() & self.close_in_time()).select("a", "b")
+            left = left.withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
+        # Spark sorts fast on the first key alone, so that one should tell the blocks apart.
+        block = ["hash", *self._lane, *_AXES]
+        left, right = (side.withColumn("hash", F.xxhash64(*block[1:])) for side in (left, right))
+        # The join costs far more than its bytes suggest, so its tasks must not be merged by size.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return left.repartition(tasks, *block).join(right, block).select("a", "b")
 
 
 def _within_reach(offset: str) -> Column:
@@ -124,21 +128,23 @@ def _within_reach(offset: str) -> Column:
     return F.expr(" + ".join(f"({part}) * ({part})" for part in parts)) <= _REACH_SQUARED
 
 
-def _partly_within_reach() -> Column:
-    return _within_reach("greatest(a.{0}_min - b.{0}_max, b.{0}_min - a.{0}_max, 0)")
-
-
-def _wholly_within_reach() -> Column:
-    return _within_reach("greatest(a.{0}_max - b.{0}_min, b.{0}_max - a.{0}_min)")
+def _touching(reach: Reach, pairs: DataFrame) -> DataFrame:
+    """The pairs of boxes that are at least partly within reach, and what a judge needs of them."""
+    partly = _within_reach("greatest(a.{0}_min - b.{0}_max, b.{0}_min - a.{0}_max, 0)")
+    wholly = _within_reach("greatest(a.{0}_max - b.{0}_min, b.{0}_max - a.{0}_min)")
+    kept = ("a.box", "a.sites", "a.label", "b.box", "b.sites", "b.label", "b.weight")
+    flat = {name.replace(".", "_"): F.col(name) for name in kept}
+    touching = pairs.where(partly & reach.close_in_time())
+    return touching.withColumns({**flat, "whole": wholly}).drop("a", "b")
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The box pairs that were settled at one depth, and a bound on their number."""
+    """The box pairs that were settled at one depth, and their number."""
 
     depth: int
     settled: DataFrame
-    max_rows: int
+    rows: int
 
 
 def _narrow(
@@ -150,32 +156,35 @@ def _narrow(
 ) -> tuple[list[_Level], DataFrame]:
     """Halve the boxes of undecided ``pairs`` until they are small.
 
-    ``judge`` keeps the pairs that matter and marks those still ``open``; its other columns pass
-    on to the halves. Returns what each level settled, and the neighbouring sites ``a`` of
-    ``left`` and ``b`` of ``right`` in the pairs that stayed open.
+    ``judge`` keeps the ``_touching`` pairs that matter and marks those still ``open``; columns of
+    its own pass on to the halves. Returns what each level settled, and the neighbouring sites
+    ``a`` of ``left`` and ``b`` of ``right`` in the pairs that stayed open.
     """
-    sites_per_box = settings.SITES_PER_BOX.get(left.sparkSession)
-    sides, levels = {"a": left, "b": right}, []
+    limit = settings.COMPARISONS_PER_PAIR.get(left.sparkSession)
+    levels = []
     for depth in count():
-        judged = materialize(judge(pairs))
-        open_size = F.when(F.col("open"), F.greatest("a.sites", "b.sites")).otherwise(0)
-        rows, largest = judged.agg(F.count("*"), F.max(open_size)).first()
-        levels.append(_Level(depth, judged.where(~F.col("open")), rows))
-
-        is_last = (largest or 0) <= sites_per_box or depth == _MAX_DEPTH
-        boxes = {f"{side}_box": F.col(side)["box"] for side in sides}
-        pairs = undecided = judged.where("open").withColumns(boxes).drop("open", *sides)
-        for side, box in zip(sides, boxes):
-            boxed = sides[side].withColumn(box, reach.box(depth))
-            parts = join_lookup(boxed, undecided.select(box).distinct(), [box], "left_semi", rows)
+        judged = materialize(judge(_touching(reach, pairs)))
+        settled_rows, open_rows, comparisons, largest = judged.selectExpr(
+            "count_if(NOT open)",
+            "count_if(open)",
+            "avg(double(a_sites) * b_sites) FILTER (WHERE open)",
+            "max(greatest(a_sites, b_sites)) FILTER (WHERE open)",
+        ).first()
+        levels.append(_Level(depth, judged.where("NOT open"), settled_rows))
+
+        is_last = not open_rows or max(comparisons, largest) <= limit or depth == _MAX_DEPTH
+        # A literal false lets Spark drop the joins below when no pair is open.
+        pairs = undecided = judged.where("open" if open_rows else "false")
+        for side, sites in (("a", left), ("b", right)):
+            box = f"{side}_box"
+            boxed, wanted = sites.withColumn(box, reach.box(depth)), undecided.select(box)
+            parts = keep_matching(boxed, wanted, max_rows=open_rows)
             if not is_last:
-                sides[side] = materialize(parts.drop(box))
-                parts = reach.boxes(sides[side], depth + 1).withColumn(box, _parent_box())
+                parts = reach.boxes(parts, depth + 1).withColumn(box, _parent_box())
             members = [name for name in parts.columns if name != box]
-            pairs = pairs.join(parts.select(box, F.struct(*members).alias(side)), box).drop(box)
+            pairs = pairs.join(parts.select(box, F.struct(*members).alias(side)), box)
         if is_last:
             return levels, pairs.where(_within_reach("a.{0} - b.{0}") & reach.close_in_time())
-        pairs = pairs.where(_partly_within_reach() & reach.close_in_time())
 
 
 def _parent_box() -> Column:
@@ -185,33 +194,31 @@ def _parent_box() -> Column:
     return parent
 
 
-def _settled_sites(reach: Reach, sites: DataFrame, level: _Level, finding: Column) -> DataFrame:
-    """The sites in the boxes ``a`` that a level settled, with the aggregate ``finding``."""
-    found = level.settled.groupBy(F.col("a.box").alias("box")).agg(finding)
-    boxed = sites.select(*POINT, reach.box(level.depth).alias("box"))
-    return join_lookup(boxed, found, ["box"], max_rows=level.max_rows).drop("box")
+def _settled_sites(reach: Reach, sites: DataFrame, level: _Level, finding: str) -> DataFrame:
+    """The points in the boxes ``a`` that a level settled, each with its box's ``finding``."""
+    found = level.settled.select("a_box", finding).distinct()
+    boxed = sites.select(*POINT, reach.box(level.depth).alias("a_box"))
+    return join_lookup(boxed, found, ["a_box"], max_rows=level.rows).drop("a_box")
 
 
 def crowded_points(reach: Reach, sites: DataFrame, min_weight: float) -> DataFrame:
     """The points with at least ``min_weight`` complaints within a reach in space alone."""
 
     def judge(pairs: DataFrame) -> DataFrame:
-        around, whole = Window.partitionBy("a.box"), _wholly_within_reach()
-        certain = F.sum(F.when(whole, F.col("b.weight")).otherwise(0)).over(around)
-        possible = F.sum("b.weight").over(around)
-        bounded = pairs.withColumns(
-            {"counted": F.col("counted") + certain, "at_most": F.col("counted") + possible}
+        around, counted = Window.partitionBy("a_label"), F.col("counted")
+        certain = F.sum(F.when(F.col("whole"), F.col("b_weight")).otherwise(0)).over(around)
+        possible = F.sum("b_weight").over(around)
+        # An open box goes on with its partial pairs; a settled one is recorded by its whole ones.
+        return (
+            pairs.withColumns({"counted": counted + certain, "at_most": counted + possible})
+            .withColumn("open", counted < min_weight)
+            .where((F.col("at_most") >= min_weight) & (F.col("open") != F.col("whole")))
         )
-        marked = bounded.withColumn("open", F.col("counted") < min_weight)
-        matters = (F.col("at_most") >= min_weight) & (F.col("open") != whole)
-        return marked.where(matters).drop("at_most")
 
     cells = reach.boxes(sites)
     pairs = reach.cell_pairs(cells, cells).withColumn("counted", F.lit(0))
     levels, neighbours = _narrow(reach, pairs, sites, sites, judge)
-    by_box = (
-        _settled_sites(reach, sites, level, F.max("counted").alias("counted")) for level in levels
-    )
+    by_box = (_settled_sites(reach, sites, level, "counted") for level in levels if level.rows)
     by_site = neighbours.groupBy(*(F.col("a")[name].alias(name) for name in POINT)).agg(
         (F.max("counted") + F.sum("b.weight")).alias("counted")
     )
@@ -222,31 +229,31 @@ def lowest_label_nearby(reach: Reach, sites: DataFrame, labelled: DataFrame) ->
     """The points with a ``labelled`` site within a reach in space alone, and its lowest label."""
 
     def judge(pairs: DataFrame) -> DataFrame:
-        whole, label, best = _wholly_within_reach(), F.col("b.label"), F.col("best")
-        certain = F.min(F.when(whole, label)).over(Window.partitionBy("a.box"))
-        marked = pairs.withColumn("best", F.least(best, certain)).withColumn(
-            "open", best.isNull() | (label < best)
+        whole, label, best = F.col("whole"), F.col("b_label"), F.col("best")
+        certain = F.min(F.when(whole, label)).over(Window.partitionBy("a_label"))
+        return (
+            pairs.withColumn("best", F.least(best, certain))
+            .withColumn("open", best.isNull() | (label < best))
+            .where(F.col("open") | (whole & (label == best)))
         )
-        return marked.where(F.col("open") | (whole & (label == best)))
 
     pairs = reach.cell_pairs(reach.boxes(sites), reach.boxes(labelled))
     pairs = pairs.withColumn("best", F.lit(None).cast("bigint"))
     levels, neighbours = _narrow(reach, pairs, sites, labelled, judge)
-    by_box = (_settled_sites(reach, sites, level, F.min("best").alias("label")) for level in levels)
-    by_site = neighbours.select("a.latitude", "a.longitude", "b.label")
-    return union_all([*by_box, by_site]).groupBy(*POINT).agg(F.min("label").alias("label"))
+    by_box = (_settled_sites(reach, sites, level, "best") for level in levels if level.rows)
+    by_site = neighbours.selectExpr("a.latitude", "a.longitude", "b.label AS best")
+    return union_all([*by_box, by_site]).groupBy(*POINT).agg(F.min("best").alias("label"))
 
 
 def linked_cells(reach: Reach, sites: DataFrame, cells: DataFrame) -> DataFrame:
     """Edges ``src``-``dst`` between the labels of the ``cells`` that hold neighbouring sites."""
 
     def judge(pairs: DataFrame) -> DataFrame:
-        whole = _wholly_within_reach()
-        linked = F.bool_or(whole).over(Window.partitionBy("src", "dst"))
-        return pairs.withColumn("open", ~linked).where(F.col("open") | whole)
+        linked = F.bool_or("whole").over(Window.partitionBy("src", "dst"))
+        return pairs.withColumn("open", ~linked).where("open OR whole")
 
-    pairs = reach.cell_pairs(cells, cells).where(F.col("a.box") < F.col("b.box"))
-    pairs = pairs.withColumns({"src": F.col("a.label"), "dst": F.col("b.label")})
+    pairs = reach.cell_pairs(cells, cells).where("a.box < b.box")
+    pairs = pairs.selectExpr("*", "a.label AS src", "b.label AS dst")
     levels, neighbours = _narrow(reach, pairs, sites, sites, judge)
     found = [*(level.settled for level in levels), neighbours]
     return union_all(links.select("src", "dst") for links in found).distinct()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from civitally.functions.clock import wall_clock
 from civitally.models.staging import stage
-from civitally.operators.frames import union_all
 from civitally.quality.checks import Check, run_checks, standard_checks
 from civitally.quality.summaries import as_log_lines, summarise_runs
 from civitally.storage.warehouse import Warehouse
@@ -27,13 +26,9 @@ def record_checks(
 
     Earlier runs are kept. A retry with the same ``run_ts`` takes the place of its own results.
     """
-    checks = checks or standard_checks()
-    results = union_all(
-        run_checks(stage(rows), checks).select(
-            wall_clock(run_ts).alias("run_ts"), F.lit(name).alias("source"), "*"
-        )
-        for name, rows in sources.items()
-    ).hint("rebalance")
+    staged = {name: stage(rows) for name, rows in sources.items()}
+    results = run_checks(staged, checks or standard_checks())
+    results = results.select(wall_clock(run_ts).alias("run_ts"), "*")
     history = warehouse.table(HISTORY_TABLE)
     of_this_run = (F.col("run_ts") == wall_clock(run_ts)) & F.col("source").isin(*sources)
     if not history.exists() or history.read().where(of_this_run).isEmpty():

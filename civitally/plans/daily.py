@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from civitally.functions.clock import wall_clock
 from civitally.functions.periods import DEFAULT_PARTITION_MODE
 from civitally.operators.cleaning import clean
-from civitally.operators.joins import join_lookup
+from civitally.operators.joins import keep_matching
 from civitally.plans import loading
 from civitally.plans.loading import Batch, Inserted
 from civitally.plans.refresh import refresh
+from civitally.session import concurrently
 from civitally.sources.pages import decode_pages, validate_batches
 from civitally.storage.merges import append_missing
 from civitally.storage.scratch import materialize
@@ -67,19 +68,24 @@ def catch_up(
     A run that failed or is empty loads nothing and holds up no other. Rows are stamped with
     ``load_date``, by default the day on which their page was fetched.
     """
-    loading.create_partitioned(warehouse, partition_mode)
-    loading.create_keyed(warehouse)
+    keyed = loading.create_keyed(warehouse)
+    partitioned = loading.create_partitioned(warehouse, partition_mode)
     decoded = materialize(decode_pages(pages))
     runs = materialize(_judge_runs(decoded))
     batch = Batch.stage(_clean_loadable(decoded, runs, load_date))
-    accepted = loading.quarantine_rejects(warehouse, batch)
+    _, for_keyed, for_partitioned = concurrently(
+        warehouse.spark,
+        lambda: loading.quarantine_rejects(warehouse, batch),
+        lambda: materialize(batch.accepted.new_to(keyed)),
+        lambda: materialize(batch.accepted.new_to(partitioned)),
+    )
 
     # The counts are kept before the tables change. After a stop, the restart would otherwise
     # put the run's own rows on record as duplicates.
-    audit = materialize(_audit(warehouse, runs, batch, accepted))
+    audit = materialize(_audit(runs, batch, for_keyed, for_partitioned))
     started = warehouse.table(STARTED_TABLE)
     append_missing(started, audit.withColumn("run_ts", wall_clock(run_ts)), _RUN_IDENTITY)
-    inserted = loading.load_both(warehouse, accepted, partition_mode)
+    inserted = Inserted(keyed.append(for_keyed), partitioned.append(for_partitioned))
     finished = started.read().join(audit, _RUN_IDENTITY, "left_semi")
     append_missing(warehouse.table(AUDIT_TABLE), finished, _RUN_IDENTITY)
 
@@ -121,7 +127,7 @@ def _judge_runs(decoded: DataFrame) -> DataFrame:
 
 def _clean_loadable(decoded: DataFrame, runs: DataFrame, load_date: date | None) -> DataFrame:
     loadable = runs.where(F.col("status") == "loaded").select("run_date")
-    records = join_lookup(decoded, loadable, ["run_date"], "left_semi", max_rows=runs.count())
+    records = keep_matching(decoded, loadable, max_rows=runs.count())
     stamped = records.withColumns(
         {
             "arrival": F.struct("run_date", "page_id", "position"),
@@ -131,13 +137,13 @@ def _clean_loadable(decoded: DataFrame, runs: DataFrame, load_date: date | None)
     return clean(stamped, keep=("arrival", "run_date", "load_date"))
 
 
-def _audit(warehouse: Warehouse, runs: DataFrame, batch: Batch, accepted: Batch) -> DataFrame:
+def _audit(runs: DataFrame, batch: Batch, keyed: DataFrame, partitioned: DataFrame) -> DataFrame:
     counts = loading.count_by(
         F.col("run_date"),
-        accepted=accepted.rows,
+        accepted=batch.accepted.rows,
         rejected=batch.rejects,
-        inserted=accepted.new_to(warehouse.keyed),
-        partitioned_inserted=accepted.new_to(warehouse.partitioned),
+        inserted=keyed,
+        partitioned_inserted=partitioned,
     )
     return (
         runs.join(counts, "run_date", "left")

@@ -55,6 +55,11 @@ class Batch:
         """The rows that no table can store."""
         return self.rows.where(F.col("reject_reason").isNotNull())
 
+    @property
+    def accepted(self) -> "Batch":
+        """The batch without its rejects."""
+        return replace(self, rows=self.rows.where(F.col("reject_reason").isNull()), rejected=0)
+
     def new_to(self, table: Table) -> DataFrame:
         """The rows that ``table`` would take now."""
         return new_rows(self.rows, table.read(), self.span)
@@ -80,14 +85,13 @@ def create_partitioned(warehouse: Warehouse, mode: str = DEFAULT_PARTITION_MODE)
     return warehouse.partitioned
 
 
-def quarantine_rejects(warehouse: Warehouse, batch: Batch, table: str = QUARANTINE_TABLE) -> Batch:
+def quarantine_rejects(warehouse: Warehouse, batch: Batch) -> Batch:
     """Keep each rejected delivery once, with its reason, and return the rest of the batch."""
     _log.info("%d rows offered, %d rejected", batch.span.rows, batch.rejected)
-    if not batch.rejected:
-        return batch
-    rejects = batch.rejects.select(F.col("arrival").cast("string"), *FIELDS, "reject_reason")
-    append_missing(warehouse.table(table), rejects, identity=rejects.columns)
-    return replace(batch, rows=batch.rows.where(F.col("reject_reason").isNull()), rejected=0)
+    if batch.rejected:
+        rejects = batch.rejects.select(F.col("arrival").cast("string"), *FIELDS, "reject_reason")
+        append_missing(warehouse.table(QUARANTINE_TABLE), rejects, identity=rejects.columns)
+    return batch.accepted
 
 
 def insert_ignore(table: Table, batch: Batch, load_id: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from civitally.models.marts import location_mart, newer_than, time_mart, type_mart
@@ -54,12 +54,14 @@ def extend_time_mart(mart: Table, staged: DataFrame) -> DataFrame:
 
 
 def build_mart(warehouse: Warehouse, name: str, staged: DataFrame) -> DataFrame:
-    """Bring one mart up to date with the staged rows, and return it."""
+    """Bring one mart up to date with the staged rows, make it readable in SQL, and return it."""
     mart = warehouse.table(name)
     if name == INCREMENTAL_MART:
         extend_time_mart(mart, staged)
-        return mart.read()
-    return mart.replace(REBUILT_MARTS[name](staged))
+    else:
+        mart.replace(REBUILT_MARTS[name](staged))
+    warehouse.views.expose(mart)
+    return mart.read()
 
 
 def build_models(
@@ -85,7 +87,7 @@ def describe_models(warehouse: Warehouse, names: Sequence[str] = MODELS) -> Data
     """Read built models back: how each is kept, its rows, and the complaints that it covers."""
 
     def describe(name: str) -> DataFrame:
-        rows = warehouse.table(name).read() if name in MARTS else warehouse.views.read(name)
+        rows = warehouse.views.read(name)
         counted = next((column for column in _COUNT_COLUMNS if column in rows.columns), F.lit(1))
         return rows.agg(
             F.lit(name).alias("model"),
@@ -103,8 +105,8 @@ def merge_into_location_mart(mart: Table, loaded: DataFrame, batch_id: str) -> b
     Returns False, changing nothing, if a batch of that id has been merged before.
     """
 
-    def combine(points: DataFrame) -> DataFrame:
-        return points.groupBy(*POINT).agg(
+    def combine(points: GroupedData) -> DataFrame:
+        return points.agg(
             F.sum("complaint_count").alias("complaint_count"),
             F.max("last_load_date").alias("last_load_date"),
         )
@@ -112,4 +114,4 @@ def merge_into_location_mart(mart: Table, loaded: DataFrame, batch_id: str) -> b
     increments = stage(loaded, "load_date").select(
         *POINT, F.lit(1).alias("complaint_count"), F.col("load_date").alias("last_load_date")
     )
-    return merge_once(mart, batch_id, increments, combine)
+    return merge_once(mart, batch_id, increments, POINT, combine)

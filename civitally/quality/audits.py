@@ -7,7 +7,8 @@ from civitally.functions.clock import created_day
 from civitally.functions.geo import in_range
 from civitally.functions.labels import refused_label
 from civitally.functions.numbers import any_of
-from civitally.operators.cleaning import is_unparsable, lacks_field, with_parsed
+from civitally.functions.parsing import parse_key
+from civitally.operators.cleaning import clean, is_unparsable, lacks_field, storable, with_parsed
 from civitally.operators.joins import join_lookup, salted_join
 from civitally.operators.keys import distinct_keys
 from civitally.schemas import ATTRIBUTES, KEY, POINT
@@ -85,22 +86,22 @@ def reconcile(keyed: DataFrame, partitioned: DataFrame) -> DataFrame:
     return judged.where(F.col("status").isNotNull())
 
 
-def amendments(rows: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The deliveries that differ from their stored row, which an insert-only load ignores."""
+def amendments(records: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The loadable text records that differ from their stored row, which a load ignores."""
     stored = keyed.select(KEY, F.struct(*ATTRIBUTES).alias("stored"))
-    changed = (
-        F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in ATTRIBUTES
-    )
+    keys = records.select(parse_key(F.col(KEY)).alias(KEY))
+    changed = (F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in ATTRIBUTES)
     return (
-        salted_join(rows, stored, [KEY])
+        salted_join(storable(clean(records)), stored, [KEY], fact_keys=keys)
         .select("arrival", KEY, F.concat_ws(",", *changed).alias("changed_columns"))
         .where(F.col("changed_columns") != "")
     )
 
 
-def missing_ranges(rows: DataFrame, keyed: DataFrame, tolerated_percent: int = 10) -> DataFrame:
-    """The runs of consecutive days on which the table lacks too many of the source's keys."""
-    source_keys = rows.groupBy(KEY).agg(F.min_by(created_day(), "arrival").alias("day"))
+def missing_ranges(records: DataFrame, keyed: DataFrame, tolerated_percent: int = 10) -> DataFrame:
+    """The runs of consecutive days on which the table lacks too many loadable records' keys."""
+    first_day = F.min_by(created_day(), "arrival").alias("day")
+    source_keys = storable(clean(records)).groupBy(KEY).agg(first_day)
     stored_keys = distinct_keys(keyed).withColumn("stored", F.lit(True))
     days = (
         source_keys.join(stored_keys, KEY, "left")

@@ -1,6 +1,6 @@
 """Data checks. A check finds violations in staged rows and passes when there are none."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,8 @@ def unaccepted_types(
     Staged types are in lower case, so a capitalised list accepts nothing unless case is ignored.
     """
     label = F.col("complaint_type")
-    counts = staged.where(~label.isin(*accepted)).groupBy(label).agg(F.count("*").alias("n_records"))
+    others = staged.where(~label.isin(*accepted))
+    counts = others.groupBy(label).agg(F.count("*").alias("n_records"))
     known = F.lower(label).isin(*(value.lower() for value in accepted))
     flagged = counts.withColumn("accepted_ignoring_case", known)
     return flagged.where(~F.col("accepted_ignoring_case")) if ignore_case else flagged
@@ -87,29 +88,36 @@ def standard_checks() -> list[Check]:
     ]
 
 
-def run_checks(staged: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``check_name``, ``severity``, ``failures`` and ``status``."""
+def run_checks(staged: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Per named ``source`` and ``check_name``: its ``severity``, ``failures`` and ``status``."""
 
-    def result(check: Check, failures: Column) -> Column:
+    def tally(source: str, check: Check, failures: Column) -> Column:
         return F.struct(
+            F.lit(source).alias("source"),
             F.lit(check.name).alias("check_name"),
             F.lit(check.severity).alias("severity"),
             failures.alias("failures"),
         )
 
-    parts = [
-        check.violations(staged).agg(F.array(result(check, F.count("*"))).alias("results"))
-        for check in checks
-        if isinstance(check, TableCheck)
-    ]
-    by_row = [
-        result(check, F.count_if(check.violated)) for check in checks if isinstance(check, RowCheck)
-    ]
-    if by_row:
-        parts.append(staged.agg(F.array(*by_row).alias("results")))
+    by_row = [check for check in checks if isinstance(check, RowCheck)]
+    by_table = [check for check in checks if isinstance(check, TableCheck)]
+    tallies = []
+    for source, rows in staged.items():
+        # The zeros give a result to the table checks that find nothing.
+        in_one_scan = [tally(source, check, F.count_if(check.violated)) for check in by_row]
+        in_one_scan += [tally(source, check, F.lit(0)) for check in by_table]
+        tallies.append(rows.agg(F.array(*in_one_scan).alias("all")).select(F.inline("all")))
+        for check in by_table:
+            violations = check.violations(rows).select(tally(source, check, F.lit(1)).alias("one"))
+            tallies.append(violations.select("one.*"))
     status = (
         F.when(F.col("failures") == 0, "pass")
         .when(F.col("severity") == "warn", "warn")
         .otherwise("fail")
     )
-    return union_all(parts).select(F.inline("results")).withColumn("status", status)
+    return (
+        union_all(tallies)
+        .groupBy("source", "check_name", "severity")
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("status", status)
+    )

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.models.staging import stage
-from civitally.operators.cleaning import clean, storable
 from civitally.plans import checking
 from civitally.quality import audits, checks
 from civitally.quality.summaries import as_log_lines
@@ -49,7 +48,8 @@ def dq_key_castable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_suite(spark: SparkSession, data_dir: str, run_ts: datetime = defaults.RUN_TS) -> DataFrame:
     """Run the nine checks on both stored tables; the results as added to the history."""
-    tables = {name: read_dataset(spark, data_dir, name) for name in (KEYED_TABLE, PARTITIONED_TABLE)}
+    names = (KEYED_TABLE, PARTITIONED_TABLE)
+    tables = {name: read_dataset(spark, data_dir, name) for name in names}
     return checking.record_checks(Warehouse.scratch(spark), tables, run_ts)
 
 
@@ -73,14 +73,14 @@ def table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that amend a stored complaint, and the columns that they would change."""
-    rows = storable(clean(read_dataset(spark, data_dir, "raw_records")))
-    return audits.amendments(rows, read_dataset(spark, data_dir, KEYED_TABLE))
+    records = read_dataset(spark, data_dir, "raw_records")
+    return audits.amendments(records, read_dataset(spark, data_dir, KEYED_TABLE))
 
 
 def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges in which the keyed table lacks over a tenth of the source's keys."""
-    rows = storable(clean(read_dataset(spark, data_dir, "raw_records")))
-    return audits.missing_ranges(rows, read_dataset(spark, data_dir, KEYED_TABLE))
+    records = read_dataset(spark, data_dir, "raw_records")
+    return audits.missing_ranges(records, read_dataset(spark, data_dir, KEYED_TABLE))
 
 
 def high_water_losses(spark: SparkSession, data_dir: str) -> DataFrame:

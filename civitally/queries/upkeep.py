@@ -21,7 +21,7 @@ def schema_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_rebuild_abort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempt the strict migration; the rows that block it by reason, and the table's size after."""
+    """Attempt the strict migration; the rows that block it, by reason, and the table's size."""
     warehouse = warehouse_with(spark, data_dir, LEGACY_TABLE)
     table = warehouse.table(LEGACY_TABLE)
     migration.publish_as_written(warehouse.views, warehouse.views.expose(table))

@@ -23,8 +23,15 @@ class Limit:
 # The most rows of a narrow lookup that are copied to every executor.
 BROADCAST_ROWS = Limit("spark.civitally.broadcastRows", 1_000_000)
 
-# The most rows of one join key, or edges of a graph, that a single task is given.
-ROWS_PER_TASK = Limit("spark.civitally.rowsPerTask", 2_000_000)
+# A join key with more rows than this is hot, and is spread in shares of about this size.
+HOT_KEY_ROWS = Limit("spark.civitally.hotKeyRows", 100_000)
 
-# The most distinct places in a box of the neighbour search before it is halved again.
-SITES_PER_BOX = Limit("spark.civitally.sitesPerBox", 128)
+# The edges of a graph that one task contracts in memory.
+EDGES_PER_TASK = Limit("spark.civitally.edgesPerTask", 500_000)
+
+# The most state stores over which a streaming aggregate is spread when it first starts.
+STATE_PARTITIONS = Limit("spark.civitally.statePartitions", 16)
+
+# The neighbour search halves boxes until none holds more places than this, and the average pair
+# of boxes takes no more comparisons.
+COMPARISONS_PER_PAIR = Limit("spark.civitally.comparisonsPerPair", 2000)

@@ -26,7 +26,11 @@ class LandingZone:
         hidden.rename_to(self._folder / name)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The landed rows as a stream. A limited batch takes the oldest unread files."""
+        """The landed rows as a stream; without a limit, each batch takes all that is unread.
+
+        A limited batch takes the oldest files. Where the first arrival of a key has to win, set
+        a limit only if the files' modification times follow the order of arrival.
+        """
         reader = self._folder.spark.readStream.schema(self._schema).format(self._format)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

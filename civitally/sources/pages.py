@@ -17,7 +17,13 @@ from civitally.storage.scratch import materialize
 
 FIRST_ERROR_STATUS = 400
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default one very long value would make its whole page unreadable.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 _END_MARK = "civitally end of page"
 
 _log = logging.getLogger(__name__)

@@ -1,14 +1,16 @@
 """A first look at an unknown dataset."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.functions.names import quoted
 
-def _has_value(name: str, data_type: str) -> Column:
-    column = F.col("`" + name.replace("`", "``") + "`")
+
+def _count_values(name: str, data_type: str) -> str:
+    column = quoted(name)
     if data_type in ("float", "double"):
-        return column.isNotNull() & ~F.isnan(column)
-    return column.isNotNull()
+        return f"count({column}) - count_if(isnan({column}))"
+    return f"count({column})"
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -16,14 +18,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     NaN counts as missing in floating-point columns.
     """
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(_has_value(name, data_type)).alias("non_null_count"),
+    names, types = (F.lit(list(part)) for part in zip(*rows.dtypes))
+    counts = ", ".join(_count_values(*column) for column in rows.dtypes)
+    return (
+        rows.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
+        .select("row_count", F.posexplode("counts").alias("index", "non_null_count"))
+        .select(
+            F.get(names, "index").alias("column_name"),
+            (F.col("index") + 1).alias("position"),
+            F.get(types, "index").alias("data_type"),
+            "row_count",
+            "non_null_count",
         )
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    )

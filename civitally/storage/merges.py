@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from civitally.operators.joins import fits_broadcast
 from civitally.storage.tables import Table
 
 
@@ -39,21 +40,40 @@ def merge_once(
     table: Table,
     batch_id: str,
     increments: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    combine: Callable[[GroupedData], DataFrame],
     only_latest_repeats: bool = False,
 ) -> bool:
-    """Store ``combine`` of the table's rows and ``increments``, unless that batch is merged.
+    """Fold ``increments`` into the table, unless that batch is merged; say whether it was done.
 
-    The batch's id is stored in the same step as its rows, so a stop cannot part them. A stream
-    repeats only its latest batch, and can say so to keep the list of ids from growing.
-    Returns whether the table changed.
+    ``combine`` aggregates the stored row and the increments of each key. The batch's id is stored
+    in the same step as its rows, so a stop cannot part them. A stream repeats only its latest
+    batch, and can say so to keep the list of ids from growing.
     """
-    merged = []
+    merged = table.properties.get("merged_batches", []) if table.exists() else []
+    if batch_id in merged:
+        return False
     if table.exists():
-        merged = table.properties.get("merged_batches", [])
-        if batch_id in merged:
-            return False
-        increments = table.read().unionByName(increments)
+        untouched, touched = _split_by_touched(table.read(), increments, keys)
+        rows = untouched.unionByName(combine(touched.unionByName(increments).groupBy(*keys)))
+    else:
+        rows = combine(increments.groupBy(*keys))
     remembered = [batch_id] if only_latest_repeats else [*merged, batch_id]
-    publish_rows(table, combine(increments), merged_batches=remembered)
+    publish_rows(table, rows, merged_batches=remembered)
     return True
+
+
+def _split_by_touched(
+    stored: DataFrame, increments: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that can be copied without a shuffle, and those that may change.
+
+    Only a small batch is worth sending to a large table. Otherwise all rows count as touched.
+    """
+    spark = stored.sparkSession
+    if fits_broadcast(spark, stored.count()) or not fits_broadcast(spark, increments.count()):
+        return stored.where("false"), stored
+    # Hashes match on null keys too, and a collision only sends one more row through the shuffle.
+    hashes = F.broadcast(increments.select(F.xxhash64(*keys).alias("touched")))
+    matches = F.xxhash64(*keys) == F.col("touched")
+    return stored.join(hashes, matches, "left_anti"), stored.join(hashes, matches, "left_semi")

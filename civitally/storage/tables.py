@@ -94,6 +94,7 @@ class Table:
         self._folder = folder
         self._on_change = on_change
         self._own_versions: list[SharedPath] = []
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -116,16 +117,20 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show. Partitions add ``period_start``."""
-        return self._current().read()
+        version = self._current()
+        # A load never changes, so the files are listed again only when the set of loads has.
+        loads = (version.folder.name, *version.folder.child_names())
+        listed = self._listed
+        if loads not in listed:
+            listed = self._listed = {loads: version.read()}
+        return listed[loads]
 
     def read_loaded(self, days: Days) -> DataFrame:
         """The rows loaded on ``days``, reading only the partitions that overlap them."""
-        version = self._current()
-        rows = version.read().where(days.has_day("load_date"))
-        if version.partition_mode is None:
+        rows, mode = self.read().where(days.has_day("load_date")), self.partition_mode
+        if mode is None:
             return rows
-        first_period = period_start(F.lit(days.first), version.partition_mode)
-        return rows.where(F.col(PERIOD).between(first_period, days.last))
+        return rows.where(F.col(PERIOD).between(period_start(F.lit(days.first), mode), days.last))
 
     def create_if_absent(self, schema: StructType, partition_mode: str | None = None) -> None:
         """Create an empty table. An existing one keeps its schema and its partition mode."""

@@ -4,13 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitally.functions.names import quoted
 from civitally.storage.tables import Table
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 class Views:
     """A set of views: permanent ones in ``database``, or without one, views of this session.
 
@@ -23,7 +20,7 @@ class Views:
         self._database = database
         self._prefix = prefix
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
     @classmethod
     def private(cls, spark: SparkSession) -> "Views":
@@ -32,8 +29,8 @@ class Views:
 
     def sql_name(self, view: str) -> str:
         """What SQL has to call the view."""
-        name = _quoted(self._prefix + view)
-        return f"{_quoted(self._database)}.{name}" if self._database else name
+        name = quoted(self._prefix + view)
+        return f"{quoted(self._database)}.{name}" if self._database else name
 
     def exists(self, view: str) -> bool:
         """Whether the view has been published."""
@@ -63,7 +60,7 @@ class Views:
             return self.attach(table.name, rows)
         if rows.isEmpty():
             # SQL infers a folder's schema from its files, and an empty table may have none.
-            nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in rows.dtypes)
+            nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes)
             return self.publish(table.name, f"SELECT {', '.join(nulls)} WHERE FALSE")
-        columns = ", ".join(map(_quoted, rows.columns))
-        return self.publish(table.name, f"SELECT {columns} FROM parquet.{_quoted(table.location)}")
+        columns = ", ".join(map(quoted, rows.columns))
+        return self.publish(table.name, f"SELECT {columns} FROM parquet.{quoted(table.location)}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.analytics.volume import sliding_week_counts
-from civitally.models.marts import daily_counts, type_mart
+from civitally.models.marts import TYPE_AND_DAY, daily_counts, type_mart
 from civitally.models.staging import stage
 from civitally.quality.audits import feed_quality
 from civitally.schemas import COMPLAINT, RAW_RECORD
@@ -35,12 +35,11 @@ def _update_dashboard(warehouse: Warehouse, changed_days: DataFrame, batch_id: s
     dashboard = warehouse.table(_DASHBOARD_TABLE)
     days = changed_days
     if dashboard.exists():
-        stored_days = (
-            dashboard.read()
-            .where(F.col("today_count") > 0)
-            .selectExpr("complaint_type", "as_of AS complaint_day", "today_count AS complaint_count")
+        active = dashboard.read().where(F.col("today_count") > 0)
+        stored_days = active.selectExpr(
+            "complaint_type", "as_of AS complaint_day", "today_count AS complaint_count"
         )
-        days = overlay(stored_days, changed_days, ["complaint_type", "complaint_day"])
+        days = overlay(stored_days, changed_days, TYPE_AND_DAY)
     publish_rows(dashboard, sliding_week_counts(days))
 
 
@@ -50,7 +49,7 @@ TYPE_MART = StreamJob(
     COMPLAINT,
     lambda complaints: type_mart(stage(complaints)),
     _upsert_types,
-    output_mode="update",
+    is_aggregate=True,
 )
 
 QUALITY_MONITOR = StreamJob(
@@ -59,7 +58,7 @@ QUALITY_MONITOR = StreamJob(
     RAW_RECORD,
     feed_quality,
     _upsert_quality,
-    output_mode="update",
+    is_aggregate=True,
 )
 
 WEEK_COUNTS = StreamJob(
@@ -68,5 +67,5 @@ WEEK_COUNTS = StreamJob(
     COMPLAINT,
     lambda complaints: daily_counts(stage(complaints)),
     _update_dashboard,
-    output_mode="update",
+    is_aggregate=True,
 )

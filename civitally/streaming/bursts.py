@@ -7,12 +7,12 @@ the spells near its own times and points, and appends those it creates (``change
 it absorbs (-1).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.clock import minutes, time_slot
 from civitally.functions.geo import is_located
-from civitally.operators.joins import join_lookup
+from civitally.operators.joins import fits_broadcast
 from civitally.schemas import COMPLAINT, POINT
 from civitally.storage.merges import merge_once
 from civitally.storage.warehouse import Warehouse
@@ -23,7 +23,8 @@ MIN_BURST_SIZE = 3
 
 _BURSTS_TABLE = "live_location_bursts"
 _LEDGER_TABLE = "live_location_spells"
-_SPELL = (*POINT, "started_at", "ended_at", "complaint_count")
+_SPAN = (*POINT, "started_at", "ended_at")
+_SPELL = (*_SPAN, "complaint_count")
 
 
 def _usable(complaints: DataFrame) -> DataFrame:
@@ -79,18 +80,18 @@ def _spells_near(ledger: DataFrame, new: DataFrame) -> DataFrame:
         (F.col("ended_at") >= F.lit(earliest).cast("timestamp_ntz"))
         & (F.col("started_at") <= F.lit(latest).cast("timestamp_ntz"))
     )
-    in_place = join_lookup(in_time, new.select(*POINT).distinct(), POINT, "left_semi", count)
-    return _net(in_place).drop("change")
+    points = new.select(*POINT)
+    if fits_broadcast(ledger.sparkSession, count):
+        points = F.broadcast(points)
+    return _net(in_time.join(points, list(POINT), "left_semi")).drop("change")
 
 
 def _signed(spells: DataFrame, change: int) -> DataFrame:
     return spells.withColumn("change", F.lit(change).cast("bigint"))
 
 
-def _standing_bursts(signed_sizes: DataFrame) -> DataFrame:
-    sizes = signed_sizes.groupBy(*POINT, "started_at", "ended_at").agg(
-        F.sum("complaint_count").alias("complaint_count")
-    )
+def _standing_bursts(signed_sizes: GroupedData) -> DataFrame:
+    sizes = signed_sizes.agg(F.sum("complaint_count").alias("complaint_count"))
     return sizes.where(F.col("complaint_count") > 0)
 
 
@@ -110,7 +111,7 @@ def _update_bursts(warehouse: Warehouse, complaints: DataFrame, batch_id: str) -
         .drop("change")
     )
     bursts = warehouse.table(_BURSTS_TABLE)
-    merge_once(bursts, batch_id, signed_sizes, _standing_bursts, only_latest_repeats=True)
+    merge_once(bursts, batch_id, signed_sizes, _SPAN, _standing_bursts, only_latest_repeats=True)
 
 
 LOCATION_BURSTS = StreamJob("location_bursts", _BURSTS_TABLE, COMPLAINT, _usable, _update_bursts)

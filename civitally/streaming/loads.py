@@ -7,11 +7,11 @@ seen are kept in a table instead, and each batch is joined against it like any o
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civitally.models.marts import daily_counts
+from civitally.models.marts import TYPE_AND_DAY, daily_counts
 from civitally.models.staging import fold_type
 from civitally.operators.cleaning import clean, mark_rejects, storable
 from civitally.plans.loading import Batch, create_keyed, insert_ignore, quarantine_rejects
@@ -41,10 +41,8 @@ def _load(warehouse: Warehouse, clean_rows: DataFrame, batch_id: str) -> None:
         insert_ignore(create_keyed(warehouse), quarantine_rejects(warehouse, batch))
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("complaint_type", "complaint_day").agg(
-        F.sum("complaint_count").alias("complaint_count")
-    )
+def _add_up(days: GroupedData) -> DataFrame:
+    return days.agg(F.sum("complaint_count").alias("complaint_count"))
 
 
 def _count_new(warehouse: Warehouse, rows: DataFrame, batch_id: str) -> None:
@@ -53,8 +51,8 @@ def _count_new(warehouse: Warehouse, rows: DataFrame, batch_id: str) -> None:
     # The load is named, so after a stop between the two writes it gives the same rows again.
     with _cached_batch(rows) as batch:
         new = insert_ignore(counted, batch, load_id=batch_id)
-    summary = warehouse.table(_SUMMARY_TABLE)
-    merge_once(summary, batch_id, daily_counts(fold_type(new)), _add_up, only_latest_repeats=True)
+    summary, counts = warehouse.table(_SUMMARY_TABLE), daily_counts(fold_type(new))
+    merge_once(summary, batch_id, counts, TYPE_AND_DAY, _add_up, only_latest_repeats=True)
 
 
 KEYED_LOAD = StreamJob("keyed_load", KEYED_TABLE, RAW_RECORD, clean, _load)

@@ -2,21 +2,27 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from civitally import settings
 from civitally.sources.landing import LandingZone, deliveries
 from civitally.storage.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``schema`` rows, transformed, whose batches keep one warehouse table current.
 
     Spark repeats the batch that was under way at a stop, so ``write_batch`` has to make a repeat
-    harmless. It is given the warehouse, the batch and a name for the batch.
+    harmless. It is given the warehouse, the batch and a name for the batch. If the transform
+    ``is_aggregate``, a batch holds the new values of the groups that changed.
     """
 
     name: str
@@ -24,7 +30,7 @@ class StreamJob:
     schema: StructType
     transform: Callable[[DataFrame], DataFrame]
     write_batch: Callable[[Warehouse, DataFrame, str], None]
-    output_mode: str = "append"
+    is_aggregate: bool = False
 
     def start(
         self, warehouse: Warehouse, rows: DataFrame, every: str | None = None
@@ -38,20 +44,37 @@ class StreamJob:
             self.write_batch(warehouse, batch, f"{self.name}-{number}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(rows)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.is_aggregate else "append")
             .option("checkpointLocation", str(warehouse.root / "stream_progress" / self.name))
             .foreachBatch(write)
             .trigger(**trigger)
-            .start()
         )
+        return _start_with_small_state(writer, rows) if self.is_aggregate else writer.start()
 
     def catch_up(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Process everything that has landed since the last run, then stop."""
         self.start(warehouse, rows).awaitTermination()
 
 
+def _start_with_small_state(writer: DataStreamWriter, rows: DataFrame) -> StreamingQuery:
+    """Start an aggregate on few state stores, as each writes files in every batch.
+
+    A stream takes their number from a copy of the session that it makes when it starts.
+    """
+    spark = rows.sparkSession
+    with _STARTING:
+        usual, limit = spark.conf.get(_SHUFFLE_PARTITIONS), settings.STATE_PARTITIONS.get(spark)
+        if int(usual) <= limit:
+            return writer.start()
+        spark.conf.set(_SHUFFLE_PARTITIONS, limit)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def replay(
     job: StreamJob, history: DataFrame, order: str, file_format: str = "parquet", runs: int = 2
 ) -> DataFrame:

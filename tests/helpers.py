@@ -64,7 +64,8 @@ def api_pages(spark, pages: Iterable[tuple[int, int, str]]) -> DataFrame:
 
 def _sort_key(row: tuple) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
-    return exact, tuple(f"{value + 0.0:.9e}" for value in row if isinstance(value, float)), repr(row)
+    coarse = tuple(f"{value + 0.0:.9e}" for value in row if isinstance(value, float))
+    return exact, coarse, repr(row)
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:

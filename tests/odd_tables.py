@@ -1,4 +1,4 @@
-"""A data directory full of awkward rows. Every value is made up for the tests, the broken ones too."""
+"""Tables full of awkward rows. Every value is made up for the tests, the broken ones too."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -106,7 +106,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "complaints": known,
         "partitioned_complaints": [(*row, delivered_on(row)) for row in loaded],
-        "raw_records": [(3 * n - 9, delivered_on(row), *as_text(row)) for n, row in enumerate(feed)],
+        "raw_records": [(n - 9, delivered_on(row), *as_text(row)) for n, row in enumerate(feed)],
         "legacy_complaints": [as_text(row) for row in feed[:500]] + [(None,) * 6] * 2,
         "api_pages": [(10 * number, *row) for number, row in enumerate(pages)],
         "check_logs": [

@@ -19,7 +19,8 @@ KEYS = {
     "-9223372036854775808": -(2**63),
     "9007199254740993": 2**53 + 1,
     "0" * 40 + "1": 1,
-    **dict.fromkeys(["9223372036854775808", "12.0", "1e3", "７", "7\n", "\t7", "1 2", "+", "", None]),
+    "9223372036854775808": None,
+    **dict.fromkeys(["12.0", "1e3", "７", "7\n", "\t7", "1 2", "+", "", None]),
 }
 
 TIMES = {
@@ -69,8 +70,10 @@ def test_numbers_parse_as_in_python(spark, texts):
         except ValueError:
             return None
 
-    keys = {value: int(value) if re.fullmatch(" *[+-]?[0-9]+ *", value) else None for value in texts}
-    assert parse_all(spark, parse_key, texts) == keys
+    def as_int(value):
+        return int(value) if re.fullmatch(" *[+-]?[0-9]+ *", value) else None
+
+    assert parse_all(spark, parse_key, texts) == {value: as_int(value) for value in texts}
     assert parse_all(spark, parse_coordinate, texts) == {value: as_float(value) for value in texts}
 
 

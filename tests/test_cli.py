@@ -28,8 +28,9 @@ def test_a_warehouse_is_loaded_and_maintained(spark, warehouse, run, tmp_path, c
     assert run(f"catch-up --pages {pages} --start 2025-05-05 --end 2025-05-06") == 1
     assert run(f"backfill --records {records} --start 2023-01-01 --end 2023-01-02") == 0
     assert run(f"stream keyed_load {landed}") == 0
-    for command in ("resume", "cluster", "repartition month", "build-models --select dim_*", "check"):
+    for command in ("resume", "cluster", "repartition month", "build-models --select dim_*"):
         assert run(command) == 0
+    assert run("check") == 0
     assert run("merge-locations --load-date 2025-05-06") == 0
 
     assert rows_of(warehouse.keyed.read().select("unique_key")) == [(1,), (2,), (3,), (4,)]

@@ -70,7 +70,7 @@ def expected_incidents(rows):
     members = {}
     for row in rows:
         members.setdefault(incident[row[0]], []).append(row[1])
-    return [(key, first, len(members[first]), min(members[first])) for key, first in incident.items()]
+    return [(key, low, len(members[low]), min(members[low])) for key, low in incident.items()]
 
 
 def scattered(seed, count, spread_metres, hours):
@@ -95,9 +95,10 @@ def scattered(seed, count, spread_metres, hours):
 def limits(request, configure):
     """Tiny limits make small inputs take the paths of huge ones: halving, salting, many tasks."""
     if request.param == "tiny limits":
-        configure(settings.SITES_PER_BOX.key, 3)
+        configure(settings.COMPARISONS_PER_PAIR.key, 3)
         configure(settings.BROADCAST_ROWS.key, 0)
-        configure(settings.ROWS_PER_TASK.key, 60)
+        configure(settings.HOT_KEY_ROWS.key, 60)
+        configure(settings.EDGES_PER_TASK.key, 60)
 
 
 def test_density_clusters_match_brute_force(spark, limits):
@@ -150,7 +151,7 @@ def test_incidents_chain_at_exactly_the_limits_and_no_further(spark):
 
 
 def test_components_of_chains_hubs_and_tangles_over_many_tasks(spark, configure):
-    configure(settings.ROWS_PER_TASK.key, 400)
+    configure(settings.EDGES_PER_TASK.key, 400)
     rng = random.Random(3)
     shuffled = rng.sample(range(10_000, 11_000), 1000)
     edges = [(n, n + 1) for n in range(1000)] + list(zip(shuffled, shuffled[1:]))

@@ -25,7 +25,7 @@ def facts(spark):
 def no_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_ROWS.key, 0)
-    configure(settings.ROWS_PER_TASK.key, 90)
+    configure(settings.HOT_KEY_ROWS.key, 90)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -71,7 +71,7 @@ def test_repeats_of_a_key_are_shed_before_the_shuffle(spark):
 @pytest.mark.parametrize(("slot_minutes", "broadcast_rows"), [(60, 10_000), (7, 0), (600, 0)])
 def test_the_as_of_join_matches_brute_force(spark, configure, slot_minutes, broadcast_rows):
     configure(settings.BROADCAST_ROWS.key, broadcast_rows)
-    configure(settings.ROWS_PER_TASK.key, 50)
+    configure(settings.HOT_KEY_ROWS.key, 50)
     rng, age, tick = random.Random(4), timedelta(hours=3), timedelta(microseconds=1)
     readings = [(n, NOON + timedelta(minutes=20 * rng.randrange(300))) for n in range(60)]
     times = [at + shift for _, at in readings for shift in (-tick, tick * 0, age, age + tick)]

@@ -146,7 +146,8 @@ def test_a_key_is_known_in_any_partition_and_a_table_keeps_its_mode(spark, wareh
 
 
 def test_only_a_first_run_loads_the_past_year(spark, warehouse):
-    records = raw_records(spark, [text(1, "2025-05-05"), text(2, "2024-05-05"), text(3, "2024-05-04")])
+    times = ["2025-05-05", "2024-05-05", "2024-05-04"]
+    records = raw_records(spark, [text(key, time) for key, time in enumerate(times, 1)])
 
     def run(**flag):
         day = date(2025, 5, 5)

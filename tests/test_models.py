@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from civitally import settings
 from civitally.models.staging import stage
 from civitally.plans import checking, modelling
 from civitally.quality.checks import RowCheck, TableCheck, unaccepted_types
@@ -54,18 +55,24 @@ def test_the_incremental_mart_takes_only_strictly_newer_rows(spark, warehouse):
     assert extend(-1, 0, 1, 1) == []
 
 
-def test_a_load_is_merged_into_the_point_mart_once(spark, warehouse):
+@pytest.mark.parametrize("broadcast_rows", [0, 4, 100])
+def test_a_load_is_merged_into_the_point_mart_once(spark, warehouse, configure, broadcast_rows):
+    configure(settings.BROADCAST_ROWS.key, broadcast_rows)
     mart, early, late = warehouse.table("mart"), date(2025, 1, 1), date(2025, 2, 1)
 
     def merge(batch_id, day, *latitudes):
         rows = loaded(spark, [(complaint(1, lat=latitude), day) for latitude in latitudes])
         return modelling.merge_into_location_mart(mart, rows, batch_id)
 
-    assert merge("a", late, 0.0, NAN, None)
+    assert merge("a", late, 0.0, NAN, None, 2.0, 3.0)
     assert merge("b", early, -0.0, NAN, None, 1.0)
     assert not merge("a", late, 0.0, NAN, None)
     found = {str(row.latitude): row[2:] for row in mart.read().collect()}
-    assert found == {"0.0": (2, late), "nan": (2, late), "None": (2, late), "1.0": (1, early)}
+    assert found == {
+        **dict.fromkeys(["0.0", "nan", "None"], (2, late)),
+        **dict.fromkeys(["2.0", "3.0"], (1, late)),
+        "1.0": (1, early),
+    }
 
 
 def test_the_trend_comes_in_time_order(spark, data_root):
@@ -120,7 +127,8 @@ def test_the_history_keeps_earlier_runs_and_a_retry_replaces_its_own(spark, ware
 
 def test_the_latest_summary_is_stored_and_no_log_is_skipped(spark, warehouse):
     # Made-up log lines.
-    lines = [(NOON, 10, "b FAIL"), (NOON, 9, "a WARN"), (NOON, 11, "WARN=1"), (NOON - HOUR, 1, "FAIL")]
+    lines = [(NOON, 10, "b FAIL"), (NOON, 9, "a WARN"), (NOON, 11, "WARN=1")]
+    lines += [(NOON - HOUR, 1, "FAIL")]
     log = spark.createDataFrame(lines, "run_ts timestamp_ntz, line_no int, line_text string")
     summary = warehouse.table(checking.SUMMARY_TABLE)
 

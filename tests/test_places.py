@@ -27,7 +27,9 @@ UNLOCATED = [complaint(-1, lat=None), complaint(-2, lon=NAN), complaint(-3, lat=
 def contains(ring, y, x):
     edges = zip(ring, ring[1:] + ring[:1])
     crossings = [
-        x1 + (y - y1) * (x2 - x1) / (y2 - y1) for (y1, x1), (y2, x2) in edges if (y1 > y) != (y2 > y)
+        x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+        for (y1, x1), (y2, x2) in edges
+        if (y1 > y) != (y2 > y)
     ]
     return sum(crossing < x for crossing in crossings) % 2 == 1
 
@@ -35,7 +37,7 @@ def contains(ring, y, x):
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
 def test_tangled_and_overlapping_rings_match_brute_force(spark, configure, broadcast_rows):
     configure(settings.BROADCAST_ROWS.key, broadcast_rows)
-    configure(settings.ROWS_PER_TASK.key, 100)
+    configure(settings.HOT_KEY_ROWS.key, 100)
     rng = random.Random(6)
 
     def near(y, x, reach):

@@ -73,7 +73,7 @@ def test_one_bad_page_voids_its_day_and_is_reported(spark, caplog):
 
 
 class FakeApi(PagedApiSource):
-    """Holds one complaint per hour, caps pages at five records, and is down for the third of May."""
+    """Holds one complaint per hour, caps pages at five records, and is down for 3 May."""
 
     @staticmethod
     def get(url):

@@ -101,12 +101,13 @@ def test_permanent_views_follow_a_table_and_show_in_other_sessions(spark, tmp_pa
 
 def test_merges_treat_null_as_a_key_and_ignore_repeats(spark, warehouse):
     appended, upserted, summed = map(warehouse.table, "abc")
-    first, second = pairs(spark, (None, 1), ("a", 1), ("b", 1)), pairs(spark, (None, 5), ("b", None))
+    first = pairs(spark, (None, 1), ("a", 1), ("b", 1))
+    second = pairs(spark, (None, 5), ("b", None))
 
     for batch_id, rows in (("first", first), ("second", second), ("second", second)):
         append_missing(appended, rows, ["name"])
         upsert(upserted, rows, ["name"])
-        merge_once(summed, batch_id, rows, lambda r: r.groupBy("name").agg(F.sum("n").alias("n")))
+        merge_once(summed, batch_id, rows, ["name"], lambda g: g.agg(F.sum("n").alias("n")))
 
     assert dict(appended.read().collect()) == {None: 1, "a": 1, "b": 1}
     assert dict(upserted.read().collect()) == {None: 5, "a": 1, "b": None}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from civitally import settings
 from civitally.plans.loading import QUARANTINE_TABLE
 from civitally.queries import streams_sql
 from civitally.sources.datasets import read_dataset
@@ -101,3 +102,17 @@ def test_a_late_complaint_joins_two_bursts_in_a_running_stream(spark, warehouse)
         assert bursts_after(0.0, 30) == [8]
     finally:
         query.stop()
+
+
+def test_an_aggregate_keeps_few_state_stores_and_leaves_the_session_alone(
+    spark, warehouse, configure
+):
+    configure(settings.STATE_PARTITIONS.key, 2)
+    zone = zone_for(TYPE_MART, warehouse)
+    zone.land(complaints(spark, [complaint(1)]))
+
+    query = TYPE_MART.start(warehouse, zone.stream())
+    query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numStateStoreInstances == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

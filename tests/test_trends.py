@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from civitally.analytics import sketches, volume, weather
 from civitally.analytics.forecast import forecast_volume
