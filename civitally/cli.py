@@ -75,7 +75,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     )
     print(args.run_date, run.status)
     if run.failed:
-        raise RunFailed(run.cause)
+        raise RunFailed(f"{args.run_date} has to be fetched again")
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +115,8 @@ def _import_table(spark: SparkSession, args: Namespace) -> None:
 def _build_models(spark: SparkSession, args: Namespace) -> None:
     """Publish views and build marts from the keyed table."""
     warehouse = _warehouse(spark, args)
-    _show(modelling.describe_models(warehouse, modelling.build_models(warehouse, args.select)))
+    built = modelling.build_models(warehouse, args.select, full_refresh=args.full_refresh)
+    _show(modelling.describe_models(warehouse, built))
 
 
 def _merge_locations(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +155,11 @@ def _repartition(spark: SparkSession, args: Namespace) -> None:
     layout.change_partition_mode(_warehouse(spark, args).partitioned, args.mode)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table's many small loads into few files."""
+    layout.compact(_warehouse(spark, args).table(args.table))
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of earlier table versions, which a retention policy may remove."""
     warehouse = _warehouse(spark, args)
@@ -204,6 +210,7 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--slices-per-day": {"type": int, "default": 1, "help": "tasks that fetch one day"},
         "--records": {"required": True, "help": "Parquet data with arrival and the six fields"},
         "--select": {"nargs": "+", "default": ["*"], "help": "model names or patterns"},
+        "--full-refresh": {"action": "store_true", "help": "rebuild the incremental mart too"},
         "--set-aside": {"action": "store_true", "help": "keep offenders aside, do not abort"},
         "--format": {"choices": ("json", "parquet"), "default": "json"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -246,13 +253,14 @@ def build_parser(now: datetime) -> ArgumentParser:
     add("backfill", _backfill, *loads, "--records", "--start", "--end")
     add("resume", _resume, *stored)
     add("import-table", _import_table, *stored, "table", "path", "--partition-by")
-    add("build-models", _build_models, *stored, "--select")
+    add("build-models", _build_models, *stored, "--select", "--full-refresh")
     add("merge-locations", _merge_locations, *stored, "--load-date")
     add("check", _check, *stored, "--run-ts")
     add("summarise-logs", _summarise_logs, *stored, "path")
     add("migrate", _migrate, *stored, "table", "--set-aside")
     add("cluster", _cluster, *stored)
     add("repartition", _repartition, *stored, "mode")
+    add("compact", _compact, *stored, "table")
     add("superseded", _superseded, *stored)
     add("stream", _stream, *stored, "job", "path", "--format", "--every", "--max-files")
     add("profile", _profile, "path")
@@ -261,13 +269,13 @@ def build_parser(now: datetime) -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a run failed or a migration was aborted."""
+    """Run one command. The status is 1 if a run failed or its input was refused."""
     args = build_parser(datetime.now(UTC).replace(tzinfo=None, microsecond=0)).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civitally").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
-    except (RunFailed, migration.MigrationAborted) as failure:
+    except (RunFailed, ValueError, FileNotFoundError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

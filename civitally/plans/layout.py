@@ -42,11 +42,22 @@ def cluster_by_time_and_type(table: Table, rows_per_file: int = ROWS_PER_FILE) -
 
 
 def change_partition_mode(table: Table, mode: str) -> DataFrame:
-    """Rewrite a table into ``mode`` partitions. With its present mode, this compacts its loads."""
+    """Rewrite a table into ``mode`` partitions; each row goes by its own load date."""
     rows = table.read().drop(PERIOD)
     return _swap_in(table, rows, mode, fingerprint(rows))
 
 
+def compact(table: Table) -> DataFrame:
+    """Merge the many small loads of a table into few files of even size.
+
+    Loads lose their names, so a stream that writes the table must have finished its last batch.
+    """
+    if table.partition_mode:
+        return change_partition_mode(table, table.partition_mode)
+    rows = table.read()
+    return _swap_in(table, rows.hint("rebalance"), None, fingerprint(rows))
+
+
 def partition_sizes(
     loaded: DataFrame, table_name: str, modes: Sequence[str] = PARTITION_MODES
 ) -> DataFrame:

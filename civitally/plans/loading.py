@@ -132,14 +132,13 @@ def count_by(group: Column, **row_sets: DataFrame) -> DataFrame:
 
 
 def load_partitions(
-    warehouse: Warehouse, clean_rows: DataFrame, mode: str = DEFAULT_PARTITION_MODE
+    warehouse: Warehouse, batch: Batch, mode: str = DEFAULT_PARTITION_MODE
 ) -> DataFrame:
     """Load rows that carry a ``load_date`` into the partitioned table, despite any rejects.
 
     Returns the audit: per load date, the rows offered, inserted, duplicate and rejected.
     """
     table = create_partitioned(warehouse, mode)
-    batch = Batch.stage(clean_rows)
     inserted = insert_ignore(table, quarantine_rejects(warehouse, batch))
     counts = count_by(
         F.col("load_date"), total=batch.rows, inserted=inserted, rejected=batch.rejects

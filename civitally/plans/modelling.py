@@ -21,12 +21,12 @@ from civitally.storage.warehouse import Warehouse
 STAGING = "staging_view"
 INCREMENTAL_MART = "dim_time_incremental"
 MERGED_MART = "dim_location_merged"
-REBUILT_MARTS = {
+MARTS = {
     "dim_time": time_mart,
     "dim_complaint_type": type_mart,
     "dim_location": location_mart,
+    INCREMENTAL_MART: time_mart,
 }
-MARTS = (*REBUILT_MARTS, INCREMENTAL_MART)
 MODELS = (STAGING, *MARTS, *STAGED_REPORTS)
 
 _COUNT_COLUMNS = ("total_complaints", "complaint_count", "total")
@@ -53,24 +53,30 @@ def extend_time_mart(mart: Table, staged: DataFrame) -> DataFrame:
     return mart.append(time_mart(newer_than(staged, mart.read()) if mart.exists() else staged))
 
 
-def build_mart(warehouse: Warehouse, name: str, staged: DataFrame) -> DataFrame:
+def build_mart(
+    warehouse: Warehouse, name: str, staged: DataFrame, full_refresh: bool = False
+) -> DataFrame:
     """Bring one mart up to date with the staged rows, make it readable in SQL, and return it."""
     mart = warehouse.table(name)
-    if name == INCREMENTAL_MART:
+    if name == INCREMENTAL_MART and not full_refresh:
         extend_time_mart(mart, staged)
     else:
-        mart.replace(REBUILT_MARTS[name](staged))
+        mart.replace(MARTS[name](staged))
     warehouse.views.expose(mart)
     return mart.read()
 
 
 def build_models(
-    warehouse: Warehouse, select: Sequence[str] = ("*",), source: str | None = None
+    warehouse: Warehouse,
+    select: Sequence[str] = ("*",),
+    source: str | None = None,
+    full_refresh: bool = False,
 ) -> list[str]:
     """Build the selected models side by side, and return their names.
 
     ``source`` is the SQL name of the complaints to model, by default the warehouse's keyed table.
-    The staging view is always published, since every other model reads it.
+    The staging view is always published, since every other model reads it. A ``full_refresh``
+    rebuilds the incremental mart as well, which recovers the late rows that it has lost.
     """
     chosen = select_models(select)
     views = warehouse.views
@@ -78,8 +84,8 @@ def build_models(
     reports = {name: query for name, query in STAGED_REPORTS.items() if name in chosen}
     publish_reports(views, reports, staging)
     staged = views.read(STAGING)
-    marts = (partial(build_mart, warehouse, name, staged) for name in chosen if name in MARTS)
-    concurrently(warehouse.spark, *marts)
+    build = partial(build_mart, warehouse, staged=staged, full_refresh=full_refresh)
+    concurrently(warehouse.spark, *(partial(build, name) for name in chosen if name in MARTS))
     return chosen
 
 

@@ -13,14 +13,22 @@ from civitally.plans import backfill, daily, loading
 from civitally.queries import defaults
 from civitally.queries.copies import warehouse_with
 from civitally.schemas import FIELDS
+from civitally.session import concurrently
 from civitally.sources.datasets import read_dataset
 from civitally.storage.warehouse import KEYED_TABLE, PARTITIONED_TABLE, Warehouse
 
 
-def _clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw records, to be loaded under the day of their delivery."""
+def _copy_and_batch(
+    spark: SparkSession, data_dir: str, table: str, mode: str = DEFAULT_PARTITION_MODE
+) -> tuple[Warehouse, loading.Batch]:
+    """A warehouse with a copy of ``table``, and the raw records under the day of their delivery."""
     rows = clean(read_dataset(spark, data_dir, "raw_records"), keep=("arrival", "fetch_date"))
-    return rows.withColumnRenamed("fetch_date", "load_date")
+    warehouse, batch = concurrently(
+        spark,
+        lambda: warehouse_with(spark, data_dir, table, partition_mode=mode),
+        lambda: loading.Batch.stage(rows.withColumnRenamed("fetch_date", "load_date")),
+    )
+    return warehouse, batch
 
 
 def daily_run(
@@ -89,8 +97,7 @@ def new_keys_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the raw records' new keys into the keyed table; the table afterwards."""
-    warehouse = warehouse_with(spark, data_dir, KEYED_TABLE)
-    batch = loading.Batch.stage(clean(read_dataset(spark, data_dir, "raw_records")))
+    warehouse, batch = _copy_and_batch(spark, data_dir, KEYED_TABLE)
     table = loading.create_keyed(warehouse)
     loading.insert_ignore(table, loading.quarantine_rejects(warehouse, batch))
     return table.read()
@@ -100,12 +107,12 @@ def load_partitioned(
     spark: SparkSession, data_dir: str, mode: str = DEFAULT_PARTITION_MODE
 ) -> DataFrame:
     """Append the raw records' new keys to their partitions; the whole table afterwards."""
-    warehouse = warehouse_with(spark, data_dir, PARTITIONED_TABLE, partition_mode=mode)
-    loading.load_partitions(warehouse, _clean_deliveries(spark, data_dir), mode)
+    warehouse, batch = _copy_and_batch(spark, data_dir, PARTITIONED_TABLE, mode)
+    loading.load_partitions(warehouse, batch, mode)
     return warehouse.partitioned.read()
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the partitioned table; per load date, the rows inserted, duplicate and rejected."""
-    warehouse = warehouse_with(spark, data_dir, PARTITIONED_TABLE)
-    return loading.load_partitions(warehouse, _clean_deliveries(spark, data_dir))
+    warehouse, batch = _copy_and_batch(spark, data_dir, PARTITIONED_TABLE)
+    return loading.load_partitions(warehouse, batch)

@@ -9,6 +9,8 @@ from civitally.session import build_session
 from civitally.storage.views import Views
 from civitally.storage.warehouse import Warehouse
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
@@ -26,6 +28,8 @@ def spark(tmp_path_factory):
             "local[*]",
             {
                 "spark.driver.memory": "6g",
+                # On small inputs the optimising compiler costs more time than it ever saves.
+                "spark.driver.extraJavaOptions": _QUICK_START,
                 "spark.sql.shuffle.partitions": "8",
                 "spark.sql.session.timeZone": "America/New_York",
                 "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -9,8 +9,11 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from civitally import schemas
 from civitally.storage.paths import SharedPath
@@ -19,6 +22,17 @@ NAN, INF = float("nan"), float("inf")
 NOON = datetime(2025, 5, 5, 12)
 
 
+def arrow_table(rows: Iterable[tuple], schema: StructType | str) -> pa.Table:
+    """Rows under a Spark schema, as an Arrow table."""
+    schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """Rows as a DataFrame. Through Arrow, no action on it has to start Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def complaint(key, created=NOON, kind="Noise", descriptor="Music", lat=41.1, lon=-38.2) -> tuple:
     """A typed complaint."""
     return key, created, kind, descriptor, lat, lon
@@ -32,18 +46,18 @@ def text(key, created="2025-05-05T12:00:00", kind="Noise", descriptor="Music", *
 
 def complaints(spark, rows: Iterable[tuple]) -> DataFrame:
     """Typed complaints as a DataFrame."""
-    return spark.createDataFrame(list(rows), schemas.COMPLAINT)
+    return frame(spark, rows, schemas.COMPLAINT)
 
 
 def loaded(spark, rows: Iterable[tuple[tuple, date]]) -> DataFrame:
     """Pairs of a typed complaint and its load date as a DataFrame."""
-    return spark.createDataFrame([(*row, day) for row, day in rows], schemas.LOADED_COMPLAINT)
+    return frame(spark, [(*row, day) for row, day in rows], schemas.LOADED_COMPLAINT)
 
 
 def raw_records(spark, rows: Iterable[tuple], first_arrival: int = 1) -> DataFrame:
     """Text complaints, delivered in the given order."""
     numbered = [(n, date(2025, 5, 6), *row) for n, row in enumerate(rows, first_arrival)]
-    return spark.createDataFrame(numbered, schemas.RAW_RECORD)
+    return frame(spark, numbered, schemas.RAW_RECORD)
 
 
 def body(*rows: tuple) -> str:
@@ -59,7 +73,7 @@ def api_pages(spark, pages: Iterable[tuple[int, int, str]]) -> DataFrame:
         (page_id, date(2025, 5, day), datetime(2025, 5, day + 1, 0, 30), status, content)
         for page_id, (day, status, content) in enumerate(pages, 1)
     ]
-    return spark.createDataFrame(rows, schemas.API_PAGE)
+    return frame(spark, rows, schemas.API_PAGE)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -4,19 +4,18 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from civitally.sources.datasets import DATASETS
-from tests.helpers import INF, NAN, body
+from tests.helpers import INF, NAN, arrow_table, body
 
 TYPES = [None, "", "Noise", "NOISE", "noise ", "Illegal Parking", "Шум", 'a "b"\n', "🚧", "～"]
 DESCRIPTORS = [None, "", "Music", "Hydrant", "é" * 100]
 LONG_LABELS = ["x" * 100 + "  ", "x" * 100 + "\t", "🚧" * 101, " " * 150]
 TIMES = [
     None,
+    datetime(1, 1, 1),
+    datetime(1582, 10, 10, 5),
     datetime(1969, 12, 31, 23, 59, 59, 999_500),
     datetime(2025, 3, 9, 2, 30),
     datetime(2024, 11, 3, 1, 30),
@@ -130,10 +129,6 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Path:
     """Write one Parquet file per declared table; a table without rows is written empty."""
-    for name, declared in DATASETS.items():
-        schema = to_arrow_schema(
-            declared if isinstance(declared, StructType) else StructType.fromDDL(declared)
-        )
-        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name, schema in DATASETS.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return folder

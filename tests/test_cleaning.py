@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civitally.functions.clock import Days
 from civitally.functions.parsing import parse_coordinate, parse_key, parse_time
 from civitally.operators import cleaning
+from civitally.storage.scratch import materialize
 from tests.helpers import plan_of, raw_records, rows_of, text
 
 KEYS = {
@@ -87,7 +88,7 @@ def test_cleaning_drops_only_missing_and_unparsable_values(spark):
 
 
 def test_cleaning_parses_each_value_once_and_does_not_shuffle(spark):
-    plan = plan_of(cleaning.clean(raw_records(spark, [text(1)])))
+    plan = plan_of(cleaning.clean(materialize(raw_records(spark, [text(1)]))))
 
     assert plan.count("RLIKE") == 4
     assert "Exchange" not in plan

@@ -135,9 +135,9 @@ def test_a_small_batch_skips_and_never_shuffles_the_stored_rows(spark, warehouse
 def test_a_key_is_known_in_any_partition_and_a_table_keeps_its_mode(spark, warehouse):
     warehouse.partitioned.replace(loaded(spark, [(complaint(1), date(2020, 1, 9))]), "month")
     records = raw_records(spark, [text(1), text(2), text(2), text(3, kind=TOO_LONG)])
-    rows = clean(records).withColumn("load_date", F.lit(date(2025, 5, 6)))
+    batch = loading.Batch.stage(clean(records).withColumn("load_date", F.lit(date(2025, 5, 6))))
 
-    first, again = (loading.load_partitions(warehouse, rows, "week").first() for _ in range(2))
+    first, again = (loading.load_partitions(warehouse, batch, "week").first() for _ in range(2))
 
     assert (first[1:], again[1:]) == ((4, 1, 2, 1), (4, 0, 3, 1))
     stored = warehouse.partitioned.read().select("unique_key", "period_start")

@@ -31,6 +31,17 @@ def test_views_follow_their_table_and_marts_wait_for_a_rebuild(spark, warehouse)
         assert totals() == {("view", 3), ("table", 3)}
 
 
+def test_a_full_refresh_recovers_late_rows(spark, warehouse):
+    def rows_after_build(**options):
+        modelling.build_models(warehouse, [modelling.INCREMENTAL_MART], **options)
+        return warehouse.views.read(modelling.INCREMENTAL_MART).count()
+
+    warehouse.keyed.append(complaints(spark, [complaint(1)]))
+    assert rows_after_build() == 1
+    warehouse.keyed.append(complaints(spark, [complaint(2, NOON - HOUR)]))
+    assert (rows_after_build(), rows_after_build(full_refresh=True)) == (1, 2)
+
+
 def test_a_selection_builds_only_what_it_matches(spark, warehouse):
     warehouse.keyed.append(complaints(spark, [complaint(1)]))
 

@@ -13,11 +13,11 @@ from civitally.storage.merges import append_missing, merge_once, upsert
 from civitally.storage.scratch import materialize, scratch_folder
 from civitally.storage.views import Views
 from civitally.storage.warehouse import Warehouse
-from tests.helpers import Stopped, complaint, loaded, rows_of, stop_before_commit
+from tests.helpers import Stopped, complaint, frame, loaded, rows_of, stop_before_commit
 
 
 def pairs(spark, *rows):
-    return spark.createDataFrame(list(rows), "name string, n bigint")
+    return frame(spark, rows, "name string, n bigint")
 
 
 def test_an_append_returns_its_rows_and_a_named_one_happens_once(spark, warehouse):

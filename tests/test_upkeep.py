@@ -119,6 +119,18 @@ def test_changing_the_mode_and_back_restores_the_partitions(spark, warehouse):
         layout.change_partition_mode(table, "year")
 
 
+def test_compaction_keeps_rows_and_properties_in_fewer_files(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(complaints(spark, [complaint(0)]), properties={"merged_batches": ["a"]})
+    for key in range(3):
+        table.append(complaints(spark, [complaint(key)]))
+
+    compacted = layout.compact(table)
+
+    assert rows_of(compacted) == [complaint(key) for key in (0, 0, 1, 2)]
+    assert (len(compacted.inputFiles()), table.properties) == (1, {"merged_batches": ["a"]})
+
+
 def test_a_rewrite_that_loses_a_row_is_not_swapped_in(spark, warehouse, monkeypatch):
     table, replace = warehouse.partitioned, Table.replace
     table.replace(loaded(spark, [(complaint(1), date(2025, 1, 1))] * 2), "week")
