@@ -12,6 +12,7 @@ from civitally.models.staging import fold_type
 from civitally.operators.frames import top_per_group
 from civitally.operators.joins import join_lookup
 from civitally.schemas import KEY, POINT
+from civitally.storage.scratch import materialize
 
 ZOOM_LEVELS = (16, 64, 256, 1024)
 
@@ -64,9 +65,19 @@ def hot_cells(
         first, last = map(F.lit, bounds[name])
         return F.sequence(F.greatest(F.col(name) - 1, first), F.least(F.col(name) + 1, last))
 
-    counts = complaints.where(area.has_point()).groupBy(*map_cell(cells_per_degree)).count()
+    in_area = complaints.where(area.has_point())
+    counts = materialize(in_area.groupBy(*map_cell(cells_per_degree)).count())
+    sums = counts.agg(F.sum("count"), F.sum(squared(exact(F.col("count"))))).first()
+    total, squares = (int(value or 0) for value in sums)
+    mean, deviation = total / cells, math.sqrt(squares * cells - total**2) / cells
+
     is_own = (F.col("y") == F.col("cell_y")) & (F.col("x") == F.col("cell_x"))
-    neighbourhoods = (
+    size = (F.size(adjacent("cell_y")) * F.size(adjacent("cell_x"))).cast("double")
+    z_score = F.try_divide(
+        F.col("neighbourhood_count") - size * mean,
+        F.sqrt(size * (cells - size) / max(cells - 1, 1)) * deviation,
+    )
+    return (
         counts.withColumn("y", F.explode(adjacent("cell_y")))
         .withColumn("x", F.explode(adjacent("cell_x")))
         .groupBy("y", "x")
@@ -75,21 +86,8 @@ def hot_cells(
             F.sum("count").alias("neighbourhood_count"),
         )
         .withColumnsRenamed({"y": "cell_y", "x": "cell_x"})
-    )
-
-    total = F.sum("count")
-    spread = F.sum(squared(exact(F.col("count")))) * cells - squared(exact(total))
-    overall = F.struct((total / cells).alias("mean"), (F.sqrt(spread) / cells).alias("deviation"))
-    size = (F.size(adjacent("cell_y")) * F.size(adjacent("cell_x"))).cast("double")
-    z_score = F.try_divide(
-        F.col("neighbourhood_count") - F.col("overall.mean") * size,
-        F.col("overall.deviation") * F.sqrt(size * (cells - size) / max(cells - 1, 1)),
-    )
-    return (
-        neighbourhoods.withColumn("overall", counts.agg(overall).scalar())
         .withColumn("z_score", z_score)
         .where(F.col("z_score") > min_z_score)
-        .drop("overall")
     )
 
 

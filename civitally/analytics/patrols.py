@@ -44,7 +44,7 @@ def plan_patrols(
     ).agg(F.sum(_day_weight(history, half_life_days)).alias("calls"))
 
     placed = within_districts(points, districts).withColumn("post", F.struct(*POINT))
-    cells = _busiest(placed, *_BEAT, *map_cell(POST_CELLS_PER_DEGREE))
+    cells = _busiest(placed, *map_cell(POST_CELLS_PER_DEGREE), *_BEAT)
     beats = _busiest(cells, *_BEAT)
     return _share_out(beats, patrols_per_shift).select(
         *_SHIFT,

@@ -1,37 +1,41 @@
 """Strict parsing of keys, times and coordinates. Text that does not fit becomes null.
 
 Spark's casts accept far more than the source may send ('1.5d', 'NaN', '2025-1-1', zone offsets,
-control characters), so a pattern decides what is well formed and the cast only converts it.
-The patterns are possessive, which keeps them linear on very long junk.
+control characters). So a pattern first limits the text to the permitted form, and the cast then
+judges its value: a 30th of February, a 25th hour, two decimal points, more than 64 bits.
+The patterns never backtrack, which keeps them linear on very long junk.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?+[0-9]++"
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+from civitally.functions.names import quoted
 
+# In Java, \d stands for ASCII digits only.
+_INTEGER = r"[+-]?+\d++"
+_DECIMAL = r"[+-]?+\.?+\d[\d.eE+-]*+"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+)?+"
 
-def _convert(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text).try_cast(data_type)
 
+def _convert(column: str, pattern: str, data_type: str) -> str:
+    text = quoted(column)
+    return rf"try_cast(if({text} RLIKE r'\A *+{pattern} *+\z', {text}, NULL) AS {data_type})"
 
-def parse_key(text: Column) -> Column:
+
+def parse_key(column: str) -> Column:
     """A 64-bit integer in ASCII digits, with an optional sign and outer spaces."""
-    return _convert(text, _INTEGER, "bigint")
+    return F.expr(_convert(column, _INTEGER, "BIGINT"))
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """An ISO date, alone or with a time of day, as a wall-clock timestamp without a zone."""
-    return _convert(text, f"{_DATE}(?:[T ]{_TIME_OF_DAY})?", "timestamp_ntz")
+    return F.expr(_convert(column, _TIME, "TIMESTAMP_NTZ"))
 
 
-def parse_coordinate(text: Column) -> Column:
+def parse_coordinate(column: str) -> Column:
     """A decimal number. One too large for a double, such as '1e999', fails too."""
-    number = _convert(text, _DECIMAL, "double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = _convert(column, _DECIMAL, "DOUBLE")
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 PARSERS = {

@@ -41,7 +41,7 @@ def require_fields(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def lacks_field() -> Column:
     """Whether one of the six fields is null."""
-    return any_of(F.col(name).isNull() for name in FIELDS)
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in FIELDS))
 
 
 def drop_incomplete(records: DataFrame) -> DataFrame:
@@ -51,21 +51,20 @@ def drop_incomplete(records: DataFrame) -> DataFrame:
 
 def coerce_types(records: DataFrame) -> DataFrame:
     """Parse key, time and coordinates in place; each failure becomes null on its own."""
-    return with_columns_once(records, {name: parse(F.col(name)) for name, parse in PARSERS.items()})
+    return with_columns_once(records, {name: parse(name) for name, parse in PARSERS.items()})
 
 
 def with_parsed(records: DataFrame) -> DataFrame:
     """Add ``parsed_<field>`` beside the text of key, time and coordinates."""
     return with_columns_once(
-        records, {f"parsed_{name}": parse(F.col(name)) for name, parse in PARSERS.items()}
+        records, {f"parsed_{name}": parse(name) for name, parse in PARSERS.items()}
     )
 
 
 def is_unparsable(*names: str) -> Column:
     """After ``with_parsed``: whether a named field, or any, has text but no parsed value."""
-    return any_of(
-        F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull() for name in names or PARSERS
-    )
+    failed = (f"({name} IS NOT NULL AND parsed_{name} IS NULL)" for name in names or PARSERS)
+    return F.expr(" OR ".join(failed))
 
 
 def clean(records: DataFrame, keep: Sequence[str] = ("arrival",)) -> DataFrame:
@@ -86,7 +85,7 @@ def _may_be_created_in(days: Days) -> Column:
 def created_in(records: DataFrame, days: Days) -> DataFrame:
     """The text records whose time parses and lies on one of ``days``."""
     candidates = records.where(_may_be_created_in(days))
-    timed = with_columns_once(candidates, {"created_at": parse_time(F.col("created_date"))})
+    timed = with_columns_once(candidates, {"created_at": parse_time("created_date")})
     return timed.where(days.has_time("created_at")).drop("created_at")
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitally.functions.names import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -18,12 +20,11 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Spark pushes a filter below a projection by copying the projection's expressions into it, so
     each would be evaluated several times per row. It pushes nothing into a one-row generator.
     """
-    names = {name: f"computed_{index}" for index, name in enumerate(columns)}
-    computed = F.struct(*(column.alias(names[name]) for name, column in columns.items()))
-    generated = rows.select("*", F.inline(F.array(computed)))
-    return generated.withColumns({name: F.col(names[name]) for name in columns}).drop(
-        *names.values()
-    )
+    aliases = [f"computed_{name}" for name in columns]
+    generated = rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*aliases))
+    kept = {name: quoted(name) for name in rows.columns}
+    added = {name: f"computed_{name} AS {name}" for name in columns}
+    return generated.selectExpr(*(kept | added).values())
 
 
 def top_per_group(

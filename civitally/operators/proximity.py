@@ -181,8 +181,10 @@ def _narrow(
             parts = keep_matching(boxed, wanted, max_rows=open_rows)
             if not is_last:
                 parts = reach.boxes(parts, depth + 1).withColumn(box, _parent_box())
-            members = [name for name in parts.columns if name != box]
-            pairs = pairs.join(parts.select(box, F.struct(*members).alias(side)), box)
+            # A box has at most eight halves, or by now few sites, so they travel as one row.
+            member = F.struct(*(name for name in parts.columns if name != box))
+            pairs = pairs.join(parts.groupBy(box).agg(F.collect_list(member).alias(side)), box)
+        pairs = pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
         if is_last:
             return levels, pairs.where(_within_reach("a.{0} - b.{0}") & reach.close_in_time())
 

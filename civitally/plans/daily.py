@@ -17,7 +17,7 @@ from civitally.operators.cleaning import clean
 from civitally.operators.joins import keep_matching
 from civitally.plans import loading
 from civitally.plans.loading import Batch, Inserted
-from civitally.plans.refresh import refresh
+from civitally.plans.refresh import has_been_refreshed, refresh
 from civitally.session import concurrently
 from civitally.sources.pages import decode_pages, validate_batches
 from civitally.storage.merges import append_missing
@@ -89,7 +89,9 @@ def catch_up(
     finished = started.read().join(audit, _RUN_IDENTITY, "left_semi")
     append_missing(warehouse.table(AUDIT_TABLE), finished, _RUN_IDENTITY)
 
-    refresh(warehouse, run_ts)
+    # Rebuilding reads the whole history, which failed and empty runs give no reason to do.
+    if batch.span.rows or not has_been_refreshed(warehouse):
+        refresh(warehouse, run_ts)
     return CatchUp(audit, inserted)
 
 

@@ -64,8 +64,11 @@ def migrate(warehouse: Warehouse, table: Table, set_aside: bool = False) -> None
     ``set_aside`` first. On a table that is typed already, only the views are recreated, so a run
     that stopped after the swap can simply be repeated.
     """
-    if table.read().schema.simpleString() != COMPLAINT.simpleString():
-        parsed = with_parsed(table.read())
+    rows = table.read()
+    if different := set(rows.columns) ^ set(FIELDS):
+        raise ValueError(f"{table.name} must have exactly the six fields; see {sorted(different)}")
+    if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in COMPLAINT}:
+        parsed = with_parsed(rows)
         if set_aside:
             parsed = _without_offenders(materialize(parsed), set_aside_table(warehouse, table))
         _copy_strictly(parsed, table)

@@ -3,12 +3,17 @@
 from datetime import datetime
 
 from civitally.models.reports import loaded_reports, publish_reports
-from civitally.plans.checking import check_warehouse
-from civitally.plans.modelling import build_models
+from civitally.plans.checking import SUMMARY_TABLE, check_warehouse
+from civitally.plans.modelling import MARTS, build_models
 from civitally.session import concurrently
 from civitally.storage.warehouse import Warehouse
 
 
+def has_been_refreshed(warehouse: Warehouse) -> bool:
+    """Whether all marts and a check summary exist."""
+    return all(warehouse.table(name).exists() for name in (*MARTS, SUMMARY_TABLE))
+
+
 def refresh(warehouse: Warehouse, run_ts: datetime) -> None:
     """Bring everything that derives from the two load targets up to date.
 

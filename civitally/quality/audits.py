@@ -89,7 +89,7 @@ def reconcile(keyed: DataFrame, partitioned: DataFrame) -> DataFrame:
 def amendments(records: DataFrame, keyed: DataFrame) -> DataFrame:
     """The loadable text records that differ from their stored row, which a load ignores."""
     stored = keyed.select(KEY, F.struct(*ATTRIBUTES).alias("stored"))
-    keys = records.select(parse_key(F.col(KEY)).alias(KEY))
+    keys = records.select(parse_key(KEY).alias(KEY))
     changed = (F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in ATTRIBUTES)
     return (
         salted_join(storable(clean(records)), stored, [KEY], fact_keys=keys)

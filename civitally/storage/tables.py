@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -95,6 +96,7 @@ class Table:
         self._on_change = on_change
         self._own_versions: list[SharedPath] = []
         self._listed: dict[tuple[str, ...], DataFrame] = {}
+        self._listing = Lock()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -120,10 +122,10 @@ class Table:
         version = self._current()
         # A load never changes, so the files are listed again only when the set of loads has.
         loads = (version.folder.name, *version.folder.child_names())
-        listed = self._listed
-        if loads not in listed:
-            listed = self._listed = {loads: version.read()}
-        return listed[loads]
+        with self._listing:
+            if loads not in self._listed:
+                self._listed = {loads: version.read()}
+            return self._listed[loads]
 
     def read_loaded(self, days: Days) -> DataFrame:
         """The rows loaded on ``days``, reading only the partitions that overlap them."""

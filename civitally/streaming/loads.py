@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from civitally.models.marts import TYPE_AND_DAY, daily_counts
 from civitally.models.staging import fold_type
-from civitally.operators.cleaning import clean, mark_rejects, storable
+from civitally.operators.cleaning import clean, mark_rejects
 from civitally.plans.loading import Batch, create_keyed, insert_ignore, quarantine_rejects
 from civitally.schemas import COMPLAINT, KEY, RAW_RECORD
 from civitally.storage.merges import merge_once
@@ -25,19 +25,27 @@ _COUNTED_TABLE = "live_daily_summary_keys"
 _COUNTED = StructType([COMPLAINT[name] for name in (KEY, "created_date", "complaint_type")])
 
 
+def _loadable(feed: DataFrame) -> DataFrame:
+    return mark_rejects(clean(feed))
+
+
+def _countable(feed: DataFrame) -> DataFrame:
+    return _loadable(feed).select("arrival", *_COUNTED.names, "reject_reason")
+
+
 @contextmanager
-def _cached_batch(clean_rows: DataFrame) -> Iterator[Batch]:
+def _cached_batch(marked_rows: DataFrame) -> Iterator[Batch]:
     """A batch that is parsed once and, as a stream never ends, leaves no scratch files."""
-    marked = mark_rejects(clean_rows).persist()
+    marked_rows.persist()
     try:
-        yield Batch.measure(marked)
+        yield Batch.measure(marked_rows)
     finally:
-        marked.unpersist()
+        marked_rows.unpersist()
 
 
-def _load(warehouse: Warehouse, clean_rows: DataFrame, batch_id: str) -> None:
+def _load(warehouse: Warehouse, rows: DataFrame, batch_id: str) -> None:
     # The join against stored keys makes a repeat harmless, even if the saved progress is lost.
-    with _cached_batch(clean_rows) as batch:
+    with _cached_batch(rows) as batch:
         insert_ignore(create_keyed(warehouse), quarantine_rejects(warehouse, batch))
 
 
@@ -50,13 +58,11 @@ def _count_new(warehouse: Warehouse, rows: DataFrame, batch_id: str) -> None:
     counted.create_if_absent(_COUNTED)
     # The load is named, so after a stop between the two writes it gives the same rows again.
     with _cached_batch(rows) as batch:
-        new = insert_ignore(counted, batch, load_id=batch_id)
+        new = insert_ignore(counted, batch.accepted, load_id=batch_id)
     summary, counts = warehouse.table(_SUMMARY_TABLE), daily_counts(fold_type(new))
     merge_once(summary, batch_id, counts, TYPE_AND_DAY, _add_up, only_latest_repeats=True)
 
 
-KEYED_LOAD = StreamJob("keyed_load", KEYED_TABLE, RAW_RECORD, clean, _load)
+KEYED_LOAD = StreamJob("keyed_load", KEYED_TABLE, RAW_RECORD, _loadable, _load)
 
-DAILY_SUMMARY = StreamJob(
-    "daily_summary", _SUMMARY_TABLE, RAW_RECORD, lambda feed: storable(clean(feed)), _count_new
-)
+DAILY_SUMMARY = StreamJob("daily_summary", _SUMMARY_TABLE, RAW_RECORD, _countable, _count_new)

@@ -7,7 +7,6 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from civitally.functions.clock import Days
 from civitally.functions.parsing import parse_coordinate, parse_key, parse_time
@@ -31,9 +30,11 @@ TIMES = {
     "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
     "9999-12-31T23:59:59.999999": datetime.max,
     **dict.fromkeys(["2025-02-29", "0000-01-01", "2025-1-1", "05/01/2025", "2025-05-05T", "now"]),
+    **dict.fromkeys(["2025-13-01", "2025-00-01", "2025-01-00", "２025-01-01", "2025-01-01\n"]),
+    **dict.fromkeys(f"2025-05-05 {time}" for time in ("24:00:00", "10:60:00", "23:59:60")),
     **dict.fromkeys(
         f"2025-05-05T{time}"
-        for time in ("10:00", "24:00:00", "10:00:60", "10:00:00.", "10:00:00.1234567", "10:00:00Z")
+        for time in ("10:00", "10:00:00.", "10:00:00.1234567", "10:00:00Z", "10:00:00+01:00")
     ),
 }
 
@@ -43,13 +44,14 @@ COORDINATES = {
     " -4.1E+1 ": -41.0,
     "1e-999": 0.0,
     **dict.fromkeys(["NaN", "Infinity", "-1e999", "1.5d", "41,5", "0x1p3", ".", "1e", "e1", ""]),
+    **dict.fromkeys(["1.2.3", "--1", "1-", "-", "1e1.5", "４"]),
     "1" * 50_000 + "x": None,
 }
 
 
 def parse_all(spark, parser, texts):
     rows = spark.createDataFrame([(value,) for value in texts], "text string")
-    return dict(rows.select("text", parser(F.col("text"))).collect())
+    return dict(rows.select("text", parser("text")).collect())
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -105,9 +105,12 @@ def test_days_run_one_by_one_and_twice_end_like_a_catch_up(spark, warehouse, cau
     assert run(1) == ("loaded", False, 2)
     assert run(5) == ("loaded", False, 1)
     assert run(5) == ("loaded", False, 0)
+    built = warehouse.table("dim_time").location
     assert run(9) == ("skipped", False, 0)
+    assert warehouse.table("dim_time").location == built
     assert contents(warehouse, DATA_TABLES) == contents(caught_up, DATA_TABLES)
-    assert warehouse.table(checking.HISTORY_TABLE).read().count() == 4 * 18
+    checked = warehouse.table(checking.HISTORY_TABLE).read().groupBy(F.day("run_ts")).count()
+    assert rows_of(checked) == [(2, 18), (3, 18), (6, 18)]
 
 
 def test_a_batch_with_a_bad_row_writes_nothing(spark, warehouse):

@@ -16,6 +16,7 @@ from tests.helpers import (
     complaint,
     complaints,
     loaded,
+    raw_records,
     rows_of,
     stop_before_commit,
     text,
@@ -81,6 +82,14 @@ def test_a_sound_table_migrates_strictly_and_its_views_are_typed(spark, warehous
     assert dict(months) == {None: 1, datetime(2025, 5, 1): 1}
 
 
+def test_a_migration_never_drops_a_column(spark, warehouse):
+    table = warehouse.table("wide")
+    table.replace(raw_records(spark, GOOD_ROWS))
+
+    with pytest.raises(ValueError, match="arrival"):
+        migration.migrate(warehouse, table)
+
+
 def test_clustering_lets_filters_on_time_type_and_both_skip_files(spark, warehouse):
     rng = random.Random(5)
     kinds = ["Noise"] * 20 + [None, *(f"Type {n}" for n in range(40))]
