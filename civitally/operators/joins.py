@@ -73,8 +73,8 @@ def salted_join(
     )
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
     ways = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
-    # The input partition parts exact copies, which no hash of the row could, and a retried
-    # task gets the same salt again, which a random number would not promise.
+    # Salting by input partition spreads even exact copies, which no hash of the row could, and
+    # gives a retried task the same salt again, which a random number would not.
     facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), ways))
     lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(facts, lookup, [*on, "salt"], how, condition).drop("salt")

@@ -28,8 +28,10 @@ from civitally.schemas import KEY, POINT
 from civitally.storage.scratch import materialize
 
 _AXES = ("x", "y", "z")
+# The reach is the diagonal of a unit cube, √3; the bound is safely above it.
 _REACH_SQUARED = 3
 _REACH_BOUND = 1.75
+# Larger blocks copy fewer cells across their borders, but compare more cells inside them.
 _CELLS_PER_BLOCK = 12
 # Boxes this deep are under a nanometre wide, about as fine as the coordinates themselves.
 _MAX_DEPTH = 40
@@ -45,6 +47,7 @@ class Reach:
 
     @property
     def _lane(self) -> tuple[str, ...]:
+        """The columns besides position that all complaints of a cell share."""
         return (*self.same, "slot") if self.minutes else self.same
 
     def _with_slot(self, complaints: DataFrame) -> DataFrame:
@@ -204,7 +207,10 @@ def _settled_sites(reach: Reach, sites: DataFrame, level: _Level, finding: str)
 
 
 def crowded_points(reach: Reach, sites: DataFrame, min_weight: float) -> DataFrame:
-    """The points with at least ``min_weight`` complaints within a reach in space alone."""
+    """The points with at least ``min_weight`` complaints within a reach in space alone.
+
+    A box is decided once the weight wholly within reach suffices, or all that is near does not.
+    """
 
     def judge(pairs: DataFrame) -> DataFrame:
         around, counted = Window.partitionBy("a_label"), F.col("counted")
@@ -228,7 +234,10 @@ def crowded_points(reach: Reach, sites: DataFrame, min_weight: float) -> DataFra
 
 
 def lowest_label_nearby(reach: Reach, sites: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The points with a ``labelled`` site within a reach in space alone, and its lowest label."""
+    """The points with a ``labelled`` site within a reach in space alone, and its lowest label.
+
+    A partial pair matters only if its label is below the best that is wholly within reach.
+    """
 
     def judge(pairs: DataFrame) -> DataFrame:
         whole, label, best = F.col("whole"), F.col("b_label"), F.col("best")
@@ -248,7 +257,10 @@ def lowest_label_nearby(reach: Reach, sites: DataFrame, labelled: DataFrame) ->
 
 
 def linked_cells(reach: Reach, sites: DataFrame, cells: DataFrame) -> DataFrame:
-    """Edges ``src``-``dst`` between the labels of the ``cells`` that hold neighbouring sites."""
+    """Edges ``src``-``dst`` between the labels of the ``cells`` that hold neighbouring sites.
+
+    One pair of boxes wholly within reach proves an edge, and ends the search for that edge.
+    """
 
     def judge(pairs: DataFrame) -> DataFrame:
         linked = F.bool_or("whole").over(Window.partitionBy("src", "dst"))

@@ -83,7 +83,7 @@ def _without_offenders(parsed: DataFrame, aside: Table) -> DataFrame:
     offences = {**_row_offences(), REPEATED_KEY: F.col("copies").isNotNull()}
     reason = F.concat_ws(",", *(F.when(applies, name) for name, applies in offences.items()))
     judged = join_lookup(parsed, repeated, [_PARSED_KEY], "left").withColumn("reason", reason)
-    aside.replace(judged.where(F.col("reason") != "").select(*FIELDS, "reason"))
+    aside.replace(judged.where(F.col("reason") != "").select(*FIELDS, "reason").hint("rebalance"))
     return judged.where(F.col("reason") == "")
 
 

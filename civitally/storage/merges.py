@@ -14,7 +14,8 @@ def append_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> No
     if table.exists():
         same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
         rows = rows.alias("new").join(table.read().alias("old"), same, "left_anti")
-    table.append(rows)
+    # Such rows are rare, and would otherwise leave a tiny file for every task that finds one.
+    table.append(rows.hint("rebalance"))
 
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +48,7 @@ def merge_once(
     """Fold ``increments`` into the table, unless that batch is merged; say whether it was done.
 
     ``combine`` aggregates the stored row and the increments of each key. The batch's id is stored
-    in the same step as its rows, so a stop cannot part them. A stream repeats only its latest
+    in the same step as its rows, so a stop cannot split them. A stream repeats only its latest
     batch, and can say so to keep the list of ids from growing.
     """
     merged = table.properties.get("merged_batches", []) if table.exists() else []

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from functools import cache
 from io import StringIO
 from pathlib import Path
 
@@ -103,6 +104,7 @@ def assert_same_rows(found, expected) -> None:
     assert len(found) == len(expected)
 
 
+@cache
 def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data directory."""
     connection = duckdb.connect()

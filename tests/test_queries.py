@@ -44,7 +44,7 @@ def outcomes(request, spark, data_dir):
         return result, result.collect()
 
     selected = (item.callspec.params["name"] for item in request.session.items if _is_case(item))
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
