@@ -16,7 +16,14 @@ from civitally.operators.frames import with_columns_once
 from civitally.operators.joins import join_lookup
 from civitally.storage.scratch import materialize
 
+_CELLS_PER_EDGE = 3
 _MAX_GRID_LINES = 4096
+_DISTRICT = ("district_id", "district_name")
+
+_FIRST_CONTAINING_CANDIDATE = """get(filter(candidates, district -> aggregate(
+    district.edges, false, (odd, edge) -> odd != (
+        latitude >= edge.south AND latitude < edge.north
+        AND longitude < edge.foot + (latitude - edge.south) * edge.slope))), 0)"""
 
 
 @dataclass(frozen=True)
@@ -27,7 +34,7 @@ class _Axis:
     high: float
     steps: int
 
-    def index(self, degrees: Column | str) -> Column:
+    def index(self, degrees: str) -> Column:
         width = (self.high / self.steps - self.low / self.steps) or 1.0
         clamped = F.least(F.greatest(degrees, F.lit(self.low)), F.lit(self.high))
         return F.floor(F.least((clamped - self.low) / width, F.lit(self.steps - 1.0)))
@@ -35,69 +42,59 @@ class _Axis:
 
 def _edges(districts: DataFrame) -> DataFrame:
     """The edges of all proper rings, without the level ones, which no ray crosses."""
-    ring = F.col("boundary")
-    is_proper = (F.size(ring) >= 3) & F.forall(
-        ring, lambda vertex: is_finite(vertex["latitude"]) & is_finite(vertex["longitude"])
+    is_proper = (F.size("boundary") >= 3) & F.forall(
+        "boundary", lambda vertex: is_finite(vertex["latitude"]) & is_finite(vertex["longitude"])
     )
-    following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
-    edges = F.zip_with(
-        ring,
-        following,
-        lambda start, end: F.struct(
-            start["latitude"].alias("y1"),
-            start["longitude"].alias("x1"),
-            end["latitude"].alias("y2"),
-            end["longitude"].alias("x2"),
-        ),
+    # Points order by latitude first, so ``low`` is an edge's southern end.
+    ends = """inline(zip_with(
+        boundary, concat(slice(boundary, 2, size(boundary)), slice(boundary, 1, 1)),
+        (one, next) -> struct(least(one, next) AS low, greatest(one, next) AS high)))"""
+    return (
+        districts.where(is_proper)
+        .selectExpr(*_DISTRICT, ends)
+        .where("low.latitude < high.latitude")
+        .selectExpr(
+            *_DISTRICT,
+            "low.latitude AS south",
+            "high.latitude AS north",
+            "least(low.longitude, high.longitude) AS west",
+            "greatest(low.longitude, high.longitude) AS east",
+            "low.longitude AS foot",
+            "(high.longitude - low.longitude) / (high.latitude - low.latitude) AS slope",
+        )
     )
-    proper = districts.where(is_proper).select("district_id", "district_name", F.inline(edges))
-    return proper.where(F.col("y1") != F.col("y2"))
 
 
 def _grid(edges: DataFrame) -> tuple[_Axis, _Axis]:
-    """About one cell per edge, over the bulk of the vertices, so a stray one cannot stretch it."""
-    bulk = (F.percentile_approx(name, [0.01, 0.99], accuracy=1000) for name in ("y1", "x1"))
+    """A few cells per edge, over the bulk of the vertices, so a stray one cannot stretch it."""
+    bulk = (F.percentile_approx(name, [0.01, 0.99], accuracy=1000) for name in ("south", "west"))
     count, *extents = edges.agg(F.count("*"), *bulk).first()
-    steps = min(math.isqrt(count) + 1, _MAX_GRID_LINES)
+    steps = min(math.isqrt(count * _CELLS_PER_EDGE) + 1, _MAX_GRID_LINES)
     rows, columns = (_Axis(*(extent or (0.0, 0.0)), steps) for extent in extents)
     return rows, columns
 
 
 def _candidates_per_cell(edges: DataFrame, rows: _Axis, columns: _Axis) -> DataFrame:
-    strips = (
-        edges.withColumn("grid_row", F.explode(F.sequence(rows.index("y1"), rows.index("y2"))))
-        .groupBy("district_id", "district_name", "grid_row")
+    last_column = columns.index("east")
+    edge = F.struct("south", "north", "foot", "slope", last_column.alias("last_column"))
+    crossed_rows = F.sequence(rows.index("south"), rows.index("north"))
+    return (
+        edges.withColumn("grid_row", F.explode(crossed_rows))
+        .groupBy(*_DISTRICT, "grid_row")
         .agg(
-            F.collect_list(F.struct("y1", "x1", "y2", "x2")).alias("edges"),
-            columns.index(F.min(F.least("x1", "x2"))).alias("west"),
-            columns.index(F.max(F.greatest("x1", "x2"))).alias("east"),
+            F.collect_list(edge).alias("edges"),
+            F.sequence(F.min(columns.index("west")), F.max(last_column)).alias("spanned"),
         )
-    )
-    not_behind = F.filter(
-        "edges", lambda e: columns.index(F.greatest(e["x1"], e["x2"])) >= F.col("grid_column")
-    )
-    candidate = F.struct("district_id", "district_name", "edges")
-    return (
-        strips.withColumn("grid_column", F.explode(F.sequence("west", "east")))
-        .withColumn("edges", not_behind)
+        .withColumn("grid_column", F.explode("spanned"))
+        .withColumn("edges", F.expr("filter(edges, edge -> edge.last_column >= grid_column)"))
         .groupBy("grid_row", "grid_column")
         .agg(
-            F.sort_array(F.collect_list(candidate)).alias("candidates"),
+            F.sort_array(F.collect_list(F.struct(*_DISTRICT, "edges"))).alias("candidates"),
             F.sum(F.size("edges")).alias("edge_count"),
         )
     )
 
 
-def _contains_point(district: Column) -> Column:
-    y, x = F.col("latitude"), F.col("longitude")
-
-    def crosses(e: Column) -> Column:
-        straddles = (e["y1"] > y) != (e["y2"] > y)
-        return straddles & (x < e["x1"] + (y - e["y1"]) / (e["y2"] - e["y1"]) * (e["x2"] - e["x1"]))
-
-    return F.aggregate(district["edges"], F.lit(False), lambda odd, edge: odd != crosses(edge))
-
-
 def assign_districts(points: DataFrame, districts: DataFrame) -> DataFrame:
     """Add ``district_id`` and ``district_name`` of the lowest district that contains each point.
 
@@ -111,7 +108,7 @@ def assign_districts(points: DataFrame, districts: DataFrame) -> DataFrame:
     cell = {"grid_row": rows.index("latitude"), "grid_column": columns.index("longitude")}
     met = join_lookup(points.withColumns(cell), cells, list(cell), "left", max_rows=edge_count)
     has_point = is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
-    district = F.when(has_point, F.get(F.filter("candidates", _contains_point), 0))
+    district = F.when(has_point, F.expr(_FIRST_CONTAINING_CANDIDATE))
     placed = with_columns_once(met, {"district": district})
     return placed.select(*points.columns, "district.district_id", "district.district_name")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.periods import DEFAULT_PARTITION_MODE
 from civitally.models.staging import stage
-from civitally.operators.cleaning import clean, storable
+from civitally.operators.cleaning import clean, mark_rejects, storable
 from civitally.operators.keys import new_rows
 from civitally.plans import backfill, daily, loading
 from civitally.queries import defaults
@@ -116,3 +116,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the partitioned table; per load date, the rows inserted, duplicate and rejected."""
     warehouse, batch = _copy_and_batch(spark, data_dir, PARTITIONED_TABLE)
     return loading.load_partitions(warehouse, batch)
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the quarantine: the clean records that no table can store, and why."""
+    marked = mark_rejects(clean(read_dataset(spark, data_dir, "raw_records")))
+    return marked.where(F.col("reject_reason").isNotNull())

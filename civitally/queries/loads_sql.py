@@ -93,3 +93,9 @@ FROM (SELECT *, arrival IN (SELECT arrival FROM {first_arrivals(STORABLE, _NOT_P
                 AS is_inserted
       FROM {CLEAN})
 GROUP BY fetch_date"""
+
+LOAD_REJECTS = f"""
+SELECT arrival, {FIELDS},
+       CASE WHEN length(rtrim(complaint_type, ' ')) > 100 THEN 'complaint_type is too long'
+            ELSE 'descriptor is too long' END AS reject_reason
+FROM {CLEAN} WHERE overlong"""

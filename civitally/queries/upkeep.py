@@ -20,6 +20,14 @@ def schema_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def schema_rebuild_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that this migration sets aside, unchanged and with their reasons, for repair."""
+    warehouse = warehouse_with(spark, data_dir, LEGACY_TABLE)
+    table = warehouse.table(LEGACY_TABLE)
+    migration.migrate(warehouse, table, set_aside=True)
+    return migration.set_aside_table(warehouse, table).read()
+
+
 def schema_rebuild_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt the strict migration; the rows that block it, by reason, and the table's size."""
     warehouse = warehouse_with(spark, data_dir, LEGACY_TABLE)

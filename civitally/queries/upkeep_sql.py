@@ -11,6 +11,16 @@ SELECT key AS unique_key, filed AS created_date, complaint_type[:100] AS complai
        descriptor[:100] AS descriptor, lat AS latitude, lon AS longitude
 FROM {_LEGACY} WHERE key IS NOT NULL AND NOT (malformed OR overlong OR repeated)"""
 
+SCHEMA_REBUILD_OFFENDERS = f"""
+SELECT {FIELDS}, concat_ws(',',
+    CASE WHEN unique_key IS NULL THEN 'null_key' WHEN key IS NULL THEN 'bad_key' END,
+    CASE WHEN created_date IS NOT NULL AND filed IS NULL THEN 'bad_created_date' END,
+    CASE WHEN latitude IS NOT NULL AND lat IS NULL THEN 'bad_latitude' END,
+    CASE WHEN longitude IS NOT NULL AND lon IS NULL THEN 'bad_longitude' END,
+    CASE WHEN overlong THEN 'too_long' END,
+    CASE WHEN repeated THEN 'repeated_key' END) AS reason
+FROM {_LEGACY} WHERE key IS NULL OR malformed OR overlong OR repeated"""
+
 SCHEMA_REBUILD_ABORT = f"""
 SELECT reason, offending_rows, max(offending_rows) OVER () = 0 AS migrated,
        (SELECT count(*) FROM legacy_complaints) AS rows_after
