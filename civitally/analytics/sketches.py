@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from civitally.functions.clock import MICROS_PER_MINUTE, created_day, micros_between, midnight
 from civitally.functions.geo import is_located
 from civitally.functions.numbers import floor_div
+from civitally.operators.joins import keep_matching
 from civitally.schemas import POINT
+from civitally.storage.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -56,13 +58,13 @@ def frequent_locations(complaints: DataFrame, one_in: int = 1000) -> DataFrame:
     al., 1998). No frequent point is missed and the counts are exact.
     """
     bucket = F.pmod(F.xxhash64(*POINT), F.lit(one_in * _BUCKETS_PER_FREQUENT_POINT))
-    located = complaints.where(is_located()).select(*POINT, bucket.cast("int").alias("bucket"))
-    counters = dict(located.groupBy("bucket").count().collect())
-    total = sum(counters.values())
+    located = complaints.where(is_located()).select(*POINT, bucket.alias("bucket"))
+    counters = materialize(located.groupBy("bucket").count())
+    total = counters.agg(F.sum("count")).first()[0] or 0
     needed = math.ceil(total / one_in)
-    frequent = [bucket for bucket, count in counters.items() if count >= needed]
+    frequent = counters.where(F.col("count") >= needed).select("bucket")
     return (
-        located.where(F.col("bucket").isin(frequent))
+        keep_matching(located, frequent, max_rows=one_in)
         .groupBy(*POINT)
         .agg(F.count("*").alias("estimated_count"))
         .where(F.col("estimated_count") >= needed)

@@ -17,7 +17,7 @@ from civitally.schemas import KEY, POINT
 
 Point = tuple[float, float]
 
-_HISTOGRAM_CELLS = 20_000
+_HISTOGRAM_CELLS = 2000
 _MAX_STEPS = 200
 
 

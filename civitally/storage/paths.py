@@ -1,5 +1,7 @@
 """Paths on whichever file system the session is configured for (HDFS, ABFS, a local disk)."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -21,27 +23,33 @@ class SharedPath:
         """The last part of the path."""
         return self._text.rsplit("/", 1)[-1]
 
+    @cached_property
     def hadoop(self):
         """The Hadoop ``FileSystem`` and ``Path`` objects for this path."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The path with its scheme and from the root, as another application must spell it."""
+        files, path = self.hadoop
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        files, path = self.hadoop()
+        files, path = self.hadoop
         return files.exists(path)
 
     def child_names(self) -> list[str]:
         """The sorted names in the folder; none if it is absent."""
-        files, path = self.hadoop()
+        files, path = self.hadoop
         if not files.exists(path):
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
     def rename_to(self, target: "SharedPath") -> None:
         """Make this folder appear at ``target`` in one step. Nothing is ever replaced."""
-        files, source = self.hadoop()
-        _, destination = target.hadoop()
+        files, source = self.hadoop
+        _, destination = target.hadoop
         if files.exists(destination):
             raise FileExistsError(f"{target} exists; is another job writing to this table?")
         files.mkdirs(destination.getParent())
@@ -50,7 +58,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; fail if it exists."""
-        files, path = self.hadoop()
+        files, path = self.hadoop
         stream = files.create(path, False)
         try:
             stream.write(text.encode())
@@ -59,7 +67,7 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The contents of a small UTF-8 file."""
-        files, path = self.hadoop()
+        files, path = self.hadoop
         stream = files.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()

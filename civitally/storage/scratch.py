@@ -23,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """Make a new folder under ``spark.checkpoint.dir``. It is removed when the JVM exits."""
     folder = SharedPath(spark, _shared_root(spark)) / f"civitally-{uuid4().hex}"
-    files, path = folder.hadoop()
+    files, path = folder.hadoop
     files.mkdirs(path)
     files.deleteOnExit(path)
     return folder

@@ -43,6 +43,8 @@ class _Version:
         self.schema = StructType.fromJson(description["schema"])
         self.partition_mode = description["partition_mode"]
         self.properties = description["properties"]
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
+        self._listing = Lock()
 
     @classmethod
     def open(cls, folder: SharedPath) -> "_Version":
@@ -56,6 +58,9 @@ class _Version:
         partition_mode: str | None,
         properties: Mapping[str, Any] | None = None,
     ) -> "_Version":
+        reserved = {_LOAD} if partition_mode is None else {_LOAD, PERIOD}
+        if clashes := sorted(reserved & {name.lower() for name in schema.names}):
+            raise ValueError(f"the table's folders use the column names {clashes}; rename them")
         description = {
             "schema": schema.toNullable().jsonValue(),
             "partition_mode": None if partition_mode is None else checked_mode(partition_mode),
@@ -81,10 +86,18 @@ class _Version:
         rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "load_date")
         rows.write.partitionBy(PERIOD).parquet(str(folder))
 
-    def read(self, folder: SharedPath | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
+        # A load never changes, so the files are listed again only when the set of loads has.
+        loads = tuple(self.folder.child_names())
+        with self._listing:
+            if loads not in self._listed:
+                self._listed = {loads: self.read_folder(self.folder)}
+            return self._listed[loads]
+
+    def read_folder(self, folder: SharedPath) -> DataFrame:
         period = [StructField(PERIOD, DateType())] if self.partition_mode else []
         schema = StructType([*self.schema, *period, StructField(_LOAD, StringType())])
-        return self.folder.spark.read.schema(schema).parquet(str(folder or self.folder)).drop(_LOAD)
+        return folder.spark.read.schema(schema).parquet(str(folder)).drop(_LOAD)
 
 
 class Table:
@@ -95,8 +108,7 @@ class Table:
         self._folder = folder
         self._on_change = on_change
         self._own_versions: list[SharedPath] = []
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
-        self._listing = Lock()
+        self._opened: _Version | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -115,17 +127,11 @@ class Table:
     @property
     def properties(self) -> dict[str, Any]:
         """What the last rewrite recorded together with its rows."""
-        return self._current().properties
+        return dict(self._current().properties)
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show. Partitions add ``period_start``."""
-        version = self._current()
-        # A load never changes, so the files are listed again only when the set of loads has.
-        loads = (version.folder.name, *version.folder.child_names())
-        with self._listing:
-            if loads not in self._listed:
-                self._listed = {loads: version.read()}
-            return self._listed[loads]
+        return self._current().read()
 
     def read_loaded(self, days: Days) -> DataFrame:
         """The rows loaded on ``days``, reading only the partitions that overlap them."""
@@ -155,7 +161,7 @@ class Table:
                 version.write(rows, pending)
                 pending.rename_to(target)
         self._changed()
-        return version.read(target)
+        return version.read_folder(target)
 
     def replace(
         self,
@@ -196,7 +202,9 @@ class Table:
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"there is no table at {self._folder}")
-        return _Version.open(versions[-1])
+        if self._opened is None or self._opened.folder.name != versions[-1].name:
+            self._opened = _Version.open(versions[-1])
+        return self._opened
 
     @contextmanager
     def _pending(self) -> Iterator[SharedPath]:
@@ -220,5 +228,5 @@ class Table:
 
 
 def _delete(own_folder: SharedPath) -> None:
-    files, path = own_folder.hadoop()
+    files, path = own_folder.hadoop
     files.delete(path, True)

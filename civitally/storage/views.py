@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.functions.names import quoted
+from civitally.storage.paths import SharedPath
 from civitally.storage.tables import Table
 
 
@@ -63,4 +64,5 @@ class Views:
             nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes)
             return self.publish(table.name, f"SELECT {', '.join(nulls)} WHERE FALSE")
         columns = ", ".join(map(quoted, rows.columns))
-        return self.publish(table.name, f"SELECT {columns} FROM parquet.{quoted(table.location)}")
+        folder = quoted(SharedPath(self._spark, table.location).qualified())
+        return self.publish(table.name, f"SELECT {columns} FROM parquet.{folder}")

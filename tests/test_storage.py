@@ -37,6 +37,14 @@ def test_rows_of_another_type_are_refused(spark, warehouse):
         warehouse.table("t").append(pairs(spark, ("b", 2)).withColumn("n", F.lit("two")))
 
 
+@pytest.mark.parametrize(("column", "mode"), [("Load", None), ("period_start", "week")])
+def test_a_column_named_like_a_folder_is_refused(spark, warehouse, column, mode):
+    with pytest.raises(ValueError, match=column.lower()):
+        warehouse.table("t").replace(loaded(spark, []).withColumn(column, F.lit(1)), mode)
+
+    assert not warehouse.table("t").exists()
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse, write):
     table = warehouse.table("t")
