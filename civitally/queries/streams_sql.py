@@ -35,15 +35,15 @@ FROM (SELECT *, unnest(range(7)) AS later FROM {STAGED_LOADS}) GROUP BY 1, 2"""
 STREAM_TYPE_MART = DIM_COMPLAINT_TYPE
 
 STREAM_LOCATION_BURSTS = f"""
-WITH steps AS (
-    SELECT latitude, longitude, created_date,
-           created_date > lag(created_date) OVER in_order + INTERVAL 60 MINUTE AS starts_anew
-    FROM {STAGED} WHERE {LOCATED}
-    WINDOW in_order AS (PARTITION BY latitude, longitude ORDER BY created_date)),
-numbered AS (
-    SELECT *, count(*) FILTER (starts_anew)
-                  OVER (PARTITION BY latitude, longitude ORDER BY created_date) AS burst
-    FROM steps)
-SELECT latitude, longitude, min(created_date) AS started_at, max(created_date) AS ended_at,
-       count(*) AS complaint_count
-FROM numbered GROUP BY latitude, longitude, burst HAVING complaint_count >= 3"""
+WITH moments AS (
+    SELECT latitude, longitude, created_date, count(*) AS n
+    FROM {STAGED} WHERE {LOCATED} GROUP BY ALL),
+starts AS (
+    SELECT latitude, longitude, created_date AS started_at FROM moments
+    WINDOW in_order AS (PARTITION BY latitude, longitude ORDER BY created_date)
+    QUALIFY coalesce(created_date > lag(created_date) OVER in_order + INTERVAL 60 MINUTE, true))
+SELECT m.latitude, m.longitude, started_at, max(created_date) AS ended_at,
+       sum(n)::BIGINT AS complaint_count
+FROM moments AS m ASOF JOIN starts AS s
+  ON m.latitude = s.latitude AND m.longitude = s.longitude AND created_date >= started_at
+GROUP BY 1, 2, 3 HAVING complaint_count >= 3"""
