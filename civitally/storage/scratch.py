@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,9 @@ from civitally.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders made in the innermost open ``scratch_scope``; None outside any.
+_SCOPE: ContextVar[list[SharedPath] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,16 +27,42 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the JVM exits."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the JVM exits.
+    """
     folder = SharedPath(spark, _shared_root(spark)) / f"civitally-{uuid4().hex}"
     files, path = folder.hadoop
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into scratch Parquet, and return them without their lineage."""
-    path = str(scratch_folder(rows.sparkSession) / "rows")
-    rows.write.parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block when the block ends.
+
+    Whatever must outlive the block has to be written to a table, or to a folder made before it.
+    """
+    made: list[SharedPath] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            files, path = folder.hadoop
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
+def materialize(rows: DataFrame, folder: SharedPath | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once, into scratch Parquet, and return them without their lineage.
+
+    ``folder`` is an unused ``scratch_folder``, by default a new one. ``options`` go to the writer.
+    """
+    path = str((folder or scratch_folder(rows.sparkSession)) / "rows")
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
