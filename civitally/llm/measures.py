@@ -1,5 +1,6 @@
 """Surface statistics of one document, each computed only when it is first asked for."""
 
+import operator
 import string
 from functools import cached_property
 
@@ -77,6 +78,11 @@ class Measures:
         """The words of up to three bytes, which stand in for function words in any language."""
         return int(np.count_nonzero(np.fromiter(map(len, self.words), int, self.n_words) <= 3))
 
+    @cached_property
+    def n_echoed_words(self) -> int:
+        """The words that equal the one before them."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
     @cached_property
     def n_dup_lines(self) -> int:
         """The lines with a word that equal an earlier line."""

@@ -40,7 +40,8 @@ class RuleEstimate(NamedTuple):
 DEFAULT_RULES = (
     Rule("too_short", lambda text: text.n_words < 10),
     Rule("repeated_phrases", lambda text: 100 * text.n_repeat_words > 20 * text.n_words),
-    Rule("repeated_lines", lambda text: 100 * text.n_dup_lines > 30 * len(text.lines)),
+    Rule("repeated_lines", lambda text: 100 * text.n_dup_lines > 30 * max(len(text.lines), 10)),
+    Rule("stutter", lambda text: 100 * text.n_echoed_words > 30 * text.n_words),
     Rule("symbols", lambda text: 100 * text.n_symbols > 10 * text.n_words),
     Rule("capitals", lambda text: 100 * text.n_capitals > 40 * text.word_chars),
     Rule("digits", lambda text: 100 * text.n_digits > 50 * text.word_chars),
