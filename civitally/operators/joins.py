@@ -1,17 +1,21 @@
 """Joins from many facts to a lookup that stay balanced when one key holds most of the facts."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally import settings
+from civitally.functions.names import quoted
 from civitally.storage.scratch import materialize
 
 # A key that is just hot is expected this many times in the sample that finds it.
 _SAMPLED_PER_SHARE = 50
-_MAX_SALTED_KEYS = 200
 _MAX_SHARES = 50_000
+# Any key that is cooler than this many others holds under a millionth of the rows.
+_MAX_SALTED_KEYS = 1_000_000
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -55,29 +59,36 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     fact_keys: DataFrame | None = None,
+    max_facts: int | None = None,
 ) -> DataFrame:
     """An equi-join that spreads each hot key of ``facts`` over as many tasks as it needs.
 
     Only the lookup rows of hot keys are repeated. A sample picks those keys; it affects the
     balance of the join and never its result. It is drawn from ``fact_keys`` if the caller has a
-    cheaper way to roughly the same keys than computing ``facts``.
+    cheaper way to roughly the same keys than computing ``facts``. None is needed if the bound
+    ``max_facts`` on their number shows that no key can be hot.
     """
     if how not in _FACT_PRESERVING_JOINS:
         raise ValueError(f"a salted join must be one of {', '.join(_FACT_PRESERVING_JOINS)}")
-    shares = _hot_key_shares(facts if fact_keys is None else fact_keys, on)
-    if not shares:
+    shares = None
+    if max_facts is None or max_facts > settings.HOT_KEY_ROWS.get(facts.sparkSession):
+        shares = _hot_key_shares(facts if fact_keys is None else fact_keys, on)
+    if shares is None:
         return _join(facts, lookup, on, how, condition)
 
-    by_hash = F.map_from_arrays(
-        F.lit(list(shares)).cast("array<bigint>"), F.lit(list(shares.values()))
-    )
-    key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
-    ways = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
-    # Salting by input partition spreads even exact copies, which no hash of the row could, and
-    # gives a retried task the same salt again, which a random number would not.
-    facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), ways))
-    lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _join(facts, lookup, [*on, "salt"], how, condition).drop("salt")
+    def with_shares(rows: DataFrame) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
+        return rows.withColumn("key_hash", key_hash).join(F.broadcast(shares), "key_hash", "left")
+
+    # The row's hash spreads a key that lies in one input partition, and the partition's number
+    # spreads exact copies. A retried task gets the same salts again, unlike with random numbers.
+    hashable = [quoted(name) for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
+    ways = F.coalesce("shares", F.lit(1))
+    salt = F.when(ways > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), ways)).otherwise(0)
+    salted = with_shares(facts).withColumn("salt", salt)
+    repeated = with_shares(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    sides = (rows.drop("key_hash", "shares") for rows in (salted, repeated))
+    return _join(*sides, [*on, "salt"], how, condition).drop("salt")
 
 
 def _join(
@@ -91,11 +102,14 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def _hot_key_shares(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash of each of the hottest keys, and into how many shares it has to be split."""
+def _hot_key_shares(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The ``key_hash`` of each hot key, and into how many ``shares`` to split it; None if none."""
     share = settings.HOT_KEY_ROWS.get(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_SHARE / share)
-    sampled = facts.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on))
-    keys = sampled.agg(F.ceil(F.count("*") / (fraction * share)).alias("shares"))
-    hottest = keys.where("shares > 1").orderBy(F.desc("shares")).take(_MAX_SALTED_KEYS)
-    return {key: min(shares, _MAX_SHARES) for key, shares in hottest}
+    sampled = facts.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key_hash"))
+    shares = F.least(F.ceil(F.count("*") / (fraction * share)), F.lit(_MAX_SHARES)).cast("int")
+    hot = materialize(sampled.agg(shares.alias("shares")).where("shares > 1"))
+    count = hot.count()
+    if count > _MAX_SALTED_KEYS:
+        return materialize(hot.orderBy(F.desc("shares")).limit(_MAX_SALTED_KEYS))
+    return hot if count else None

@@ -46,6 +46,16 @@ def test_a_hot_key_is_spread_over_tasks(spark, facts, no_broadcasts, configure):
     assert len({task for key, task in tasks if key == 7}) >= 4
 
 
+def test_hundreds_of_hot_keys_from_one_partition_are_all_spread(spark, no_broadcasts, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(300_000, numPartitions=1).selectExpr("id % 300 AS key", "id", "map(1, 2)")
+
+    joined = salted_join(facts, spark.range(300).toDF("key"), ["key"])
+
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.selectExpr("count(*)", "min(count) > 1").first() == (300, True)
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, no_broadcasts, configure):
     configure(settings.BROADCAST_ROWS.key, 10)
 
