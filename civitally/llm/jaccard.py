@@ -143,31 +143,34 @@ def _components(blocks: DataFrame, width: int, similarity: float) -> DataFrame:
     sets = profiles.where("set_key IS NOT NULL").groupBy("set_key")
     sets = sets.agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
     sets = store(sets.withColumn("row", F.col("first.row")))
-    members = keep_matching(profiles.where("set_key IS NOT NULL"), sets.select("row"))
+    count = sets.count()
+    members = keep_matching(profiles.where("set_key IS NOT NULL"), sets.select("row"), count)
     members = store(members.select("row", "group_key", "size", "private", "prefix", *_SKETCH))
 
     verify = partial(_verified, profiles.select("row", "size", "shared"), threshold)
-    links = verify(_pairs_with_hubs(members, threshold))
-    links = links.union(verify(_pairs_across(store(_with_component(members, links)), threshold)))
+    links = verify(_pairs_with_hubs(members, count, threshold))
+    members = store(_with_component(members, count, links))
+    links = links.union(verify(_pairs_across(members, count, threshold)))
 
-    sets = store(_with_component(sets, links))
+    sets = store(_with_component(sets, count, links))
     components = sets.groupBy("component").agg(
         F.min("first")["doc_id"].alias("component_id"),
         F.min("first")["row"].alias("kept_row"),
         F.sum("copies").alias("component_size"),
     )
-    of_set = join_lookup(sets.select("set_key", "component"), components, ["component"])
+    of_set = sets.select("set_key", "component")
+    of_set = join_lookup(of_set, components, ["component"], max_rows=count).drop("component")
     rows = profiles.select("block", "row", "doc_id", F.col("size").alias("n_shingles"), "set_key")
-    linked = join_lookup(rows.where("set_key IS NOT NULL"), of_set.drop("component"), ["set_key"])
+    linked = join_lookup(rows.where("set_key IS NOT NULL"), of_set, ["set_key"], max_rows=count)
     alone = rows.where("set_key IS NULL").selectExpr(
         "*", "doc_id AS component_id", "row AS kept_row", "1L AS component_size"
     )
     return linked.unionByName(alone)
 
 
-def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
+def _with_component(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "row")
-    labelled = join_lookup(members, components, ["row"], "left")
+    labelled = join_lookup(members, components, ["row"], "left", max_rows=count)
     return labelled.withColumn("component", F.coalesce("component", "row"))
 
 
@@ -194,8 +197,8 @@ def _common_columns() -> list[Column]:
     return [F.first(name).alias(name) for name in ("size", "private", "prefix")]
 
 
-def _pairs_with_hubs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each member with its group's leader, and with the hubs of that group's shingles.
+def _pairs_with_hubs(members: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+    """Pair each of ``count`` members with its group's leader and the hubs of its shingles.
 
     A shingle's hub leads the group with the fewest private shingles: the least edited of a family.
     """
@@ -211,11 +214,11 @@ def _pairs_with_hubs(members: DataFrame, threshold: Fraction) -> DataFrame:
         groups.selectExpr("leader", "leader AS other_row")
     )
     leaders = groups.select("group_key", "leader")
-    led = join_lookup(members.select("row", "group_key"), leaders, ["group_key"])
+    led = join_lookup(members.select("row", "group_key"), leaders, ["group_key"], max_rows=count)
     return join_lookup(led, partners.distinct(), ["leader"]).where("row != other_row")
 
 
-def _pairs_across(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_across(members: DataFrame, count: int, threshold: Fraction) -> DataFrame:
     """All pairs of members from different components that no filter rules out.
 
     Groups are split by component first. Under each shingle, groups of the component that has the
@@ -243,15 +246,13 @@ def _pairs_across(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     others = _as_other(postings.where("NOT in_largest"), "shingle")
     pairs = join_lookup(postings, others, ["shingle"], condition=may_link)
-    pairs = store(pairs.select("leader", "other_leader").distinct())
 
-    leaders = groups.select("group_key", "component", "leader")
-    leaders = keep_matching(leaders, pairs.select(F.explode(F.array("*")).alias("leader")))
-    led = join_lookup(members.drop("prefix"), leaders, ["group_key", "component"])
-    led = store(led.drop("group_key", "component"))
-    halves = join_lookup(led, pairs, ["leader"])
+    keys = ["group_key", "component"]
+    led = join_lookup(members.drop("prefix"), groups.select(*keys, "leader"), keys, max_rows=count)
+    led = store(led.drop(*keys))
+    halves = join_lookup(led, pairs.select("leader", "other_leader").distinct(), ["leader"])
     may_link = _reaches(_overlap_by_sketch("", ""), threshold)
-    return join_lookup(halves, _as_other(led), ["other_leader"], condition=may_link)
+    return join_lookup(halves, _as_other(led), ["other_leader"], "inner", count, may_link)
 
 
 def _overlap_by_sketch(surely: str, possibly: str) -> Column:
@@ -272,8 +273,10 @@ def _overlap_by_sketch(surely: str, possibly: str) -> Column:
 def _verified(sets: DataFrame, threshold: Fraction, pairs: DataFrame) -> DataFrame:
     """The links ``src``-``dst`` among pairs of ``row`` and ``other_row``, by their whole sets."""
     pairs = store(pairs.select("row", "other_row"))
-    others = keep_matching(_as_other(sets), pairs.select("other_row"))
-    halves = salted_join(pairs, others, ["other_row"])
-    both = salted_join(halves, keep_matching(sets, pairs.select("row")), ["row"], fact_keys=pairs)
+    count = pairs.count()
+    ones = keep_matching(sets, pairs.select("row"), count)
+    others = keep_matching(_as_other(sets), pairs.select("other_row"), count)
+    halves = salted_join(pairs, others, ["other_row"], max_facts=count)
+    both = salted_join(halves, ones, ["row"], fact_keys=pairs, max_facts=count)
     overlap = F.array_size(F.array_intersect("shared", "other_shared")).cast("long")
     return store(both.where(_reaches(overlap, threshold)).selectExpr("row src", "other_row dst"))
