@@ -93,6 +93,14 @@ def store_blocks(docs: DataFrame, by: str | None = None) -> DataFrame:
     return store(numbered.mapInArrow(compress, schema))
 
 
+def join_to_blocks(blocks: DataFrame, per_block: DataFrame) -> DataFrame:
+    """The blocks with the columns of at most one row each; nulls where there is none.
+
+    Such rows are compressed and grow with the corpus, so Spark must not take them for small.
+    """
+    return blocks.join(per_block.hint("merge"), "block", "left")
+
+
 def map_blocks(
     blocks: DataFrame, function: Callable[[Block], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
@@ -117,7 +125,7 @@ def count_keys(
 ) -> DataFrame:
     """Count the well-mixed 64-bit keys that ``keys_of`` finds in texts, over all blocks.
 
-    Left-join the stored result on ``block`` and read it with ``Block.totals``. Its column
+    Pass the stored result to ``join_to_blocks`` and read it with ``Block.totals``. Its column
     ``distinct_keys`` sums to the number of distinct keys counted. ``bytes_per_key`` is a guess at
     how much text yields one distinct key in a block, and sizes the shards.
 

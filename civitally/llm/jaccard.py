@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from civitally.llm.arrays import as_lists, offsets_of, ranges, run_totals, sliding
 from civitally.llm.batches import id_and_text, whole_row
-from civitally.llm.blocks import Block, count_keys, map_blocks, store, store_blocks
+from civitally.llm.blocks import Block, count_keys, join_to_blocks, map_blocks, store, store_blocks
 from civitally.llm.words import Words, distinct_per_text
 from civitally.operators.components import connected_components
 from civitally.operators.joins import join_lookup, keep_matching, salted_join
@@ -69,7 +69,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
         is_copy = np.isin(block.rows["row"], block.columns["copies"].as_py() or [])
         return block.rows.filter(~is_copy).drop_columns("row")
 
-    kept = map_blocks(blocks.join(copies, "block", "left"), keep, carried.schema)
+    kept = map_blocks(join_to_blocks(blocks, copies), keep, carried.schema)
     text = F.when(F.col("doc.text").isNotNull(), F.col("text"))
     return kept.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
@@ -135,7 +135,7 @@ def _components(blocks: DataFrame, width: int, similarity: float) -> DataFrame:
         raise ValueError("shingle_words must be positive and threshold must lie in (0, 1]")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     totals = count_keys(blocks, lambda texts: _shingle_sets(width, texts)[0], bytes_per_key=7)
-    counted = blocks.join(totals.select("block", "totals"), "block", "left")
+    counted = join_to_blocks(blocks, totals.select("block", "totals"))
     profiles = store(map_blocks(counted, partial(_profile, width, threshold), _PROFILES))
 
     # Rows with equal sets are one member of their group, named after the foremost of them.

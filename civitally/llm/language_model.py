@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civitally.llm.arrays import as_matrix, as_rows, combine, offsets_of, run_totals
 from civitally.llm.batches import id_and_text, whole_text
-from civitally.llm.blocks import Block, count_keys, map_blocks, store, store_blocks
+from civitally.llm.blocks import Block, count_keys, join_to_blocks, map_blocks, store, store_blocks
 from civitally.llm.words import Words
 from civitally.storage.scratch import scratch_folder, scratch_scope
 
@@ -132,7 +132,7 @@ def _with_ngram_counts(blocks: DataFrame, order: int) -> tuple[DataFrame, int]:
         bytes_per_key = 40 if length == 1 else 7
         totals = count_keys(blocks, partial(_ngrams, length), bytes_per_key, _HELD_OUT, _DELETED)
         renamed = [F.col(name).alias(f"{name}_{length}") for name in ("totals", "other_totals")]
-        counted = counted.join(totals.select("block", *renamed), "block", "left")
+        counted = join_to_blocks(counted, totals.select("block", *renamed))
         if length == 1:
             vocabulary = totals.agg(F.sum("distinct_keys")).first()[0] or 0
     return counted, vocabulary
