@@ -24,23 +24,39 @@ _STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
-_END_MARK = "civitally end of page"
+# What a page with a bare fraction or exponent must hold somewhere.
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+# From the last match on: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 _log = logging.getLogger(__name__)
 
 
 def _with_objects(pages: DataFrame) -> DataFrame:
-    """Add ``objects``, the page's records as maps, or ``failure``, why it has none."""
-    # Spark's parser stops after the first JSON value, so it would accept text behind the array.
+    """Add ``objects``, the page's records as maps, or ``failure``, why it has none.
+
+    Spark's parser would round fractions to doubles. So where a page ``has_fractions``, its numbers
+    are turned into strings between two copies of ``mark``, which ``_unmarked`` takes off again.
+    The mark is the body's own hash, which no body can hold.
+    """
+    facts = {"mark": F.sha1("body"), "has_fractions": F.col("body").rlike(_MAY_HAVE_FRACTION)}
+    pages = with_columns_once(pages, facts)
+    marked = F.concat(F.lit('$1"x'), "mark", F.lit("$2x"), "mark", F.lit('"'))
+    body = F.when(F.col("has_fractions"), F.regexp_replace("body", F.lit(_NEXT_NUMBER), marked))
+    # The parser also stops after the first JSON value, so it would accept text behind the array.
     # Parsing [body, end mark] makes it read the body to its end.
-    framed = F.concat(F.lit("["), "body", F.lit(f',[{{"{_END_MARK}":""}}]]'))
+    end = F.concat(F.lit(',[{"'), "mark", F.lit('":""}]]'))
+    framed = F.concat(F.lit("["), body.otherwise(F.col("body")), end)
     pages = with_columns_once(
         pages, {"framed": F.from_json(framed, "array<array<map<string,string>>>", _STRICT_JSON)}
     )
     objects, end_mark = F.get("framed", 0), F.get(F.get("framed", 1), 0)
     well_formed = (
         (F.size("framed") == 2)
-        & F.map_contains_key(end_mark, _END_MARK)
+        & F.array_contains(F.map_keys(end_mark), F.col("mark"))
         & F.forall(objects, lambda record: record.isNotNull())
     )
     refused = F.col("http_status") >= FIRST_ERROR_STATUS
@@ -60,6 +76,14 @@ def _last_value(record: Column, name: Column) -> Column:
     return F.get(F.map_values(record), F.size(record) - place)
 
 
+def _unmarked(value: Column) -> Column:
+    """A value with its numbers, nested ones too, as the page spelled them."""
+    mark, quote, bare = F.concat(F.lit("x"), "mark"), F.lit('"'), value
+    for wrapping in (F.concat(quote, mark), F.concat(mark, quote), mark):
+        bare = F.replace(bare, wrapping)
+    return F.when(F.col("has_fractions"), bare).otherwise(value)
+
+
 def decode_pages(pages: DataFrame) -> DataFrame:
     """One row per record, and one without a ``position`` for each page that has no records.
 
@@ -71,6 +95,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
         "run_date",
         "fetched_at",
         "failure",
+        "mark",
+        "has_fractions",
         F.posexplode_outer("objects").alias("index", "record"),
     )
     return entries.select(
@@ -79,7 +105,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
         "run_date",
         "fetched_at",
         "failure",
-        *(_last_value(F.col("record"), F.lit(name)).alias(name) for name in FIELDS),
+        *(_unmarked(_last_value(F.col("record"), F.lit(name))).alias(name) for name in FIELDS),
         *(F.map_contains_key("record", name).alias(f"has_{name}") for name in FIELDS),
     )
 

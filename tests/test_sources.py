@@ -38,6 +38,10 @@ NOT_ARRAYS_OF_OBJECTS = [
     "[],[{}]]",
     "[{'a': 1}]",
     '[{"a": NaN}]',
+    '[{"a": 01.5}]',
+    '[{"a": 1.5, 2.5: 1}]',
+    "[1.5]",
+    '[{"unique_key":"1"}],[{"civitally end of page":""}]] junk',
 ]
 
 
@@ -65,6 +69,17 @@ def test_fields_are_top_level_case_sensitive_and_take_their_last_value(spark):
     assert (batch.status, batch.missing) == ("missing_columns", "latitude,longitude")
 
 
+def test_numbers_keep_their_own_spelling(spark):
+    numbers = ["1e999", "-1E-999", "9007199254740993.0", '{"a":[0.10000000000000000001,"2.5",-0]}']
+    quoting = r'a\\\":1.5,' * 20_000
+    records = (f'{{"descriptor": "{quoting}", "latitude" : {number} }}' for number in numbers)
+
+    found = pages.scan_pages(api_pages(spark, [(1, 200, f"[{','.join(records)}]")]), MAY)
+
+    expected = [(number, json.loads(f'"{quoting}"')) for number in numbers]
+    assert found.orderBy("position").select("latitude", "descriptor").collect() == expected
+
+
 def test_one_bad_page_voids_its_day_and_is_reported(spark, caplog):
     source = api_pages(spark, [(1, 200, body(text(1))), (1, 500, "[]"), (2, 399, body(text(2)))])
 
