@@ -1,81 +1,81 @@
 """Recent complaints that do not fit the usual mix of type, descriptor, hour and place.
 
-History gives how likely each type is, and given the type, each descriptor, time of day and map
-cell. A complaint's surprise is the bits needed to encode it under that model. The weeks between
-history and the recent days are held out, to learn how surprising ordinary new complaints are.
+History gives how likely each type is, and given the type, each descriptor, hour and map cell. Where
+a type has few complaints, an hour leans on its part of the day and a cell on its wider area, and
+both on the habits of all types. Each aspect is then judged on its own by its *rarity*: the share of
+the type's earlier complaints that were at most as likely, each with itself left out of the counts.
+An ordinary complaint has a rarity below ``s`` with a chance of at most about ``s``, whatever its
+type, so one limit serves for all aspects.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.clock import Days, midnight
 from civitally.functions.geo import is_located, map_cell
-from civitally.functions.numbers import total_of
 from civitally.operators.joins import join_lookup
 from civitally.schemas import FIELDS
 from civitally.storage.scratch import materialize
 
 ASPECTS = ("type", "descriptor", "hour", "place")
+NO_HISTORY = "no_history"
 HOURS_PER_BAND = 3
-CELLS_PER_DEGREE = 16
+CELLS_PER_DEGREE, AREAS_PER_DEGREE = 128, 16
 
 # A type's own history outweighs the mix over all types once it has this many complaints.
 PRIOR_COMPLAINTS = 20
 
+_OBSERVATION = ("aspect", "context", "group", "value")
+
 
 def unusual_complaints(
-    complaints: DataFrame,
-    as_of: date,
-    recent_days: int = 7,
-    held_out_days: int = 28,
-    alert_share: float = 0.02,
+    complaints: DataFrame, as_of: date, recent_days: int = 7, alert_share: float = 0.01
 ) -> DataFrame:
-    """The recent complaints more surprising than all but ``alert_share`` of the held-out ones.
+    """The recent complaints with an aspect whose rarity is at most ``alert_share``.
 
-    Each comes with its ``surprise_bits``, their split by aspect, the ``threshold_bits``, and as
-    ``reason`` the aspect that exceeds its usual surprise the most. Without held-out complaints
-    nothing is flagged.
+    Each comes with its rarest aspect as ``reason``, that ``rarity``, and the rarity of each aspect.
+    If history is too short to call anything that rare, every recent complaint is returned with
+    the reason ``no_history``, so that an empty result always means that all is well.
     """
     recent = Days.ending(as_of, recent_days)
-    held_out = recent.preceding(held_out_days)
-    history = complaints.where(F.col("created_date") < midnight(held_out.first))
-    judged = complaints.where(Days(held_out.first, recent.last).has_time())
-    scored = materialize(_with_surprise(judged.select(*FIELDS).distinct(), history))
-
-    bits = [f"{aspect}_bits" for aspect in ASPECTS]
-    limit = F.percentile_approx("surprise_bits", 1 - alert_share)
-    threshold, *usual = scored.where(held_out.has_time()).agg(limit, *map(F.avg, bits)).first()
-    excesses = (
-        F.struct((F.col(name) - (mean or 0.0)).alias("excess"), F.lit(aspect).alias("aspect"))
-        for aspect, name, mean in zip(ASPECTS, bits, usual)
+    history = complaints.where(F.col("created_date") < midnight(recent.first))
+    judged = materialize(complaints.where(recent.has_time()).select(*FIELDS).distinct())
+    seen = materialize(_count_observations(history))
+    size = seen.where("aspect = 'type'").agg(F.sum("count")).first()[0] or 0
+
+    rarities = [f"{aspect}_rarity" for aspect in ASPECTS]
+    named = (
+        F.struct(F.col(name).alias("rarity"), F.lit(aspect).alias("aspect"))
+        for aspect, name in zip(ASPECTS, rarities)
     )
-    threshold = F.lit(threshold).cast("double")
-    return scored.where(recent.has_time() & (F.col("surprise_bits") > threshold)).select(
-        *FIELDS,
-        F.greatest(*excesses)["aspect"].alias("reason"),
-        "surprise_bits",
-        threshold.alias("threshold_bits"),
-        *bits,
+    can_judge = alert_share * (size + 1) >= 1
+    reason = F.least(*named)["aspect"] if can_judge else F.lit(NO_HISTORY)
+    scored = _with_rarities(judged, seen, size).select(
+        *FIELDS, reason.alias("reason"), F.least(*rarities).alias("rarity"), *rarities
     )
+    return scored.where(F.col("rarity") <= alert_share) if can_judge else scored
 
 
 def _observations() -> dict[str, dict[str, Column]]:
-    """Per aspect, a complaint's ``value`` and the ``context`` in which it is judged."""
+    """Per aspect, a complaint's ``value``, the wider ``group`` of that, and its ``context``."""
 
     def label(name: str) -> Column:
         return F.coalesce(F.lower(F.trim(name)), F.lit(""))
 
-    kind = label("complaint_type")
-    band = F.floor(F.hour("created_date") / HOURS_PER_BAND).cast("string")
-    cell = F.when(is_located(), F.concat_ws(",", *map_cell(CELLS_PER_DEGREE)))
-    place = cell.when(~is_located(), "impossible").otherwise("missing")
+    def place(per_degree: int) -> Column:
+        cell = F.when(is_located(), F.concat_ws(",", *map_cell(per_degree)))
+        return cell.when(~is_located(), "impossible").otherwise("missing")
+
+    kind, hour, none = label("complaint_type"), F.hour("created_date"), F.lit("")
+    band = F.floor(hour / HOURS_PER_BAND).cast("string")
+    area, cell = place(AREAS_PER_DEGREE), place(CELLS_PER_DEGREE)
     return {
-        "type": {"context": F.lit(""), "value": kind},
-        "descriptor": {"context": kind, "value": label("descriptor")},
-        "hour": {"context": kind, "value": band},
-        "place": {"context": kind, "value": place},
+        "type": {"context": none, "group": none, "value": kind},
+        "descriptor": {"context": kind, "group": none, "value": label("descriptor")},
+        "hour": {"context": kind, "group": band, "value": hour.cast("string")},
+        "place": {"context": kind, "group": area, "value": cell},
     }
 
 
@@ -84,40 +84,53 @@ def _count_observations(complaints: DataFrame) -> DataFrame:
         F.struct(F.lit(aspect).alias("aspect"), *(part.alias(name) for name, part in parts.items()))
         for aspect, parts in _observations().items()
     )
-    return complaints.select(F.inline(F.array(*each))).groupBy("aspect", "context", "value").count()
-
+    return complaints.select(F.inline(F.array(*each))).groupBy(*_OBSERVATION).count()
 
-def _bits_per_observation(complaints: DataFrame, history: DataFrame) -> DataFrame:
-    """The surprise of everything that ``complaints`` show, finite also if history never did."""
-    seen = materialize(_count_observations(history))
-
-    def totals(name: str, *keys: str) -> DataFrame:
-        return seen.groupBy(*keys).agg(F.sum("count").alias(name))
-
-    wanted = (
-        _count_observations(complaints)
-        .drop("count")
-        .join(seen, ["aspect", "context", "value"], "left")
-        .join(totals("of_context", "aspect", "context"), ["aspect", "context"], "left")
-        .join(totals("of_value", "aspect", "value"), ["aspect", "value"], "left")
-        .withColumn("of_all", seen.where("aspect = 'type'").agg(F.sum("count")).scalar())
-        .fillna(0)
-    )
-    overall = (F.col("of_value") + 0.5) / (F.col("of_all") + 1)
-    chance = (F.col("count") + overall * PRIOR_COMPLAINTS) / (
-        F.col("of_context") + PRIOR_COMPLAINTS
-    )
-    return wanted.select("aspect", "context", "value", (-F.log2(chance)).alias("bits"))
 
+def _with_chance(observations: DataFrame, seen: DataFrame, size: int) -> DataFrame:
+    """Add how likely each observation is. Those with a ``weight`` are history's own."""
+    totals = {
+        "of_cell": _OBSERVATION,
+        "of_own_group": ("aspect", "context", "group"),
+        "of_context": ("aspect", "context"),
+        "of_value": ("aspect", "group", "value"),
+        "of_group": ("aspect", "group"),
+    }
+    rows = seen.count()
+    for name, keys in totals.items():
+        total = seen.groupBy(*keys).agg(F.sum("count").alias(name))
+        observations = join_lookup(observations, total, keys, "left", max_rows=rows)
+    itself = (F.col("weight") > 0).cast("int")
+    others = {name: F.coalesce(name, F.lit(0)) - itself for name in totals}
+
+    def smoothed(own: str, own_total: str, overall: Column) -> Column:
+        return (others[own] + overall * PRIOR_COMPLAINTS) / (others[own_total] + PRIOR_COMPLAINTS)
+
+    group = (others["of_group"] + 0.5) / (size - itself + 1)
+    value = (others["of_value"] + 0.5) / (others["of_group"] + 1)
+    chance = smoothed("of_own_group", "of_context", group)
+    chance *= smoothed("of_cell", "of_own_group", value)
+    return observations.select(*_OBSERVATION, "weight", "of_context", chance.alias("chance"))
+
+
+def _with_rarities(complaints: DataFrame, seen: DataFrame, size: int) -> DataFrame:
+    wanted = _count_observations(complaints).select(*_OBSERVATION, F.lit(0).alias("weight"))
+    both = wanted.unionByName(seen.withColumnRenamed("count", "weight"))
+    # Rounded logarithms bound the rows of a window, however many values a type has had.
+    level = F.round(F.log2("chance"), 3).alias("level")
+    both = materialize(_with_chance(both, seen, size).select("*", level))
+    levels = both.groupBy("aspect", "context", "level").agg(F.sum("weight").alias("weight"))
+    rarer = F.sum("weight").over(Window.partitionBy("aspect", "context").orderBy("level"))
+    levels = levels.select("aspect", "context", "level", rarer.alias("rarer"))
+    model = join_lookup(both.where("weight = 0"), levels, ["aspect", "context", "level"])
+    rarity = (F.col("rarer") + 1) / (F.coalesce("of_context", F.lit(0)) + 1)
+    model = materialize(model.select(*_OBSERVATION, rarity.alias("rarity")))
 
-def _with_surprise(complaints: DataFrame, history: DataFrame) -> DataFrame:
-    model = materialize(_bits_per_observation(complaints, history))
     model_rows = model.count()
     for aspect, parts in _observations().items():
-        bits = model.where(F.col("aspect") == aspect).select(
-            *parts, F.col("bits").alias(f"{aspect}_bits")
+        rarities = model.where(F.col("aspect") == aspect).select(
+            *parts, F.col("rarity").alias(f"{aspect}_rarity")
         )
         observed = complaints.withColumns(parts)
-        complaints = join_lookup(observed, bits, list(parts), max_rows=model_rows).drop(*parts)
-    surprise = total_of(F.col(f"{aspect}_bits") for aspect in ASPECTS)
-    return complaints.withColumn("surprise_bits", surprise)
+        complaints = join_lookup(observed, rarities, list(parts), max_rows=model_rows).drop(*parts)
+    return complaints

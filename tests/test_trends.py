@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -152,3 +153,44 @@ def test_planted_misfits_are_flagged_for_the_right_reason(spark):
     assert rows_of(flagged.select("unique_key", "reason")) == rows_of(
         [(-1, "descriptor"), (-2, "hour"), (-3, "place"), (-4, "type"), (None, "place")]
     )
+
+
+def test_each_aspect_finds_its_misfits_among_real_complaints(spark, data_root):
+    as_of, stored = date(2025, 5, 30), read_dataset(spark, str(data_root / "sf0.1"), "complaints")
+    real, rng = stored.where("latitude BETWEEN 41 AND 41.4").dropna().toPandas(), random.Random(11)
+    city = (41, 41.36), (-38.5, -38.02)
+    cells = {*product(*(range(int(low * 128), int(high * 128)) for low, high in city))}
+    deserted = sorted(cells - {*zip(real.latitude * 128 // 1, real.longitude * 128 // 1)})
+    # Made-up misfits: another type's descriptor, the type's rarest hour, a deserted map cell.
+    planted = {"descriptor": [], "hour": [], "place": []}
+    for kind in real.complaint_type.value_counts().index[:10]:
+        own = real[real.complaint_type == kind]
+        foreign = real.descriptor[~real.descriptor.str.lower().isin(own.descriptor.str.lower())]
+        rarest_hour = own.created_date.dt.hour.value_counts().idxmin()
+        for row in own.sample(10, random_state=0).itertuples():
+            time, point = datetime(2025, 5, 28, row.created_date.hour), row[-2:]
+            elsewhere = ((edge + 0.5) / 128 for edge in rng.choice(deserted))
+            planted["descriptor"].append((time, kind, rng.choice(foreign.values), *point))
+            planted["hour"].append((time.replace(hour=rarest_hour), kind, row.descriptor, *point))
+            planted["place"].append((time, kind, row.descriptor, *elsewhere))
+    misfits = [(-n, *row) for n, row in enumerate(sum(planted.values(), []), 1)]
+
+    flagged = unusual_complaints(stored.unionByName(complaints(spark, misfits)), as_of).collect()
+
+    for number, aspect in enumerate(planted):
+        found = [row for row in flagged if (-row.unique_key - 1) // 100 == number]
+        assert sum(row[f"{aspect}_rarity"] <= 0.01 for row in found) >= 80, aspect
+    recent = stored.where(Days.ending(as_of, 7).has_time()).count()
+    assert sum(row.unique_key > 0 for row in flagged) < 0.04 * recent
+
+
+def test_a_gap_in_history_hides_no_misfit_and_no_history_is_no_all_clear(spark):
+    old = [complaint(key, NOON - 300 * DAY) for key in range(200)]
+    recent = [complaint(-1), complaint(-2, descriptor="Missed")]
+
+    def reasons(rows):
+        flagged = unusual_complaints(complaints(spark, rows), NOON.date())
+        return rows_of(flagged.select("unique_key", "reason"))
+
+    assert reasons(old + recent) == [(-2, "descriptor")]
+    assert reasons(recent) == [(-1, "no_history"), (-2, "no_history")]
