@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.clock import wall_clock
-from civitally.models.staging import stage
-from civitally.quality.checks import Check, run_checks, standard_checks
+from civitally.quality.checks import Check, run_checks, stage_for_checks, standard_checks
 from civitally.quality.summaries import as_log_lines, summarise_runs
 from civitally.storage.warehouse import Warehouse
 
@@ -26,7 +25,7 @@ def record_checks(
 
     Earlier runs are kept. A retry with the same ``run_ts`` takes the place of its own results.
     """
-    staged = {name: stage(rows) for name, rows in sources.items()}
+    staged = {name: stage_for_checks(rows) for name, rows in sources.items()}
     results = run_checks(staged, checks or standard_checks())
     results = results.select(wall_clock(run_ts).alias("run_ts"), "*")
     history = warehouse.table(HISTORY_TABLE)

@@ -57,23 +57,27 @@ def feed_quality(records: DataFrame) -> DataFrame:
 def reconcile(keyed: DataFrame, partitioned: DataFrame) -> DataFrame:
     """The keys on which the two load targets disagree, and how.
 
-    A key's rows all agree if the least equals the greatest. That takes one aggregate over both
+    A key's rows all agree if they form one variant. That takes two hash aggregates over both
     tables and no join, however often a key is repeated.
     """
 
     def tagged(rows: DataFrame, is_partitioned: bool) -> DataFrame:
-        return rows.where(F.col(KEY).isNotNull()).select(
-            KEY, F.struct(*ATTRIBUTES).alias("row"), F.lit(is_partitioned).alias("is_partitioned")
-        )
+        tag = F.lit(is_partitioned).alias("is_partitioned")
+        return rows.where(F.col(KEY).isNotNull()).select(KEY, *ATTRIBUTES, tag)
 
     keys = (
         tagged(keyed, False)
         .unionByName(tagged(partitioned, True))
-        .groupBy(KEY)
+        .groupBy(KEY, *ATTRIBUTES)
         .agg(
             F.count_if(~F.col("is_partitioned")).alias("keyed_rows"),
             F.count_if("is_partitioned").alias("partitioned_rows"),
-            (F.min("row") != F.max("row")).alias("differs"),
+        )
+        .groupBy(KEY)
+        .agg(
+            F.sum("keyed_rows").alias("keyed_rows"),
+            F.sum("partitioned_rows").alias("partitioned_rows"),
+            (F.count("*") > 1).alias("differs"),
         )
     )
     status = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.geo import in_range
 from civitally.functions.numbers import any_of
+from civitally.models.staging import stage
 from civitally.operators.frames import union_all
 from civitally.schemas import KEY, POINT
 
@@ -15,6 +16,8 @@ from civitally.schemas import KEY, POINT
 NOT_NULL_COLUMNS = ("unique_key", "created_date", "complaint_type", "latitude", "longitude")
 ACCEPTED_TYPES = ("Noise", "Illegal Parking", "Blocked Driveway")
 
+_STORED_KEY = "stored_key"
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -25,6 +28,15 @@ class RowCheck:
     severity: str = "error"
 
 
+@dataclass(frozen=True)
+class TypeCheck:
+    """A check that judges each distinct complaint type. It shares the scan of the row checks."""
+
+    name: str
+    violated: Column
+    severity: str = "error"
+
+
 @dataclass(frozen=True)
 class TableCheck:
     """A check given as any function from the staged rows to their violations."""
@@ -34,7 +46,12 @@ class TableCheck:
     severity: str = "error"
 
 
-Check = RowCheck | TableCheck
+Check = RowCheck | TypeCheck | TableCheck
+
+
+def stage_for_checks(complaints: DataFrame) -> DataFrame:
+    """The staged rows, and with them the key as stored, which is cheaper to shuffle than text."""
+    return stage(complaints, f"{KEY} AS {_STORED_KEY}")
 
 
 def null_violations(staged: DataFrame, columns: Sequence[str] = NOT_NULL_COLUMNS) -> DataFrame:
@@ -45,9 +62,10 @@ def null_violations(staged: DataFrame, columns: Sequence[str] = NOT_NULL_COLUMNS
 
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
-    """One row per non-null key that occurs more than once, with its count."""
-    counts = staged.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count("*").alias("n_records"))
-    return counts.where(F.col("n_records") > 1)
+    """From ``stage_for_checks``, a row per non-null key that is repeated, with its count."""
+    keys = staged.where(F.col(_STORED_KEY).isNotNull()).groupBy(_STORED_KEY)
+    repeated = keys.agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
+    return repeated.select(F.col(_STORED_KEY).cast("string").alias(KEY), "n_records")
 
 
 def unaccepted_types(
@@ -80,10 +98,12 @@ def non_digit_keys(text_rows: DataFrame, count: int = 10) -> DataFrame:
 
 def standard_checks() -> list[Check]:
     """The nine checks of every run."""
+    # The stored key is null whenever the staged one is, and needs no cast.
+    required = {name: F.col(_STORED_KEY if name == KEY else name) for name in NOT_NULL_COLUMNS}
     return [
-        *(RowCheck(f"not_null_{name}", F.col(name).isNull()) for name in NOT_NULL_COLUMNS),
+        *(RowCheck(f"not_null_{name}", column.isNull()) for name, column in required.items()),
         TableCheck("unique_key", repeated_keys),
-        TableCheck("accepted_values", unaccepted_types, severity="warn"),
+        TypeCheck("accepted_values", ~F.col("complaint_type").isin(*ACCEPTED_TYPES), "warn"),
         *(RowCheck(f"{name}_range", bad_coordinate(name)) for name in POINT),
     ]
 
@@ -100,13 +120,20 @@ def run_checks(staged: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         )
 
     by_row = [check for check in checks if isinstance(check, RowCheck)]
+    by_type = [check for check in checks if isinstance(check, TypeCheck)]
     by_table = [check for check in checks if isinstance(check, TableCheck)]
     tallies = []
     for source, rows in staged.items():
+        counts = {f"failures_{n}": F.count_if(check.violated) for n, check in enumerate(by_row)}
+        types = rows.groupBy("complaint_type").agg(
+            F.count("*"), *(count.alias(name) for name, count in counts.items())
+        )
+        totals = (F.coalesce(F.sum(name), F.lit(0)) for name in counts)
+        in_one_scan = [tally(source, check, total) for check, total in zip(by_row, totals)]
+        in_one_scan += [tally(source, check, F.count_if(check.violated)) for check in by_type]
         # The zeros give a result to the table checks that find nothing.
-        in_one_scan = [tally(source, check, F.count_if(check.violated)) for check in by_row]
         in_one_scan += [tally(source, check, F.lit(0)) for check in by_table]
-        tallies.append(rows.agg(F.array(*in_one_scan).alias("all")).select(F.inline("all")))
+        tallies.append(types.agg(F.array(*in_one_scan).alias("all")).select(F.inline("all")))
         for check in by_table:
             violations = check.violations(rows).select(tally(source, check, F.lit(1)).alias("one"))
             tallies.append(violations.select("one.*"))

@@ -20,7 +20,8 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once among the staged rows of the partitioned table."""
-    return checks.repeated_keys(stage(read_dataset(spark, data_dir, PARTITIONED_TABLE)))
+    loaded = read_dataset(spark, data_dir, PARTITIONED_TABLE)
+    return checks.repeated_keys(checks.stage_for_checks(loaded))
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str, ignore_case: bool = False) -> DataFrame:
