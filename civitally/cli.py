@@ -21,6 +21,7 @@ from civitally.session import build_session
 from civitally.sources.api import fetch_pages
 from civitally.sources.landing import LandingZone
 from civitally.sources.profile import profile_columns
+from civitally.storage.scratch import materialize, scratch_scope
 from civitally.storage.views import Views
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming.aggregates import QUALITY_MONITOR, TYPE_MART, WEEK_COUNTS
@@ -32,7 +33,7 @@ STREAMS = {
     for job in (KEYED_LOAD, DAILY_SUMMARY, QUALITY_MONITOR, TYPE_MART, WEEK_COUNTS, LOCATION_BURSTS)
 }
 
-_SHOWN_ROWS = 100
+_PREVIEW_ROWS = 100
 
 _log = logging.getLogger(__name__)
 
@@ -46,7 +47,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print all of a report, which has a row per day, run, model, check or column."""
+    rows = materialize(rows.coalesce(1))
+    rows.show(rows.count(), truncate=False)
 
 
 def _pages(spark: SparkSession, args: Namespace, days: Days) -> DataFrame:
@@ -96,7 +99,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Give both tables what they lack of the raw records in a date range."""
     warehouse, records = _warehouse(spark, args), spark.read.parquet(args.records)
     mode = args.partition_mode
-    _show(backfill.backfill(warehouse, records, args.start, args.end, args.run_ts, mode))
+    report = backfill.backfill(warehouse, records, args.start, args.end, args.run_ts, mode)
+    _show(report.orderBy("day"))
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -120,12 +124,8 @@ def _build_models(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_locations(spark: SparkSession, args: Namespace) -> None:
-    """Merge one finished load date into the point mart."""
-    warehouse = _warehouse(spark, args)
-    loaded = warehouse.partitioned.read_loaded(Days(args.load_date, args.load_date))
-    mart = warehouse.table(modelling.MERGED_MART)
-    merged = modelling.merge_into_location_mart(mart, loaded, str(args.load_date))
-    print(args.load_date, "merged" if merged else "was merged before")
+    """Merge the loads that the point mart has not seen yet into it."""
+    modelling.merge_new_loads(_warehouse(spark, args))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -164,14 +164,14 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of earlier table versions, which a retention policy may remove."""
     warehouse = _warehouse(spark, args)
     for name in warehouse.root.child_names():
-        for folder in warehouse.table(name).superseded():
+        for folder in warehouse.table(name).superseded(args.keep):
             print(folder)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over landed files, until it has caught up or at an interval."""
     job = STREAMS[args.job]
-    rows = LandingZone(spark, args.path, job.schema, args.format).stream(args.max_files)
+    rows = LandingZone(spark, args.path, job.schema, args.format).stream()
     job.start(_warehouse(spark, args), rows, args.every).awaitTermination()
 
 
@@ -186,7 +186,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result)
+        result.show(_PREVIEW_ROWS, truncate=False)
+
+
+def _count(text: str) -> int:
+    if int(text) < 0:
+        raise ValueError(text)
+    return int(text)
 
 
 def _arguments(now: datetime) -> dict[str, dict]:
@@ -214,7 +220,7 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--set-aside": {"action": "store_true", "help": "keep offenders aside, do not abort"},
         "--format": {"choices": ("json", "parquet"), "default": "json"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
-        "--max-files": {"type": int, "help": "the most files in one batch"},
+        "--keep": {"type": _count, "default": 0, "help": "earlier versions per table to omit"},
         "--data-dir": {"required": True, "help": "folder with one NAME.parquet per table"},
         "--output": {"help": "new folder for the whole result; else its first rows are shown"},
         "table": {},
@@ -254,15 +260,15 @@ def build_parser(now: datetime) -> ArgumentParser:
     add("resume", _resume, *stored)
     add("import-table", _import_table, *stored, "table", "path", "--partition-by")
     add("build-models", _build_models, *stored, "--select", "--full-refresh")
-    add("merge-locations", _merge_locations, *stored, "--load-date")
+    add("merge-locations", _merge_locations, *stored)
     add("check", _check, *stored, "--run-ts")
     add("summarise-logs", _summarise_logs, *stored, "path")
     add("migrate", _migrate, *stored, "table", "--set-aside")
     add("cluster", _cluster, *stored)
     add("repartition", _repartition, *stored, "mode")
     add("compact", _compact, *stored, "table")
-    add("superseded", _superseded, *stored)
-    add("stream", _stream, *stored, "job", "path", "--format", "--every", "--max-files")
+    add("superseded", _superseded, *stored, "--keep")
+    add("stream", _stream, *stored, "job", "path", "--format", "--every")
     add("profile", _profile, "path")
     add("query", _query, "name", "--data-dir", "--output")
     return parser
@@ -274,7 +280,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civitally").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args)
+        with scratch_scope():
+            args.run(build_session(args.master), args)
     except (RunFailed, ValueError, FileNotFoundError) as failure:
         _log.error("%s", failure)
         return 1

@@ -7,7 +7,7 @@ shift times that fall into a daylight-saving gap. These expressions never do.
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.numbers import floor_div
@@ -16,6 +16,8 @@ EPOCH = datetime(1970, 1, 1)
 MICROS_PER_MINUTE = 60_000_000
 FIRST_RUN_HISTORY_DAYS = 365
 
+_MAX_LISTED_DAYS = 10
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal timestamp without a zone."""
@@ -32,6 +34,17 @@ def created_day() -> Column:
     return F.col("created_date").cast("date")
 
 
+def day_column(time: str = "created_date") -> str:
+    """The name under which tables store the date of a timestamp column."""
+    return f"day_of_{time}"
+
+
+def skip_before(rows: DataFrame, moment: Column, time: str = "created_date") -> DataFrame:
+    """Let the scan skip the days before a literal ``moment``, if the rows carry ``day_column``."""
+    day = day_column(time)
+    return rows.where(F.col(day) >= moment.cast("date")) if day in rows.columns else rows
+
+
 def weekday(time: Column | str) -> Column:
     """The day of the week, from Sunday 0 to Saturday 6."""
     return F.dayofweek(time) - 1
@@ -99,12 +112,20 @@ class Days:
         return Days.ending(self.first - timedelta(days=1), length)
 
     def has_time(self, time: str = "created_date") -> Column:
-        """Whether a timestamp lies in the range, in a form that Parquet scans can skip on."""
+        """Whether a timestamp lies in the range. Scans skip nothing on this; see ``has_day``."""
         return (F.col(time) >= midnight(self.first)) & (F.col(time) < midnight(self.until))
 
     def has_day(self, day: str) -> Column:
-        """Whether a date lies in the range."""
-        return F.col(day).between(self.first, self.last)
+        """Whether a date lies in the range. Parquet scans skip data on this."""
+        return F.expr(self.has_day_sql(day))
+
+    def has_day_sql(self, day: str) -> str:
+        """``has_day`` as SQL. A few days are listed, so that Parquet can look them up in its
+        dictionaries; one stray date would make a row group's minimum and maximum useless."""
+        if len(self) > _MAX_LISTED_DAYS:
+            return f"{day} BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
+        days = (f"DATE '{self.first + timedelta(days=number)}'" for number in range(len(self)))
+        return f"{day} IN ({', '.join(days)})"
 
     def each(self) -> Column:
         """A generator that gives one row per day of the range."""

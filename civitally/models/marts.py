@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.clock import created_day, weekday
+from civitally.functions.clock import created_day, skip_before, weekday
 from civitally.schemas import POINT
 
 TYPE_AND_DAY = ("complaint_type", "complaint_day")
@@ -43,9 +43,11 @@ def daily_counts(staged: DataFrame) -> DataFrame:
 def newer_than(rows: DataFrame, mart: DataFrame) -> DataFrame:
     """The rows created strictly after the mart's latest time; all of them if it has none.
 
-    The bound is fetched first. As a literal it reaches the scan, which then skips the history.
+    The bound is fetched first. If the rows come from a table with its helper columns, the scan
+    then skips the days before it.
     """
     high_water = mart.agg(F.max("created_date").cast("string")).first()[0]
     if high_water is None:
         return rows
-    return rows.where(F.col("created_date") > F.lit(high_water).cast("timestamp_ntz"))
+    bound = F.lit(high_water).cast("timestamp_ntz")
+    return skip_before(rows, bound).where(F.col("created_date") > bound)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.clock import Days
+from civitally.functions.clock import Days, day_column
 from civitally.storage.views import Views
 
 TOP_REPORT_ROWS = 50
@@ -46,9 +46,18 @@ AS_WRITTEN_REPORTS = {
 }
 
 
-def loaded_reports(as_of: date) -> dict[str, str]:
-    """Reports over the partitioned table: daily counts, points for maps, and the last week."""
+def loaded_reports(as_of: date, has_helpers: bool = False) -> dict[str, str]:
+    """Reports over the partitioned table: daily counts, points for maps, and the last week.
+
+    Over a source that ``has_helpers``, the last week is read without the other days' data.
+    """
     recent = Days.ending(as_of, RECENT_DAYS)
+    is_recent = (
+        recent.has_day_sql(day_column())
+        if has_helpers
+        else f"created_date >= TIMESTAMP_NTZ '{recent.first}' "
+        f"AND created_date < TIMESTAMP_NTZ '{recent.until}'"
+    )
     return {
         "view_summary": STAGED_REPORTS["summary_daily"],
         "view_location": "SELECT latitude, longitude, complaint_type FROM {source}",
@@ -56,8 +65,7 @@ def loaded_reports(as_of: date) -> dict[str, str]:
             SELECT unique_key, created_date, complaint_type, descriptor, latitude, longitude,
                    load_date
             FROM {{source}}
-            WHERE created_date >= TIMESTAMP_NTZ '{recent.first}'
-              AND created_date < TIMESTAMP_NTZ '{recent.until}'""",
+            WHERE {is_recent}""",
     }
 
 

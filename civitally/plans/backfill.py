@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.clock import Days, created_day
+from civitally.functions.clock import Days, created_day, wall_clock
 from civitally.functions.periods import DEFAULT_PARTITION_MODE
 from civitally.operators.cleaning import clean_days
 from civitally.plans.loading import Batch, Inserted, count_by, load_both, quarantine_rejects
@@ -13,6 +13,8 @@ from civitally.plans.refresh import refresh
 from civitally.schemas import KEY
 from civitally.storage.warehouse import Warehouse
 
+REPORT_TABLE = "backfill_report"
+
 
 def load_run_window(
     warehouse: Warehouse,
@@ -42,13 +44,13 @@ def backfill(
     """Give both tables what they lack from ``start`` through ``end``; refresh marts and checks.
 
     A row's load date is its created day, so history lands in the partitions of its own time.
-    Returns one row per day with the rows offered and the rows that each table took.
+    Returns one row per day with the rows offered and the rows that each table took. This report is
+    also added to the table ``backfill_report``, under ``run_ts``.
     """
     days = Days(start, end)
     batch = Batch.stage(clean_days(records, days).withColumn("load_date", created_day()))
     accepted = quarantine_rejects(warehouse, batch)
     inserted = load_both(warehouse, accepted, partition_mode)
-    refresh(warehouse, run_ts)
 
     first_time = F.min_by("created_date", "arrival").alias("created_date")
     counts = count_by(
@@ -58,4 +60,7 @@ def backfill(
         partitioned_inserted=inserted.partitioned,
     )
     calendar = warehouse.spark.range(1, numPartitions=1).select(days.each().alias("day"))
-    return calendar.join(counts, "day", "left").fillna(0)
+    report = calendar.join(counts, "day", "left").fillna(0).withColumn("run_ts", wall_clock(run_ts))
+    stored = warehouse.table(REPORT_TABLE).append(report)
+    refresh(warehouse, run_ts)
+    return stored.drop("run_ts")

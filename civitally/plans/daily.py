@@ -17,7 +17,8 @@ from civitally.operators.cleaning import clean
 from civitally.operators.joins import keep_matching
 from civitally.plans import loading
 from civitally.plans.loading import Batch, Inserted
-from civitally.plans.refresh import has_been_refreshed, refresh
+from civitally.plans.refresh import refresh
+from civitally.schemas import FIELDS
 from civitally.session import concurrently
 from civitally.sources.pages import decode_pages, validate_batches
 from civitally.storage.merges import append_missing
@@ -28,8 +29,8 @@ AUDIT_TABLE = "run_audit"
 STARTED_TABLE = "runs_started"
 FAILED_STATUSES = ("fetch_failed", "missing_columns")
 
-# A day that is fetched again with another outcome counts as a run of its own.
-_RUN_IDENTITY = ["run_date", "status", "fetched"]
+# A day that is fetched again with another outcome or other records counts as a run of its own.
+_RUN_IDENTITY = ["run_date", "status", "fetched", "checksum"]
 
 _log = logging.getLogger(__name__)
 
@@ -87,12 +88,10 @@ def catch_up(
     append_missing(started, audit.withColumn("run_ts", wall_clock(run_ts)), _RUN_IDENTITY)
     inserted = Inserted(keyed.append(for_keyed), partitioned.append(for_partitioned))
     finished = started.read().join(audit, _RUN_IDENTITY, "left_semi")
+    finished = finished.select(*audit.columns, "run_ts")
     append_missing(warehouse.table(AUDIT_TABLE), finished, _RUN_IDENTITY)
-
-    # Rebuilding reads the whole history, which failed and empty runs give no reason to do.
-    if batch.span.rows or not has_been_refreshed(warehouse):
-        refresh(warehouse, run_ts)
-    return CatchUp(audit, inserted)
+    refresh(warehouse, run_ts)
+    return CatchUp(audit.drop("checksum"), inserted)
 
 
 def run_day(
@@ -119,11 +118,16 @@ def _judge_runs(decoded: DataFrame) -> DataFrame:
         .when(F.col("status") == "ok", "loaded")
         .otherwise(F.col("status"))
     )
-    return validate_batches(decoded).select(
+    # xxhash64 skips null inputs, so the pattern of nulls is hashed as well.
+    record_hash = F.xxhash64(*FIELDS, *(F.col(name).isNull() for name in FIELDS))
+    checksum = F.sum(record_hash.cast("decimal(28,0)")).alias("checksum")
+    runs = validate_batches(decoded).join(decoded.groupBy("run_date").agg(checksum), "run_date")
+    return runs.select(
         "run_date",
         status.alias("status"),
         F.when(status == "loaded", F.col("records")).otherwise(0).alias("fetched"),
         F.coalesce("failure", F.nullif("missing", F.lit(""))).alias("cause"),
+        "checksum",
     )
 
 
@@ -160,5 +164,6 @@ def _audit(runs: DataFrame, batch: Batch, keyed: DataFrame, partitioned: DataFra
             "inserted",
             "partitioned_inserted",
             "cause",
+            "checksum",
         )
     )

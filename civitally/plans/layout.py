@@ -1,7 +1,7 @@
 """Rewrites that change where rows lie and never which rows there are.
 
 Parquet has no indexes. A filter is fast if its rows share few files and row groups, because the
-scan skips the others by their minimum and maximum.
+scan skips the others by their minimum and maximum. For time that takes ``Table.read_created``.
 """
 
 import math
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitally.functions.clock import day_column
 from civitally.functions.periods import PARTITION_MODES, partition_name, period_end, period_start
 from civitally.operators.frames import fingerprint
 from civitally.schemas import KEY
@@ -32,8 +33,7 @@ def cluster_by_time_and_type(table: Table, rows_per_file: int = ROWS_PER_FILE) -
     """
     if table.partition_mode:
         raise ValueError(f"{table.name} is laid out by its partitions; change their mode instead")
-    rows = table.read()
-    before = fingerprint(rows)
+    rows, before = table.read(with_helpers=True), _contents(table)
     files = max(MIN_CLUSTERED_FILES, math.ceil(before[0] / rows_per_file))
     order = ("slab", "complaint_type", "created_date", KEY)
     slabbed = rows.withColumn("slab", _time_slab(rows, math.isqrt(files)))
@@ -43,19 +43,22 @@ def cluster_by_time_and_type(table: Table, rows_per_file: int = ROWS_PER_FILE) -
 
 def change_partition_mode(table: Table, mode: str) -> DataFrame:
     """Rewrite a table into ``mode`` partitions; each row goes by its own load date."""
-    rows = table.read().drop(PERIOD)
-    return _swap_in(table, rows, mode, fingerprint(rows))
+    return _swap_in(table, table.read(with_helpers=True), mode, _contents(table))
 
 
 def compact(table: Table) -> DataFrame:
-    """Merge the many small loads of a table into few files of even size.
+    """Merge the many small loads of a table into few files, of complaints in order of time.
 
-    Loads lose their names, so a stream that writes the table must have finished its last batch.
+    A stream that writes the table must have finished its last batch.
     """
     if table.partition_mode:
         return change_partition_mode(table, table.partition_mode)
-    rows = table.read()
-    return _swap_in(table, rows.hint("rebalance"), None, fingerprint(rows))
+    rows, day = table.read(with_helpers=True), day_column()
+    if day in rows.columns:
+        rows = rows.repartitionByRange(day, F.xxhash64(*rows.columns)).sortWithinPartitions(day)
+    else:
+        rows = rows.hint("rebalance")
+    return _swap_in(table, rows, None, _contents(table))
 
 
 def partition_sizes(
@@ -94,11 +97,15 @@ def _time_slab(rows: DataFrame, slabs: int) -> Column:
     return F.when(day.isNotNull(), search(0, len(cuts)))
 
 
+def _contents(table: Table) -> tuple[int, int]:
+    return fingerprint(table.read().drop(PERIOD))
+
+
 def _swap_in(table: Table, rows: DataFrame, mode: str | None, before: tuple[int, int]) -> DataFrame:
     def verify(written: DataFrame) -> None:
         if (after := fingerprint(written.drop(PERIOD))) != before:
             raise RewriteMismatch(f"rows and checksum of {table.name}: {before} became {after}")
 
-    rewritten = table.replace(rows, mode, table.properties, verify)
+    rewritten = table.rearrange(rows, mode, verify)
     table.drop_superseded()
     return rewritten

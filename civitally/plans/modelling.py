@@ -3,24 +3,26 @@
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.functions.clock import created_day, day_column, skip_before
 from civitally.models.marts import location_mart, newer_than, time_mart, type_mart
 from civitally.models.reports import STAGED_REPORTS, publish_reports
 from civitally.models.staging import STAGING_VIEW, stage
 from civitally.operators.frames import union_all
 from civitally.schemas import POINT
 from civitally.session import concurrently
-from civitally.storage.merges import merge_once
+from civitally.storage.merges import Totals
 from civitally.storage.tables import Table
 from civitally.storage.views import Views
 from civitally.storage.warehouse import Warehouse
 
 STAGING = "staging_view"
 INCREMENTAL_MART = "dim_time_incremental"
-MERGED_MART = "dim_location_merged"
+MERGED_MART, MERGED_VIEW = "dim_location_increments", "dim_location_merged"
 MARTS = {
     "dim_time": time_mart,
     "dim_complaint_type": type_mart,
@@ -28,7 +30,14 @@ MARTS = {
     INCREMENTAL_MART: time_mart,
 }
 MODELS = (STAGING, *MARTS, *STAGED_REPORTS)
-
+POINT_TOTALS = Totals(
+    POINT, ("sum(complaint_count) AS complaint_count", "max(last_load_date) AS last_load_date")
+)
+
+# Loads are named after how far they bring a mart: to which day since 1970, or to which load of
+# its source.
+_TO_DAY, _TO_LOAD = "to-day_", "to-load_"
+_SOURCE_LOAD = "source_load"
 _COUNT_COLUMNS = ("total_complaints", "complaint_count", "total")
 
 
@@ -49,23 +58,64 @@ def extend_time_mart(mart: Table, staged: DataFrame) -> DataFrame:
     """Append the complaints newer than the mart's latest, and return what was appended.
 
     Late and equal times are lost by design; ``audits.incremental_losses`` measures how many.
+    Only the mart's newest day is read, and of rows that carry their day only those from then on.
     """
-    return mart.append(time_mart(newer_than(staged, mart.read()) if mart.exists() else staged))
+    newest_day = _reached(mart, _TO_DAY)
+    if mart.exists():
+        stored = mart.read(with_helpers=True)
+        if newest_day is None:
+            newest_day = _newest_day(stored)
+        staged = newer_than(staged, skip_before(stored, F.date_from_unix_date(F.lit(newest_day))))
+    if (day := _newest_day(staged)) is None:
+        staged = staged.limit(0)
+    else:
+        newest_day = day
+    name = None if newest_day is None else f"{_TO_DAY}{newest_day}_{uuid4().hex}"
+    return mart.append(time_mart(staged), name)
+
+
+def _newest_day(rows: DataFrame) -> int | None:
+    return rows.agg(F.unix_date(F.max(created_day()))).first()[0]
+
+
+def _reached(mart: Table, prefix: str) -> int | None:
+    marks = (int(name.split("_")[1]) for name in mart.load_names if name.startswith(prefix))
+    return max(marks, default=None)
 
 
 def build_mart(
-    warehouse: Warehouse, name: str, staged: DataFrame, full_refresh: bool = False
+    warehouse: Warehouse,
+    name: str,
+    staged: DataFrame,
+    full_refresh: bool = False,
+    source_load: int | None = None,
 ) -> DataFrame:
-    """Bring one mart up to date with the staged rows, make it readable in SQL, and return it."""
+    """Bring one mart up to date with the staged rows, make it readable in SQL, and return it.
+
+    ``source_load`` is the keyed table's last load, if the rows are that table's.
+    """
     mart = warehouse.table(name)
     if name == INCREMENTAL_MART and not full_refresh:
         extend_time_mart(mart, staged)
     else:
-        mart.replace(MARTS[name](staged))
+        mart.replace(MARTS[name](staged), properties={_SOURCE_LOAD: source_load})
     warehouse.views.expose(mart)
     return mart.read()
 
 
+def current_marts(warehouse: Warehouse) -> list[str]:
+    """The rebuilt marts whose source, the keyed table, has not changed since they were built."""
+    keyed = warehouse.keyed
+    marts = filter(Table.exists, map(warehouse.table, MARTS))
+    built_at = {mart.name: mart.properties.get(_SOURCE_LOAD) for mart in marts}
+    unchanged = {
+        load
+        for load in set(built_at.values()) - {None}
+        if keyed.replaced_at <= load and keyed.read_since(load).isEmpty()
+    }
+    return [name for name, load in built_at.items() if load in unchanged]
+
+
 def build_models(
     warehouse: Warehouse,
     select: Sequence[str] = ("*",),
@@ -83,8 +133,13 @@ def build_models(
     staging = publish_staging(views, source or views.expose(warehouse.keyed))
     reports = {name: query for name, query in STAGED_REPORTS.items() if name in chosen}
     publish_reports(views, reports, staging)
-    staged = views.read(STAGING)
-    build = partial(build_mart, warehouse, staged=staged, full_refresh=full_refresh)
+    staged, load = views.read(STAGING), None
+    if source is None:
+        keyed, load = warehouse.keyed.read(with_helpers=True), warehouse.keyed.last_load
+        staged = stage(keyed, *{day_column()}.intersection(keyed.columns))
+    build = partial(
+        build_mart, warehouse, staged=staged, full_refresh=full_refresh, source_load=load
+    )
     concurrently(warehouse.spark, *(partial(build, name) for name in chosen if name in MARTS))
     return chosen
 
@@ -108,16 +163,29 @@ def describe_models(warehouse: Warehouse, names: Sequence[str] = MODELS) -> Data
 def merge_into_location_mart(mart: Table, loaded: DataFrame, batch_id: str) -> bool:
     """Add one load to the counts per point without reading earlier complaints again.
 
-    Returns False, changing nothing, if a batch of that id has been merged before.
+    Returns False, changing nothing, if a batch of that id has been merged before. Read the mart
+    through ``POINT_TOTALS``.
     """
+    return POINT_TOTALS.merge(mart, batch_id, _point_increments(loaded))
+
+
+def merge_new_loads(warehouse: Warehouse) -> DataFrame:
+    """Bring the point mart up to the partitioned table, publish its view, and return it.
+
+    Rows count by the write that brought them, not by their load date, under which backfills go on
+    adding rows. If the table's contents have been replaced, the mart starts afresh.
+    """
+    source, mart = warehouse.partitioned, warehouse.table(MERGED_MART)
+    merged, name = _reached(mart, _TO_LOAD), f"{_TO_LOAD}{source.last_load}"
+    if merged is None or merged < source.replaced_at:
+        mart.replace(POINT_TOTALS.of(_point_increments(source.read())), load_names=[name])
+    else:
+        merge_into_location_mart(mart, source.read_since(merged), name)
+    warehouse.views.publish(MERGED_VIEW, POINT_TOTALS.sql(warehouse.views.expose(mart)))
+    return POINT_TOTALS.read(mart)
 
-    def combine(points: GroupedData) -> DataFrame:
-        return points.agg(
-            F.sum("complaint_count").alias("complaint_count"),
-            F.max("last_load_date").alias("last_load_date"),
-        )
 
-    increments = stage(loaded, "load_date").select(
+def _point_increments(loaded: DataFrame) -> DataFrame:
+    return stage(loaded, "load_date").select(
         *POINT, F.lit(1).alias("complaint_count"), F.col("load_date").alias("last_load_date")
     )
-    return merge_once(mart, batch_id, increments, POINT, combine)

@@ -3,30 +3,34 @@
 from datetime import datetime
 
 from civitally.models.reports import loaded_reports, publish_reports
-from civitally.plans.checking import SUMMARY_TABLE, check_warehouse
-from civitally.plans.modelling import MARTS, build_models
+from civitally.plans.checking import check_warehouse
+from civitally.plans.modelling import MODELS, build_models, current_marts
 from civitally.session import concurrently
 from civitally.storage.warehouse import Warehouse
 
 
-def has_been_refreshed(warehouse: Warehouse) -> bool:
-    """Whether all marts and a check summary exist."""
-    return all(warehouse.table(name).exists() for name in (*MARTS, SUMMARY_TABLE))
-
-
 def refresh(warehouse: Warehouse, run_ts: datetime) -> None:
     """Bring everything that derives from the two load targets up to date.
 
-    It reads only the stored tables, so it also repairs what a stopped run left behind.
+    It reads only the stored tables, so it also repairs what a stopped run left behind. Checks
+    run and views move on every time; a mart is spared only if its source has not changed.
     """
+    views = warehouse.views
 
     def publish_loaded_reports() -> None:
-        source = warehouse.views.expose(warehouse.partitioned)
-        publish_reports(warehouse.views, loaded_reports(run_ts.date()), source)
+        views.expose(warehouse.partitioned)
+        source = views.expose_with_helpers(warehouse.partitioned)
+        publish_reports(views, loaded_reports(run_ts.date(), has_helpers=True), source)
+
+    def build_outdated_models() -> None:
+        current = current_marts(warehouse)
+        for name in current:
+            views.expose(warehouse.table(name))
+        build_models(warehouse, [name for name in MODELS if name not in current])
 
     concurrently(
         warehouse.spark,
         lambda: check_warehouse(warehouse, run_ts),
-        lambda: build_models(warehouse),
+        build_outdated_models,
         publish_loaded_reports,
     )

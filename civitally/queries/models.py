@@ -132,13 +132,14 @@ def top_types_in_load_range(
     """
     flat_answer, warehouse = concurrently(
         spark,
-        top_types_loaded(spark, data_dir, days).collect,
+        top_types_loaded(spark, data_dir, days).toArrow,
         lambda: warehouse_with(spark, data_dir, PARTITIONED_TABLE, partition_mode=mode),
     )
     answer = reports.top_types_loaded(warehouse.partitioned.read_loaded(days), days)
-    if answer.collect() != flat_answer:
+    rows = answer.toArrow()
+    if not rows.equals(flat_answer):
         raise RuntimeError("the partitioned copy and the flat table give different answers")
-    return answer
+    return spark.createDataFrame(rows, answer.schema)
 
 
 def model_build(spark: SparkSession, data_dir: str, select: tuple[str, ...] = ("*",)) -> DataFrame:
@@ -212,4 +213,4 @@ def dim_location_merge(
         modelling.merge_into_location_mart(mart, waiting.where(is_due), f"through-{cutoff}")
         waiting = waiting.where(~is_due)
     modelling.merge_into_location_mart(mart, waiting, "rest")
-    return mart.read()
+    return modelling.POINT_TOTALS.read(mart)

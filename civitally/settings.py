@@ -35,3 +35,6 @@ STATE_PARTITIONS = Limit("spark.civitally.statePartitions", 16)
 # The neighbour search halves boxes until none holds more places than this, and the average pair
 # of boxes takes no more comparisons.
 COMPARISONS_PER_PAIR = Limit("spark.civitally.comparisonsPerPair", 2000)
+
+# A table of totals is folded into one load when it has more than this many.
+LOADS_BEFORE_FOLDING = Limit("spark.civitally.loadsBeforeFolding", 100)

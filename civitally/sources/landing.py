@@ -5,10 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from civitally.storage.paths import SharedPath
 
+SOURCE_FILE, CORRUPT_LINE = "source_file", "corrupt_line"
+
 
 class LandingZone:
     """Files of one format and a fixed schema, directly in a folder or in folders below it."""
@@ -25,16 +27,23 @@ class LandingZone:
         rows.select(*self._schema.names).write.format(self._format).save(str(hidden))
         hidden.rename_to(self._folder / name)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The landed rows as a stream; without a limit, each batch takes all that is unread.
+    def stream(self) -> DataFrame:
+        """The landed rows as a stream, each with its ``source_file``.
 
-        A limited batch takes the oldest files. Where the first arrival of a key has to win, set
-        a limit only if the files' modification times follow the order of arrival.
+        A line that is not valid JSON of the schema gives a row with its text in ``corrupt_line``.
+        Each batch takes all that is unread: a limit would pick files by their modification times,
+        and so could let a later delivery of a key overtake an earlier one.
         """
-        reader = self._folder.spark.readStream.schema(self._schema).format(self._format)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.option("recursiveFileLookup", True).load(str(self._folder))
+        schema = StructType([*self._schema, StructField(CORRUPT_LINE, StringType())])
+        reader = self._folder.spark.readStream.schema(schema).format(self._format)
+        reader = reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord=CORRUPT_LINE)
+        return reader.load(str(self._folder)).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def refuse_corrupt(landed: DataFrame) -> DataFrame:
+    """The rows of a stream that fails at a corrupt line, naming its file."""
+    problem = F.concat(F.lit("a corrupt line in "), SOURCE_FILE)
+    return landed.where(F.assert_true(F.col(CORRUPT_LINE).isNull(), problem).isNull())
 
 
 def deliveries(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:

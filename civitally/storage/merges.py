@@ -1,11 +1,12 @@
 """Three ways to fold changes into a table such that a repeat changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import fits_broadcast
+from civitally import settings
 from civitally.storage.tables import Table
 
 
@@ -26,9 +27,9 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return newest.select(*changes.columns)
 
 
-def publish_rows(table: Table, rows: DataFrame, **properties: object) -> None:
+def publish_rows(table: Table, rows: DataFrame, load_names: Sequence[str] = ()) -> None:
     """Replace a table that changes often, keeping the version before for readers under way."""
-    table.replace(rows, properties=properties)
+    table.replace(rows, load_names=load_names)
     table.drop_superseded(keep=1)
 
 
@@ -37,44 +38,45 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     publish_rows(table, overlay(table.read(), changes, keys) if table.exists() else changes)
 
 
-def merge_once(
-    table: Table,
-    batch_id: str,
-    increments: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[GroupedData], DataFrame],
-    only_latest_repeats: bool = False,
-) -> bool:
-    """Fold ``increments`` into the table, unless that batch is merged; say whether it was done.
+@dataclass(frozen=True)
+class Totals:
+    """A large table of aggregates per key that takes batches without rewriting what it holds.
 
-    ``combine`` aggregates the stored row and the increments of each key. The batch's id is stored
-    in the same step as its rows, so a stop cannot split them. A stream repeats only its latest
-    batch, and can say so to keep the list of ids from growing.
+    A batch is appended as a load of increments, and ``read`` adds them up. Now and then all loads
+    are folded into one. ``aggregates`` are SQL expressions, named after the column they aggregate,
+    that can be applied to their own results. Keys whose totals fail ``having`` do not show.
     """
-    merged = table.properties.get("merged_batches", []) if table.exists() else []
-    if batch_id in merged:
-        return False
-    if table.exists():
-        untouched, touched = _split_by_touched(table.read(), increments, keys)
-        rows = untouched.unionByName(combine(touched.unionByName(increments).groupBy(*keys)))
-    else:
-        rows = combine(increments.groupBy(*keys))
-    remembered = [batch_id] if only_latest_repeats else [*merged, batch_id]
-    publish_rows(table, rows, merged_batches=remembered)
-    return True
-
 
-def _split_by_touched(
-    stored: DataFrame, increments: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that can be copied without a shuffle, and those that may change.
-
-    Only a small batch is worth sending to a large table. Otherwise all rows count as touched.
-    """
-    spark = stored.sparkSession
-    if fits_broadcast(spark, stored.count()) or not fits_broadcast(spark, increments.count()):
-        return stored.where("false"), stored
-    # Hashes match on null keys too, and a collision only sends one more row through the shuffle.
-    hashes = F.broadcast(increments.select(F.xxhash64(*keys).alias("touched")))
-    matches = F.xxhash64(*keys) == F.col("touched")
-    return stored.join(hashes, matches, "left_anti"), stored.join(hashes, matches, "left_semi")
+    keys: tuple[str, ...]
+    aggregates: tuple[str, ...]
+    having: str = "TRUE"
+
+    def sql(self, source: str) -> str:
+        """The query for a view of the totals, over the table that SQL calls ``source``."""
+        keys, aggregates = ", ".join(self.keys), ", ".join(self.aggregates)
+        totals = f"SELECT {keys}, {aggregates} FROM {source} GROUP BY {keys}"
+        return f"SELECT * FROM ({totals}) WHERE {self.having}"
+
+    def read(self, table: Table) -> DataFrame:
+        """One row per key."""
+        return self.of(table.read()).where(self.having)
+
+    def of(self, increments: DataFrame) -> DataFrame:
+        """The increments with those of each key combined."""
+        return increments.groupBy(*self.keys).agg(*map(F.expr, self.aggregates))
+
+    def merge(
+        self, table: Table, batch_id: str, increments: DataFrame, only_latest_repeats: bool = False
+    ) -> bool:
+        """Add ``increments`` to the table, unless that batch is merged; say whether it was done.
+
+        The batch's id is stored in the same step as its rows, so a stop cannot split them. A
+        stream repeats only its latest batch, and can say so to keep the list of ids from growing.
+        """
+        if batch_id in table.load_names:
+            return False
+        table.append(self.of(increments), batch_id)
+        if table.load_count > settings.LOADS_BEFORE_FOLDING.get(increments.sparkSession):
+            remembered = [batch_id] if only_latest_repeats else table.load_names
+            publish_rows(table, self.read(table), remembered)
+        return True

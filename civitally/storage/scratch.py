@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders that this thread makes inside the block when the block ends.
+    """Free the scratch folders that are made inside the block when it ends.
 
     Whatever must outlive the block has to be written to a table, or to a folder made before it.
     """

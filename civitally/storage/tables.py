@@ -9,30 +9,45 @@ Every write goes to a pending folder and is then renamed into place::
 The highest ``v`` folder is the table, and ``spark.read.parquet`` reads it as it is. An append adds
 a ``load=`` folder and a rewrite adds a version, so a stop at any point leaves one complete table.
 A table takes one writer at a time.
+
+Files hold helper columns that ``read`` hides. Spark skips no Parquet data on a timestamp without a
+zone, so each such column is stored with its date. And ``load_number`` says which write brought a
+row, also after the loads have been merged into fewer files.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
-
-from civitally.functions.clock import Days
+from pyspark.sql.types import (
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from civitally.functions.clock import Days, day_column
 from civitally.functions.periods import checked_mode, period_start
 from civitally.storage.paths import SharedPath
 
 PERIOD = "period_start"
+LOAD_NUMBER = "load_number"
 
 _DESCRIPTION = "_table.json"
 _LOAD = "load"
+_BASE, _UNNAMED = "base", "part-"
 _VERSION = re.compile(r"v[0-9]+")
 _LOAD_ID = re.compile(r"[A-Za-z][A-Za-z0-9_.-]*")
+# A page is the least that a scan can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2048"}
 
 
 class _Version:
@@ -43,12 +58,22 @@ class _Version:
         self.schema = StructType.fromJson(description["schema"])
         self.partition_mode = description["partition_mode"]
         self.properties = description["properties"]
+        # The number of this version's first load, that of the write that last replaced the
+        # table's contents, and the names of the loads that rewrites have merged since.
+        self.first_load = description["first_load"]
+        self.replaced_at = description["replaced_at"]
+        self.merged_loads = description["merged_loads"]
+        times = [f.name for f in self.schema if isinstance(f.dataType, TimestampNTZType)]
+        self.days = {day_column(time): time for time in times}
         self._listed: dict[tuple[str, ...], DataFrame] = {}
         self._listing = Lock()
 
     @classmethod
     def open(cls, folder: SharedPath) -> "_Version":
-        return cls(folder, json.loads((folder / _DESCRIPTION).read_text()))
+        description = json.loads((folder / _DESCRIPTION).read_text())
+        if "first_load" not in description:
+            raise ValueError(f"{folder} has no helper columns; copy its rows into a new table")
+        return cls(folder, description)
 
     @classmethod
     def start(
@@ -56,15 +81,18 @@ class _Version:
         folder: SharedPath,
         schema: StructType,
         partition_mode: str | None,
-        properties: Mapping[str, Any] | None = None,
+        properties: Mapping[str, Any] | None,
+        history: Mapping[str, Any],
     ) -> "_Version":
-        reserved = {_LOAD} if partition_mode is None else {_LOAD, PERIOD}
+        reserved = {_LOAD, LOAD_NUMBER, *(day_column(name.lower()) for name in schema.names)}
+        reserved |= set() if partition_mode is None else {PERIOD}
         if clashes := sorted(reserved & {name.lower() for name in schema.names}):
-            raise ValueError(f"the table's folders use the column names {clashes}; rename them")
+            raise ValueError(f"the table itself uses the column names {clashes}; rename them")
         description = {
             "schema": schema.toNullable().jsonValue(),
             "partition_mode": None if partition_mode is None else checked_mode(partition_mode),
             "properties": dict(properties or {}),
+            **history,
         }
         (folder / _DESCRIPTION).write_text(json.dumps(description))
         return cls(folder, description)
@@ -74,17 +102,26 @@ class _Version:
             raise ValueError(f"load id {load_id!r} must match {_LOAD_ID.pattern}")
         return self.folder / f"{_LOAD}={load_id}"
 
-    def write(self, rows: DataFrame, folder: SharedPath) -> None:
-        rows = rows.select(*self.schema.names)
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise TypeError(f"{rows.schema.simpleString()} is not {self.schema.simpleString()}")
+    def loads(self) -> list[str]:
+        prefix = f"{_LOAD}="
+        return [n.removeprefix(prefix) for n in self.folder.child_names() if n.startswith(prefix)]
+
+    def write(
+        self, rows: DataFrame, folder: SharedPath, number: Column, sort_by_day: bool = False
+    ) -> None:
+        found = rows.select(*self.schema.names).schema.simpleString()
+        if found != self.schema.simpleString():
+            raise TypeError(f"{found} is not {self.schema.simpleString()}")
+        days = (F.col(time).cast("date").alias(day) for day, time in self.days.items())
+        rows = rows.select(*self.schema.names, *days, number.cast("long").alias(LOAD_NUMBER))
         if self.partition_mode is None:
-            rows.write.parquet(str(folder))
+            rows = rows.sortWithinPartitions(*self.days) if sort_by_day and self.days else rows
+            rows.write.options(**_SMALL_PAGES).parquet(str(folder))
             return
         # Rebalancing merges thin periods into few files and splits a crowded one over many tasks.
         rows = rows.withColumn(PERIOD, period_start(F.col("load_date"), self.partition_mode))
-        rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "load_date")
-        rows.write.partitionBy(PERIOD).parquet(str(folder))
+        rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "load_date", *self.days)
+        rows.write.options(**_SMALL_PAGES).partitionBy(PERIOD).parquet(str(folder))
 
     def read(self) -> DataFrame:
         # A load never changes, so the files are listed again only when the set of loads has.
@@ -96,9 +133,14 @@ class _Version:
 
     def read_folder(self, folder: SharedPath) -> DataFrame:
         period = [StructField(PERIOD, DateType())] if self.partition_mode else []
-        schema = StructType([*self.schema, *period, StructField(_LOAD, StringType())])
+        helpers = [StructField(day, DateType()) for day in self.days]
+        helpers.append(StructField(LOAD_NUMBER, LongType()))
+        schema = StructType([*self.schema, *helpers, *period, StructField(_LOAD, StringType())])
         return folder.spark.read.schema(schema).parquet(str(folder)).drop(_LOAD)
 
+    def hide_helpers(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*self.days, LOAD_NUMBER)
+
 
 class Table:
     """A Parquet table, optionally partitioned by the day, week or month of ``load_date``."""
@@ -129,9 +171,47 @@ class Table:
         """What the last rewrite recorded together with its rows."""
         return dict(self._current().properties)
 
-    def read(self) -> DataFrame:
+    @property
+    def last_load(self) -> int:
+        """The number of the latest write. Numbers only grow, whatever happens to the table."""
+        if not self.exists():
+            return 0
+        version = self._current()
+        return version.first_load + len(version.loads()) - 1
+
+    @property
+    def replaced_at(self) -> int:
+        """The number of the write since which rows have only been added."""
+        return self._current().replaced_at
+
+    @property
+    def load_count(self) -> int:
+        """How many separate loads hold the rows now."""
+        return len(self._current().loads())
+
+    @property
+    def load_names(self) -> list[str]:
+        """The names given to loads, including those that a rewrite has merged."""
+        if not self.exists():
+            return []
+        version = self._current()
+        named = [n for n in version.loads() if n != _BASE and not n.startswith(_UNNAMED)]
+        return [*version.merged_loads, *named]
+
+    def read(self, with_helpers: bool = False) -> DataFrame:
         """The rows stored now; later writes do not show. Partitions add ``period_start``."""
-        return self._current().read()
+        version = self._current()
+        return version.read() if with_helpers else version.hide_helpers(version.read())
+
+    def read_created(self, days: Days) -> DataFrame:
+        """The rows created on ``days``. The scan skips the data of other days."""
+        version = self._current()
+        return version.hide_helpers(version.read().where(days.has_day(day_column())))
+
+    def read_since(self, load_number: int) -> DataFrame:
+        """The rows that writes after that one have brought. The scan skips the others."""
+        version = self._current()
+        return version.hide_helpers(version.read().where(F.col(LOAD_NUMBER) > load_number))
 
     def read_loaded(self, days: Days) -> DataFrame:
         """The rows loaded on ``days``, reading only the partitions that overlap them."""
@@ -144,7 +224,7 @@ class Table:
         """Create an empty table. An existing one keeps its schema and its partition mode."""
         if not self.exists():
             with self._pending() as pending:
-                _Version.start(pending, schema, partition_mode)
+                _Version.start(pending, schema, partition_mode, None, _history(1, 1))
                 self._promote(pending)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -155,13 +235,13 @@ class Table:
         """
         self.create_if_absent(rows.schema)
         version = self._current()
-        target = version.load_folder(load_id or f"part-{uuid4().hex}")
+        target = version.load_folder(load_id or f"{_UNNAMED}{uuid4().hex}")
         if not target.exists():
             with self._pending() as pending:
-                version.write(rows, pending)
+                version.write(rows, pending, F.lit(self.last_load + 1), sort_by_day=True)
                 pending.rename_to(target)
         self._changed()
-        return version.read_folder(target)
+        return version.hide_helpers(version.read_folder(target))
 
     def replace(
         self,
@@ -169,22 +249,32 @@ class Table:
         partition_mode: str | None = None,
         properties: Mapping[str, Any] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
+        load_names: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows``, which may derive from this table, its new contents, and return them.
 
         ``verify`` sees the written rows first; if it raises, the table stays as it was.
+        ``load_names`` are the named loads that the new contents stand for.
         """
-        with self._pending() as pending:
-            version = _Version.start(pending, rows.schema, partition_mode, properties)
-            version.write(rows, version.load_folder("base"))
-            if verify:
-                verify(version.read())
-            self._promote(pending)
-        return self.read()
+        number = self.last_load + 1
+        history = _history(number, number, load_names)
+        description = rows.schema, partition_mode, properties, history
+        return self._write_version(rows, F.lit(number), description, verify)
+
+    def rearrange(
+        self, rows: DataFrame, partition_mode: str | None, verify: Callable[[DataFrame], None]
+    ) -> DataFrame:
+        """Like ``replace``, for the table's own rows with their helpers, in another layout.
+
+        Rows keep their load numbers, and the table its properties and the names of its loads.
+        """
+        history = _history(self.last_load + 1, self.replaced_at, self.load_names)
+        description = self._current().schema, partition_mode, self.properties, history
+        return self._write_version(rows, F.col(LOAD_NUMBER), description, verify)
 
-    def superseded(self) -> list[str]:
-        """Folders of earlier versions, which no job reads any more."""
-        return [str(folder) for folder in self._versions()[:-1]]
+    def superseded(self, keep: int = 0) -> list[str]:
+        """Folders of earlier versions, which no job reads any more, but the latest ``keep``."""
+        return [str(folder) for folder in self._versions()[: -1 - keep]]
 
     def drop_superseded(self, keep: int = 0) -> None:
         """Delete earlier versions that this object wrote, except the latest ``keep`` of them.
@@ -194,6 +284,21 @@ class Table:
         while len(self._own_versions) > keep + 1:
             _delete(self._own_versions.pop(0))
 
+    def _write_version(
+        self,
+        rows: DataFrame,
+        number: Column,
+        description: tuple,
+        verify: Callable[[DataFrame], None] | None,
+    ) -> DataFrame:
+        with self._pending() as pending:
+            version = _Version.start(pending, *description)
+            version.write(rows, version.load_folder(_BASE), number)
+            if verify:
+                verify(version.hide_helpers(version.read()))
+            self._promote(pending)
+        return self.read()
+
     def _versions(self) -> list[SharedPath]:
         names = filter(_VERSION.fullmatch, self._folder.child_names())
         return [self._folder / name for name in sorted(names, key=lambda name: int(name[1:]))]
@@ -227,6 +332,10 @@ class Table:
             self._on_change(self)
 
 
+def _history(first_load: int, replaced_at: int, merged_loads: Sequence[str] = ()) -> dict[str, Any]:
+    return {"first_load": first_load, "replaced_at": replaced_at, "merged_loads": [*merged_loads]}
+
+
 def _delete(own_folder: SharedPath) -> None:
     files, path = own_folder.hadoop
     files.delete(path, True)

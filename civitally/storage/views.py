@@ -8,6 +8,8 @@ from civitally.functions.names import quoted
 from civitally.storage.paths import SharedPath
 from civitally.storage.tables import Table
 
+_WITH_HELPERS = "_with_helpers"
+
 
 class Views:
     """A set of views: permanent ones in ``database``, or without one, views of this session.
@@ -56,13 +58,26 @@ class Views:
 
     def expose(self, table: Table) -> str:
         """Make a table readable in SQL under its own name, and return that name."""
-        rows = table.read()
+        return self._expose(table.name, table, table.read())
+
+    def expose_with_helpers(self, table: Table) -> str:
+        """The same with the helper columns, on which filters skip data, under another name."""
+        return self._expose(table.name + _WITH_HELPERS, table, table.read(with_helpers=True))
+
+    def follow(self, table: Table) -> None:
+        """Point the views that expose a table, if there are any, at what it holds now."""
+        if self.exists(table.name):
+            self.expose(table)
+        if self.exists(table.name + _WITH_HELPERS):
+            self.expose_with_helpers(table)
+
+    def _expose(self, view: str, table: Table, rows: DataFrame) -> str:
         if not self._database:
-            return self.attach(table.name, rows)
+            return self.attach(view, rows)
         if rows.isEmpty():
             # SQL infers a folder's schema from its files, and an empty table may have none.
             nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes)
-            return self.publish(table.name, f"SELECT {', '.join(nulls)} WHERE FALSE")
+            return self.publish(view, f"SELECT {', '.join(nulls)} WHERE FALSE")
         columns = ", ".join(map(quoted, rows.columns))
         folder = quoted(SharedPath(self._spark, table.location).qualified())
-        return self.publish(table.name, f"SELECT {columns} FROM parquet.{folder}")
+        return self.publish(view, f"SELECT {columns} FROM parquet.{folder}")

@@ -27,7 +27,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return self._tables.setdefault(name, Table(self.root / name, self._refresh_view))
+        return self._tables.setdefault(name, Table(self.root / name, self.views.follow))
 
     @property
     def keyed(self) -> Table:
@@ -38,7 +38,3 @@ class Warehouse:
     def partitioned(self) -> Table:
         """The second load target: complaints with their load date, partitioned by it."""
         return self.table(PARTITIONED_TABLE)
-
-    def _refresh_view(self, table: Table) -> None:
-        if self.views.exists(table.name):
-            self.views.expose(table)

@@ -7,14 +7,14 @@ the spells near its own times and points, and appends those it creates (``change
 it absorbs (-1).
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.functions.clock import minutes, time_slot
+from civitally.functions.clock import day_column, minutes, skip_before, time_slot
 from civitally.functions.geo import is_located
 from civitally.operators.joins import fits_broadcast
 from civitally.schemas import COMPLAINT, POINT
-from civitally.storage.merges import merge_once
+from civitally.storage.merges import Totals
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming.runner import StreamJob
 
@@ -25,6 +25,7 @@ _BURSTS_TABLE = "live_location_bursts"
 _LEDGER_TABLE = "live_location_spells"
 _SPAN = (*POINT, "started_at", "ended_at")
 _SPELL = (*_SPAN, "complaint_count")
+_BURSTS = Totals(_SPAN, ("sum(complaint_count) AS complaint_count",), "complaint_count > 0")
 
 
 def _usable(complaints: DataFrame) -> DataFrame:
@@ -69,16 +70,18 @@ def _net(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_SPELL).agg(F.sum("change").alias("change")).where("change != 0")
 
 
-def _spells_near(ledger: DataFrame, new: DataFrame) -> DataFrame:
-    """The standing spells that ``new`` ones might join. The scan skips other times."""
+def spells_near(ledger: DataFrame, new: DataFrame) -> DataFrame:
+    """The standing spells that ``new`` ones might join. The scan skips other days."""
     count, earliest, latest = new.agg(
         F.count("*"),
         (F.min("started_at") - minutes(GAP_MINUTES)).cast("string"),
         (F.max("ended_at") + minutes(GAP_MINUTES)).cast("string"),
     ).first()
-    in_time = ledger.where(
-        (F.col("ended_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        & (F.col("started_at") <= F.lit(latest).cast("timestamp_ntz"))
+    earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in (earliest, latest))
+    in_time = skip_before(ledger, earliest, "ended_at").where(
+        (F.col(day_column("started_at")) <= latest.cast("date"))
+        & (F.col("ended_at") >= earliest)
+        & (F.col("started_at") <= latest)
     )
     points = new.select(*POINT)
     if fits_broadcast(ledger.sparkSession, count):
@@ -90,16 +93,13 @@ def _signed(spells: DataFrame, change: int) -> DataFrame:
     return spells.withColumn("change", F.lit(change).cast("bigint"))
 
 
-def _standing_bursts(signed_sizes: GroupedData) -> DataFrame:
-    sizes = signed_sizes.agg(F.sum("complaint_count").alias("complaint_count"))
-    return sizes.where(F.col("complaint_count") > 0)
-
-
 def _update_bursts(warehouse: Warehouse, complaints: DataFrame, batch_id: str) -> None:
     ledger = warehouse.table(_LEDGER_TABLE)
     new = _slot_spells(complaints).persist()
     try:
-        old = _spells_near(ledger.read(), new) if ledger.exists() else new.where(F.lit(False))
+        old = new.where(F.lit(False))
+        if ledger.exists():
+            old = spells_near(ledger.read(with_helpers=True), new)
         entries = _signed(_chain(old.unionByName(new)), 1).unionByName(_signed(old, -1))
         # The load is named, so after a stop between the two writes it gives the same entries.
         changes = ledger.append(_net(entries), load_id=batch_id)
@@ -110,8 +110,9 @@ def _update_bursts(warehouse: Warehouse, complaints: DataFrame, batch_id: str) -
         .withColumn("complaint_count", F.col("complaint_count") * F.col("change"))
         .drop("change")
     )
-    bursts = warehouse.table(_BURSTS_TABLE)
-    merge_once(bursts, batch_id, signed_sizes, _SPAN, _standing_bursts, only_latest_repeats=True)
+    _BURSTS.merge(warehouse.table(_BURSTS_TABLE), batch_id, signed_sizes, only_latest_repeats=True)
 
 
-LOCATION_BURSTS = StreamJob("location_bursts", _BURSTS_TABLE, COMPLAINT, _usable, _update_bursts)
+LOCATION_BURSTS = StreamJob(
+    "location_bursts", _BURSTS_TABLE, COMPLAINT, _usable, _update_bursts, totals=_BURSTS
+)

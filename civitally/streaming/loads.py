@@ -2,67 +2,126 @@
 
 A key is unique for ever, so no watermark could expire it from Spark's state. The keys that were
 seen are kept in a table instead, and each batch is joined against it like any other load.
+
+Every landed line is accounted for. A job keeps corrupt ones in the table ``JOB_corrupt_lines``, and
+``JOB_audit`` says for each file how many records cleaning dropped or rejected, and which fields
+none of them had.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civitally.functions.labels import refused_label
 from civitally.models.marts import TYPE_AND_DAY, daily_counts
 from civitally.models.staging import fold_type
-from civitally.operators.cleaning import clean, mark_rejects
+from civitally.operators.cleaning import (
+    clean,
+    is_unparsable,
+    lacks_field,
+    mark_rejects,
+    with_parsed,
+)
 from civitally.plans.loading import Batch, create_keyed, insert_ignore, quarantine_rejects
-from civitally.schemas import COMPLAINT, KEY, RAW_RECORD
-from civitally.storage.merges import merge_once
+from civitally.schemas import COMPLAINT, FIELDS, KEY, RAW_RECORD
+from civitally.session import concurrently
+from civitally.sources.landing import CORRUPT_LINE, SOURCE_FILE
+from civitally.storage.merges import Totals
 from civitally.storage.warehouse import KEYED_TABLE, Warehouse
 from civitally.streaming.runner import StreamJob
 
 _SUMMARY_TABLE = "live_daily_summary"
+_SUMMARY = Totals(TYPE_AND_DAY, ("sum(complaint_count) AS complaint_count",))
 _COUNTED_TABLE = "live_daily_summary_keys"
 _COUNTED = StructType([COMPLAINT[name] for name in (KEY, "created_date", "complaint_type")])
 
-
-def _loadable(feed: DataFrame) -> DataFrame:
-    return mark_rejects(clean(feed))
-
-
-def _countable(feed: DataFrame) -> DataFrame:
-    return _loadable(feed).select("arrival", *_COUNTED.names, "reject_reason")
+_log = logging.getLogger(__name__)
+
+
+def _audit(landed: DataFrame) -> DataFrame:
+    """Per file, its records by fate, and the fields that none of its readable records fills."""
+    is_corrupt = F.col(CORRUPT_LINE).isNotNull()
+    fate = (
+        F.when(is_corrupt, "corrupt")
+        .when(lacks_field() | is_unparsable(), "dropped")
+        .when(refused_label().isNotNull(), "rejected")
+        .otherwise("accepted")
+    )
+    fates = ("corrupt", "dropped", "rejected", "accepted")
+    files = with_parsed(landed).withColumn("fate", fate).groupBy(SOURCE_FILE)
+    counts = files.agg(
+        F.count("*").alias("records"),
+        *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
+        *(F.count_if(~is_corrupt & F.col(name).isNotNull()).alias(name) for name in FIELDS),
+    )
+    absent = (F.when((F.col(name) == 0) & F.expr("records > corrupt"), name) for name in FIELDS)
+    return counts.select(SOURCE_FILE, "records", *fates, F.concat_ws(",", *absent).alias("missing"))
+
+
+def _account_for(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> None:
+    job, batch = batch_id.rpartition("-")[0], F.lit(batch_id).alias("batch")
+    audits, kept = warehouse.table(f"{job}_audit"), warehouse.table(f"{job}_corrupt_lines")
+    audit = audits.append(_audit(landed).select(batch, "*"), batch_id)
+    corrupt, incomplete = audit.agg(F.sum("corrupt"), F.count_if(F.col("missing") != "")).first()
+    if corrupt:
+        lines = landed.where(F.col(CORRUPT_LINE).isNotNull())
+        kept.append(lines.select(batch, SOURCE_FILE, CORRUPT_LINE).hint("rebalance"), batch_id)
+        _log.warning("%s: %d corrupt lines are kept in %s", batch_id, corrupt, kept.name)
+    if incomplete:
+        _log.error("%s: %d files wholly lack a field; see %s", batch_id, incomplete, audits.name)
 
 
 @contextmanager
-def _cached_batch(marked_rows: DataFrame) -> Iterator[Batch]:
-    """A batch that is parsed once and, as a stream never ends, leaves no scratch files."""
-    marked_rows.persist()
+def _cleaned(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> Iterator[Batch]:
+    """The clean rows of a batch, parsed once. A stream never ends, so it uses no scratch files."""
+    landed.persist()
+    marked = mark_rejects(clean(landed.where(F.col(CORRUPT_LINE).isNull()))).persist()
     try:
-        yield Batch.measure(marked_rows)
+        batch, _ = concurrently(
+            warehouse.spark,
+            lambda: Batch.measure(marked),
+            lambda: _account_for(warehouse, landed, batch_id),
+        )
+        yield batch
     finally:
-        marked_rows.unpersist()
+        marked.unpersist()
+        landed.unpersist()
 
 
-def _load(warehouse: Warehouse, rows: DataFrame, batch_id: str) -> None:
+def _load(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> None:
     # The join against stored keys makes a repeat harmless, even if the saved progress is lost.
-    with _cached_batch(rows) as batch:
+    with _cleaned(warehouse, landed, batch_id) as batch:
         insert_ignore(create_keyed(warehouse), quarantine_rejects(warehouse, batch))
 
 
-def _add_up(days: GroupedData) -> DataFrame:
-    return days.agg(F.sum("complaint_count").alias("complaint_count"))
-
-
-def _count_new(warehouse: Warehouse, rows: DataFrame, batch_id: str) -> None:
+def _count_new(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> None:
     counted = warehouse.table(_COUNTED_TABLE)
     counted.create_if_absent(_COUNTED)
     # The load is named, so after a stop between the two writes it gives the same rows again.
-    with _cached_batch(rows) as batch:
+    with _cleaned(warehouse, landed, batch_id) as batch:
         new = insert_ignore(counted, batch.accepted, load_id=batch_id)
-    summary, counts = warehouse.table(_SUMMARY_TABLE), daily_counts(fold_type(new))
-    merge_once(summary, batch_id, counts, TYPE_AND_DAY, _add_up, only_latest_repeats=True)
+    counts = daily_counts(fold_type(new))
+    _SUMMARY.merge(warehouse.table(_SUMMARY_TABLE), batch_id, counts, only_latest_repeats=True)
+
+
+def _as_landed(feed: DataFrame) -> DataFrame:
+    return feed
 
 
-KEYED_LOAD = StreamJob("keyed_load", KEYED_TABLE, RAW_RECORD, _loadable, _load)
+KEYED_LOAD = StreamJob(
+    "keyed_load", KEYED_TABLE, RAW_RECORD, _as_landed, _load, keeps_corrupt_lines=True
+)
 
-DAILY_SUMMARY = StreamJob("daily_summary", _SUMMARY_TABLE, RAW_RECORD, _countable, _count_new)
+DAILY_SUMMARY = StreamJob(
+    "daily_summary",
+    _SUMMARY_TABLE,
+    RAW_RECORD,
+    _as_landed,
+    _count_new,
+    totals=_SUMMARY,
+    keeps_corrupt_lines=True,
+)

@@ -5,11 +5,19 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from civitally import settings
-from civitally.sources.landing import LandingZone, deliveries
+from civitally.sources.landing import (
+    CORRUPT_LINE,
+    SOURCE_FILE,
+    LandingZone,
+    deliveries,
+    refuse_corrupt,
+)
+from civitally.storage.merges import Totals
 from civitally.storage.warehouse import Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -22,7 +30,9 @@ class StreamJob:
 
     Spark repeats the batch that was under way at a stop, so ``write_batch`` has to make a repeat
     harmless. It is given the warehouse, the batch and a name for the batch. If the transform
-    ``is_aggregate``, a batch holds the new values of the groups that changed.
+    ``is_aggregate``, a batch holds the new values of the groups that changed. A table of
+    increments is read through its ``totals``. A corrupt line stops the stream, unless the job
+    ``keeps_corrupt_lines`` itself.
     """
 
     name: str
@@ -31,6 +41,13 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame]
     write_batch: Callable[[Warehouse, DataFrame, str], None]
     is_aggregate: bool = False
+    totals: Totals | None = None
+    keeps_corrupt_lines: bool = False
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """What the job has made of its input so far."""
+        table = warehouse.table(self.table)
+        return self.totals.read(table) if self.totals else table.read()
 
     def start(
         self, warehouse: Warehouse, rows: DataFrame, every: str | None = None
@@ -43,6 +60,9 @@ class StreamJob:
         def write(batch: DataFrame, number: int) -> None:
             self.write_batch(warehouse, batch, f"{self.name}-{number}")
 
+        absent = (name for name in (SOURCE_FILE, CORRUPT_LINE) if name not in rows.columns)
+        rows = rows.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
+        rows = rows if self.keeps_corrupt_lines else refuse_corrupt(rows)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(rows)
@@ -88,4 +108,4 @@ def replay(
     for delivery in deliveries(history, order, runs):
         zone.land(delivery)
         job.catch_up(warehouse, zone.stream())
-    return warehouse.table(job.table).read()
+    return job.read(warehouse)

@@ -2,12 +2,13 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from functools import cache
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -120,6 +121,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(spark, job: Callable[[], object]) -> int:
+    """How many rows the Parquet scans of ``job`` hand on, after all that they could skip."""
+    context = spark.sparkContext._jsc.sc()
+
+    def records_per_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+        return {n: store.lastStageAttempt(n).inputRecords() for job in jobs for n in job.stageIds}
+
+    tag = uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        job()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    return sum(records_per_stage().values())
+
+
 class Stopped(BaseException):
     """Stands for the death of the process: no handler in the library gets to tidy up."""
 

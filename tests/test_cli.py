@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from civitally.cli import main
+from civitally.plans.backfill import REPORT_TABLE
 from civitally.schemas import TEXT_COMPLAINT
 from tests.helpers import api_pages, body, raw_records, rows_of, text
 
@@ -31,7 +32,7 @@ def test_a_warehouse_is_loaded_and_maintained(spark, warehouse, run, tmp_path, c
     for command in ("resume", "cluster", "repartition month", "build-models --select dim_*"):
         assert run(command) == 0
     assert run("check") == 0
-    assert run("merge-locations --load-date 2025-05-06") == 0
+    assert run("merge-locations") == 0
 
     assert rows_of(warehouse.keyed.read().select("unique_key")) == [(1,), (2,), (3,), (4,)]
     periods = dict(warehouse.partitioned.read().select("unique_key", "period_start").collect())
@@ -39,6 +40,19 @@ def test_a_warehouse_is_loaded_and_maintained(spark, warehouse, run, tmp_path, c
     capsys.readouterr()
     assert run("superseded") == 0
     assert f"{warehouse.root}/complaints/v000001" in capsys.readouterr().out.split()
+    assert run("superseded --keep 1") == 0
+    assert f"{warehouse.root}/complaints/v000001" not in capsys.readouterr().out.split()
+
+
+def test_a_long_backfill_report_is_shown_and_stored_whole(spark, warehouse, run, tmp_path, capsys):
+    records = str(tmp_path / "records")
+    raw_records(spark, [text(1, "2025-05-31")]).write.parquet(records)
+
+    assert run(f"backfill --records {records} --start 2024-01-01 --end 2025-05-31") == 0
+
+    report = warehouse.table(REPORT_TABLE).read()
+    assert report.selectExpr("count(*)", "sum(keyed_inserted)").first() == (517, 1)
+    assert capsys.readouterr().out.count("\n|202") == 517
 
 
 def test_an_aborted_migration_is_a_failed_command(spark, warehouse, run, tmp_path):

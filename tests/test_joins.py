@@ -58,6 +58,8 @@ def test_hundreds_of_hot_keys_from_one_partition_are_all_spread(spark, no_broadc
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, no_broadcasts, configure):
     configure(settings.BROADCAST_ROWS.key, 10)
+    assert "SortMergeJoin" in plan_of(join_lookup(facts, spark.range(11).toDF("key"), ["key"]))
+    configure(settings.HOT_KEY_ROWS.key, 100_000)
 
     assert "Broadcast" in plan_of(join_lookup(facts, spark.range(10).toDF("key"), ["key"]))
     assert "Broadcast" not in plan_of(join_lookup(facts, spark.range(11).toDF("key"), ["key"]))

@@ -110,7 +110,28 @@ def test_days_run_one_by_one_and_twice_end_like_a_catch_up(spark, warehouse, cau
     assert warehouse.table("dim_time").location == built
     assert contents(warehouse, DATA_TABLES) == contents(caught_up, DATA_TABLES)
     checked = warehouse.table(checking.HISTORY_TABLE).read().groupBy(F.day("run_ts")).count()
-    assert rows_of(checked) == [(2, 18), (3, 18), (6, 18)]
+    assert sorted(checked.collect()) == [(2, 18), (3, 18), (6, 18), (10, 18)]
+
+
+def test_a_day_whose_records_are_all_dropped_is_checked_and_moves_the_view(spark, warehouse):
+    pages = api_pages(spark, [(1, 200, body(text(1, "2025-05-01"))), (20, 200, body(text("x")))])
+
+    for day in (1, 20):
+        run_ts = datetime(2025, 5, day + 1)
+        run = daily.run_day(warehouse, pages, date(2025, 5, day), run_ts.date(), run_ts)
+        assert (run.status, warehouse.views.read("view_recent").count()) == ("loaded", day == 1)
+
+    assert warehouse.table(checking.HISTORY_TABLE).read().where("day(run_ts) = 21").count() == 18
+    assert warehouse.table(checking.SUMMARY_TABLE).read().first().run_ts == run_ts
+
+
+def test_the_audit_records_a_corrected_refetch_of_equal_size(spark, warehouse):
+    for second_key in ("x", 2):
+        pages = api_pages(spark, [(1, 200, body(text(1), text(second_key)))])
+        daily.catch_up(warehouse, pages, RUN_TS)
+
+    audit = warehouse.table(daily.AUDIT_TABLE).read()
+    assert audit.agg(F.sum("inserted")).first()[0] == warehouse.keyed.read().count() == 2
 
 
 def test_a_batch_with_a_bad_row_writes_nothing(spark, warehouse):

@@ -1,15 +1,18 @@
 """Views, marts, and the checks on them."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from civitally import settings
+from civitally.models.marts import location_mart
 from civitally.models.staging import stage
-from civitally.plans import checking, modelling
+from civitally.plans import checking, layout, modelling
+from civitally.quality import checks
 from civitally.quality.checks import RowCheck, TableCheck, unaccepted_types
-from civitally.queries import models
+from civitally.queries import models, quality
 from tests.helpers import NAN, NOON, complaint, complaints, loaded, plan_of, rows_of
 
 HOUR = timedelta(hours=1)
@@ -78,7 +81,7 @@ def test_a_load_is_merged_into_the_point_mart_once(spark, warehouse, configure,
     assert merge("a", late, 0.0, NAN, None, 2.0, 3.0)
     assert merge("b", early, -0.0, NAN, None, 1.0)
     assert not merge("a", late, 0.0, NAN, None)
-    found = {str(row.latitude): row[2:] for row in mart.read().collect()}
+    found = {str(row.latitude): row[2:] for row in modelling.POINT_TOTALS.read(mart).collect()}
     assert found == {
         **dict.fromkeys(["0.0", "nan", "None"], (2, late)),
         **dict.fromkeys(["2.0", "3.0"], (1, late)),
@@ -86,6 +89,45 @@ def test_a_load_is_merged_into_the_point_mart_once(spark, warehouse, configure,
     }
 
 
+def test_merging_equals_a_rebuild_whatever_happens_to_the_table(spark, warehouse):
+    table, mart = warehouse.partitioned, warehouse.table(modelling.MERGED_MART)
+
+    def points(*latitudes):
+        return loaded(spark, [(complaint(1, lat=lat), date(2025, 1, 1)) for lat in latitudes])
+
+    def assert_merge_equals_rebuild():
+        merged = modelling.merge_new_loads(warehouse)
+        assert rows_of(merged) == rows_of(warehouse.views.read(modelling.MERGED_VIEW))
+        assert rows_of(merged.drop("last_load_date")) == rows_of(location_mart(table.read()))
+
+    table.replace(points(*map(float, range(50))), "week")
+    assert_merge_equals_rebuild()
+    files = set(mart.read().inputFiles())
+    table.append(points(1.0))
+    layout.compact(table)
+    for _ in range(2):
+        assert_merge_equals_rebuild()
+    assert files < set(mart.read().inputFiles()) and mart.read().count() == 51
+
+    layout.compact(mart)
+    assert_merge_equals_rebuild()
+    table.replace(points(2.0), "week")
+    assert_merge_equals_rebuild()
+
+
+def test_the_checks_scan_a_table_twice_and_shuffle_numeric_keys(spark, warehouse):
+    staged = checks.stage_for_checks(warehouse.keyed.replace(complaints(spark, [complaint(1)])))
+
+    plan = plan_of(checks.run_checks({"t": staged}, checks.standard_checks()))
+
+    assert len(re.findall(r"\) Scan parquet", plan)) == 2
+    assert re.findall(r"hashpartitioning\((\w*key)#\d+(L?)", plan) == [("stored_key", "L")]
+
+
+def test_reconciling_sorts_nothing(spark, data_root):
+    assert "Sort" not in plan_of(quality.table_reconcile(spark, str(data_root / "sf0.001")))
+
+
 def test_the_trend_comes_in_time_order(spark, data_root):
     days = [row.day for row in models.trend_daily(spark, str(data_root / "sf0.001")).collect()]
 
@@ -114,14 +156,14 @@ def test_accepted_types_can_be_matched_without_case(spark):
 
 
 def test_the_history_keeps_earlier_runs_and_a_retry_replaces_its_own(spark, warehouse):
-    checks = [
+    own_checks = [
         RowCheck("has_descriptor", F.col("descriptor") == "", severity="warn"),
         TableCheck("no_rats", lambda staged: staged.where("complaint_type = 'rats'")),
     ]
 
     def run(day, *rows):
         sources = {"feed": complaints(spark, rows)}
-        return checking.record_checks(warehouse, sources, datetime(2025, 5, day), checks).count()
+        return checking.record_checks(warehouse, sources, NOON.replace(day=day), own_checks).count()
 
     assert run(1, complaint(1, kind="Rats", descriptor="")) == 2
     assert run(2, complaint(1, kind="Rats")) == 2

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from civitally import settings
 from civitally.functions.clock import Days
 from civitally.schemas import LOADED_COMPLAINT
-from civitally.storage.merges import append_missing, merge_once, upsert
-from civitally.storage.scratch import materialize, scratch_folder
+from civitally.session import concurrently
+from civitally.storage.merges import Totals, append_missing, upsert
+from civitally.storage.scratch import materialize, scratch_folder, scratch_scope
 from civitally.storage.views import Views
 from civitally.storage.warehouse import Warehouse
 from tests.helpers import Stopped, complaint, frame, loaded, rows_of, stop_before_commit
@@ -27,7 +29,7 @@ def test_an_append_returns_its_rows_and_a_named_one_happens_once(spark, warehous
     assert table.append(pairs(spark, ("b", 2)), "second").collect() == [("b", 2)]
     assert table.append(pairs(spark, ("c", 3)), "second").collect() == [("b", 2)]
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    assert rows_of(spark.read.parquet(table.location).drop("load")) == rows_of(table.read())
+    assert rows_of(spark.read.parquet(table.location).select("name", "n")) == rows_of(table.read())
 
 
 def test_rows_of_another_type_are_refused(spark, warehouse):
@@ -107,7 +109,10 @@ def test_permanent_views_follow_a_table_and_show_in_other_sessions(spark, tmp_pa
     assert other_session.table("city.keys").collect() == [(2,)]
 
 
-def test_merges_treat_null_as_a_key_and_ignore_repeats(spark, warehouse):
+@pytest.mark.parametrize("loads", [1, 100])
+def test_merges_treat_null_as_a_key_and_ignore_repeats(spark, warehouse, configure, loads):
+    configure(settings.LOADS_BEFORE_FOLDING.key, loads)
+    totals = Totals(("name",), ("sum(n) AS n",))
     appended, upserted, summed = map(warehouse.table, "abc")
     first = pairs(spark, (None, 1), ("a", 1), ("b", 1))
     second = pairs(spark, (None, 5), ("b", None))
@@ -115,11 +120,12 @@ def test_merges_treat_null_as_a_key_and_ignore_repeats(spark, warehouse):
     for batch_id, rows in (("first", first), ("second", second), ("second", second)):
         append_missing(appended, rows, ["name"])
         upsert(upserted, rows, ["name"])
-        merge_once(summed, batch_id, rows, ["name"], lambda g: g.agg(F.sum("n").alias("n")))
+        totals.merge(summed, batch_id, rows)
 
     assert dict(appended.read().collect()) == {None: 1, "a": 1, "b": 1}
     assert dict(upserted.read().collect()) == {None: 5, "a": 1, "b": None}
-    assert dict(summed.read().collect()) == {None: 6, "a": 1, "b": 1}
+    assert dict(totals.read(summed).collect()) == {None: 6, "a": 1, "b": 1}
+    assert summed.load_count == min(loads, 2)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -128,6 +134,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_frees_the_scratch_folders_made_in_it_and_no_others(spark):
+    before = scratch_folder(spark)
+
+    with scratch_scope():
+        inside = [scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))]
+        kept = materialize(materialize(spark.range(3)), before)
+
+    assert kept.count() == 3 and not any(folder.exists() for folder in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

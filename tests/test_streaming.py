@@ -18,6 +18,7 @@ from civitally.streaming.loads import DAILY_SUMMARY, KEYED_LOAD
 from tests.helpers import (
     NOON,
     assert_same_rows,
+    body,
     complaint,
     complaints,
     duckdb_over,
@@ -65,14 +66,15 @@ def test_stops_and_repeated_batches_count_no_row_twice(
     zone.land(third)
     job.catch_up(warehouse, zone.stream())
 
-    assert_same_rows(warehouse.table(job.table).read(), duckdb_over(data_dir).sql(sql).fetchall())
+    assert_same_rows(job.read(warehouse), duckdb_over(data_dir).sql(sql).fetchall())
 
 
-def test_the_load_takes_only_new_files_and_survives_a_broken_line(spark, warehouse, tmp_path):
+def test_the_load_takes_only_new_files_and_accounts_for_every_line(spark, warehouse, tmp_path):
     zone = zone_for(KEYED_LOAD, warehouse, "json")
-    zone.land(raw_records(spark, [text(1), text(2, kind="x" * 101)]))
-    # A made-up line that was cut off in transit.
-    (tmp_path / "warehouse" / "landing" / "cut.json").write_text('{"arrival": 3, "unique_')
+    zone.land(raw_records(spark, [text(1), text(2, kind="x" * 101)]).coalesce(1))
+    # Made-up lines: one with a renamed field, and one that was cut off in transit.
+    renamed, cut = body(text(3))[1:-1].replace("descriptor", "detail"), '{"arrival": 3, "unique_'
+    (tmp_path / "warehouse" / "landing" / "odd.json").write_text(f"{renamed}\n{cut}")
     KEYED_LOAD.catch_up(warehouse, zone.stream())
 
     restarted = KEYED_LOAD.start(warehouse, zone.stream())
@@ -81,6 +83,30 @@ def test_the_load_takes_only_new_files_and_survives_a_broken_line(spark, warehou
     assert sum(progress.numInputRows for progress in restarted.recentProgress) == 0
     assert rows_of(warehouse.keyed.read()) == [complaint(1)]
     assert rows_of(warehouse.table(QUARANTINE_TABLE).read().select("unique_key")) == [(2,)]
+    (corrupt,) = warehouse.table("keyed_load_corrupt_lines").read().collect()
+    assert corrupt.corrupt_line == cut and corrupt.source_file.endswith("odd.json")
+    audit = warehouse.table("keyed_load_audit").read().drop("batch", "source_file")
+    assert rows_of(audit) == [(2, 0, 0, 1, 1, ""), (2, 1, 1, 0, 0, "descriptor")]
+
+
+def test_a_job_without_a_quarantine_stops_at_a_corrupt_line(spark, warehouse, tmp_path):
+    zone = zone_for(TYPE_MART, warehouse, "json")
+    zone.land(complaints(spark, [complaint(1)]))
+    # A made-up line that was cut off in transit.
+    (tmp_path / "warehouse" / "landing" / "cut.json").write_text('{"unique_')
+
+    with pytest.raises(StreamingQueryException, match="a corrupt line in .*cut.json"):
+        TYPE_MART.catch_up(warehouse, zone.stream())
+
+
+def test_the_first_arrival_wins_whichever_file_is_older(spark, warehouse):
+    zone = zone_for(KEYED_LOAD, warehouse, "json")
+    zone.land(raw_records(spark, [text(1, kind="Amended")], first_arrival=2))
+    zone.land(raw_records(spark, [text(1, kind="First")]))
+
+    KEYED_LOAD.catch_up(warehouse, zone.stream())
+
+    assert rows_of(warehouse.keyed.read()) == [complaint(1, kind="First")]
 
 
 def test_a_late_complaint_joins_two_bursts_in_a_running_stream(spark, warehouse):
@@ -92,14 +118,16 @@ def test_a_late_complaint_joins_two_bursts_in_a_running_stream(spark, warehouse)
         times = [NOON + timedelta(minutes=minute) for minute in minutes]
         zone.land(complaints(spark, [complaint(1, time, lat=latitude) for time in times]))
         query.processAllAvailable()
-        table = warehouse.table(LOCATION_BURSTS.table).read().orderBy("started_at")
+        table = LOCATION_BURSTS.read(warehouse).orderBy("started_at")
         return [row.complaint_count for row in table.collect()]
 
     try:
         assert bursts_after(0.0, 0, 0, 60, 180, 240) == [3]
         assert bursts_after(-0.0, 300, 360.001) == [3, 3]
         assert bursts_after(0.0, 120) == [7]
+        files = set(warehouse.table(LOCATION_BURSTS.table).read().inputFiles())
         assert bursts_after(0.0, 30) == [8]
+        assert files < set(warehouse.table(LOCATION_BURSTS.table).read().inputFiles())
     finally:
         query.stop()
 

@@ -141,9 +141,9 @@ def test_compaction_keeps_rows_and_properties_in_fewer_files(spark, warehouse):
 
 
 def test_a_rewrite_that_loses_a_row_is_not_swapped_in(spark, warehouse, monkeypatch):
-    table, replace = warehouse.partitioned, Table.replace
+    table, write = warehouse.partitioned, Table.rearrange
     table.replace(loaded(spark, [(complaint(1), date(2025, 1, 1))] * 2), "week")
-    monkeypatch.setattr(Table, "replace", lambda t, rows, *rest: replace(t, rows.distinct(), *rest))
+    monkeypatch.setattr(Table, "rearrange", lambda t, rows, *rest: write(t, rows.distinct(), *rest))
 
     with pytest.raises(layout.RewriteMismatch):
         layout.change_partition_mode(table, "month")
