@@ -9,12 +9,14 @@ its shard hears of it once per block.
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,7 @@ BLOCK_BYTES = Limit("spark.civitally.blockBytes", 6 << 20)
 KEYS_PER_SHARD = Limit("spark.civitally.keysPerShard", 1 << 19)
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHING = Lock()
 # Parquet would otherwise gather a hundred rows of any size before it thinks of ending a row group.
 _WIDE_ROWS = {
     "parquet.block.size": str(8 << 20),
@@ -55,13 +58,22 @@ class Block(NamedTuple):
 
 def store(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """``materialize`` rows of any width, and free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, folder, **_WIDE_ROWS)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of jobs that run side by side, only the one that switched this on switches it off."""
+    with _SWITCHING:
+        before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if before != "true":
+            with _SWITCHING:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def store_blocks(docs: DataFrame, by: str | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ class ItemIndex:
             self._pair_bits[slots] |= np.uint64(1 << length % 64)
 
     def search(self, symbols: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
-        """The fewest edits for each pair of a text, given as a run of symbols, and an item in it."""
+        """The fewest edits for each pair of a text (a run of symbols) and an item in it."""
         bits = self._pair_bits[(sliding(symbols, 2) >> self._slot_shift).view(np.int64)]
         known = np.flatnonzero(bits)
         bits = bits[known]

@@ -92,8 +92,9 @@ def order_rules(
             for bit in waiting
         }
         best = max(waiting, key=lambda bit: (rejected[bit] / max(costs[bit], 1e-12), -costs[bit]))
-        plan.append(RuleEstimate(rules[best], costs[best], rejected[best] / (patterns.total() or 1)))
-        patterns = Counter({bits: count for bits, count in patterns.items() if not bits >> best & 1})
+        selectivity = rejected[best] / (patterns.total() or 1)
+        plan.append(RuleEstimate(rules[best], costs[best], selectivity))
+        patterns = Counter({bits: patterns[bits] for bits in patterns if not bits >> best & 1})
         waiting.remove(best)
     return plan
 

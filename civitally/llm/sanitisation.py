@@ -206,7 +206,8 @@ def _with_outcome(docs: DataFrame, policy: Policy) -> DataFrame:
     spark = docs.sparkSession
     result = scratch_folder(spark)
     with scratch_scope():
-        found = keep_matching(_term_rows(docs, policy), disclosing_terms(docs, policy).select("term"))
+        terms = disclosing_terms(docs, policy).select("term")
+        found = keep_matching(_term_rows(docs, policy), terms)
         found = store(found.groupBy("digest").agg(F.collect_set("term").alias("terms")), result)
 
     rows = docs.select(whole_row(), text_digest())

@@ -111,8 +111,10 @@ def with_categories(
 
 
 def _evidence(texts: np.ndarray, positives: np.ndarray, rates: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of features that stand in so many texts, so many of them positive,
-    against the overall rate of positives. It is zero for features that raise the odds too little."""
+    """The log-likelihood ratio of each feature's own rate of positives against the overall rate.
+
+    It is zero for features that raise the odds too little.
+    """
     rates = np.clip(rates, 1e-9, 1 - 1e-9)
     own = np.clip(positives / np.maximum(texts, 1), 1e-9, 1 - 1e-9)
     ratio = positives * np.log(own / rates) + (texts - positives) * np.log((1 - own) / (1 - rates))

@@ -9,9 +9,10 @@ from tests.helpers import frame
 VOCABULARY = [a + b for a in ("ta", "Lo", "é", "kür", "ни", "mo", "sen") for b in "abcdefghijklmno"]
 
 # Names that operators use for their own columns, and one that needs quoting.
-CLASHING = (
-    "block row rows part digest doc salt span terms score outcome categories statistics copies a.b"
-).split()
+CLASHING = [
+    *"block row rows part digest doc salt span terms".split(),
+    *"score outcome categories statistics copies a.b".split(),
+]
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -57,8 +57,9 @@ def test_every_token_is_packed_once_and_in_order(spark, configure):
     configure(packing.HORIZON_BYTES.key, 30_000)
     rng, tokenizer = random.Random(6), Tokenizer.from_str(read_tokenizer())
     rows = odd_rows() + [(n * 7 % 300, prose(rng, rng.randrange(400))) for n in range(300)]
+    docs = documents(spark, rows)
 
-    packed = packing.pack_documents(documents(spark, rows), read_tokenizer(), packing.Packing(2, 512))
+    packed = packing.pack_documents(docs, read_tokenizer(), packing.Packing(2, 512))
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
     unpacked, last_ids = [], []

@@ -100,7 +100,7 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 def test_isotonic_regression_pools_violators_by_weight():
-    scores, means = isotonic_curve(np.arange(4.0), np.array([0, 0.8, 0.4, 1]), np.array([1, 1, 3, 2]))
+    scores, means = isotonic_curve(*np.array([[0, 1, 2, 3], [0, 0.8, 0.4, 1], [1, 1, 3, 2]]))
 
     assert (scores, means) == (pytest.approx([0, 1.75, 3]), pytest.approx([0, 0.5, 1]))
 

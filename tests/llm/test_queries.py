@@ -123,7 +123,8 @@ def test_each_stage_takes_effect_on_the_given_documents(spark, data_root):
         outputs.append(materialize(stage(spark, outputs[-1], data_dir)))
 
     assert all(output.dtypes == docs.dtypes for output in outputs[:-1])
-    given, civil, unique, clean, safe = (dict(o[["doc_id", "text"]].collect()) for o in outputs[:-1])
+    texts = (dict(output.select("doc_id", "text").collect()) for output in outputs[:-1])
+    given, civil, unique, clean, safe = texts
     labels = queries.read_table(spark, data_dir, "labels").collect()
     assert np.mean([row.doc_id in civil for row in labels if not row.toxic]) > 0.99
     assert np.mean([row.doc_id in civil for row in labels if row.toxic]) < 0.4

@@ -62,7 +62,7 @@ def test_exactly_the_repeated_windows_go(spark, small_limits, configure, width,
     configure(substrings.SHARD_BYTES.key, 30_000)
     rng = random.Random(2)
     base, passages = words_of(prose(rng, 300)), [prose(rng, n) for n in (34, 35, 36, 80)]
-    texts = [f"{prose(rng, n)} u{n} {rng.choice(passages)}\tv{n} {prose(rng, 9)}" for n in range(40)]
+    texts = [f"{prose(rng, n)} u{n} {rng.choice(passages)}\tv{n} and so on" for n in range(40)]
     texts += [" ".join(edited(rng, base, 6)) for _ in range(5)]
     texts += [f"{(own := prose(rng, 40))} and {own}", "a b " * 18, "a b " * 19, "c " * 35]
     rows = [*odd_rows(), *enumerate(texts)]

@@ -45,7 +45,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, request, con
 
     def expected(page_id, _, html):
         payload = (html or "").encode()
-        fate = ("revisit", 99, b"") if html == large and page_id != 99 else ("response", None, payload)
+        revisits = html == large and page_id != 99
+        fate = ("revisit", 99, b"") if revisits else ("response", None, payload)
         return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *fate
 
     columns = "page_id payload_bytes payload_digest record_type refers_to payload".split()
