@@ -131,3 +131,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model of six sevenths of the corpus."""
     return score_documents(read_table(spark, data_dir), _held_out(7), order=3)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        packed_sequences,
+        personal_data,
+        repeated_substrings,
+        quality_scores,
+        toxicity_scores,
+        archived_pages,
+        near_copy_components,
+        rule_verdicts,
+        benchmark_overlap,
+        language_model_scores,
+    )
+}

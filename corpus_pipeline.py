@@ -9,6 +9,8 @@ Null and empty texts pass every stage and are packed as one end token. Ids may b
 Repeated rows with words are copies, of which one stays. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from civitally.llm.jaccard import drop_near_copies
 from civitally.llm.packing import pack_documents
 from civitally.llm.sanitisation import sanitise
 from civitally.llm.toxicity import drop_toxic
+from civitally.session import build_session
 from civitally.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope():
                 docs = store(stage(spark, docs, sf_dir), output)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per table")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)

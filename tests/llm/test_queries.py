@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from civitally.llm import queries, queries_sql
+from civitally.llm.__main__ import main
 from civitally.llm.identifiers import KINDS, find_identifiers
 from civitally.storage.scratch import materialize
 from tests.helpers import arrow_table, assert_same_rows, duckdb_over
@@ -115,6 +116,17 @@ def test_quality_is_predicted_for_held_out_documents(spark, data_root):
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) > 0.95
 
 
+def test_the_command_line_writes_the_verdicts_of_the_rules(spark, data_root, tmp_path):
+    data_dir, output = str(data_root / "sf0.01"), str(tmp_path / "verdicts")
+
+    main(["rule_verdicts", "--data-dir", data_dir, "--output", output])
+
+    labels = queries.read_table(spark, data_dir, "labels")
+    rows = spark.read.parquet(output).join(labels, "doc_id").collect()
+    assert not any(row.kept and row.base_failed for row in rows)
+    assert np.mean([row.kept == row.quality for row in rows if not row.base_failed]) > 0.98
+
+
 def test_each_stage_takes_effect_on_the_given_documents(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     docs = queries.read_table(spark, data_dir)
