@@ -1,5 +1,6 @@
 """Joins from many facts to a lookup that stay balanced when one key holds most of the facts."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -12,6 +13,7 @@ from civitally.storage.scratch import materialize
 
 # A key that is just hot is expected this many times in the sample that finds it.
 _SAMPLED_PER_SHARE = 50
+_NARROW_COLUMNS = 4
 _MAX_SHARES = 50_000
 # Any key that is cooler than this many others holds under a millionth of the rows.
 _MAX_SALTED_KEYS = 1_000_000
@@ -19,9 +21,9 @@ _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether that many narrow rows may be copied to every executor."""
-    return rows <= settings.BROADCAST_ROWS.get(spark)
+def fits_broadcast(spark: SparkSession, rows: int, columns: int = 1) -> bool:
+    """Whether that many rows may be copied to every executor. A wide one counts as several."""
+    return rows * math.ceil(columns / _NARROW_COLUMNS) <= settings.BROADCAST_ROWS.get(spark)
 
 
 def join_lookup(
@@ -37,10 +39,11 @@ def join_lookup(
     ``max_rows`` is an upper bound on the lookup's size. Unless that settles it, the lookup is
     stored and counted. ``condition`` is what a match must meet besides equal keys.
     """
-    if max_rows is None or not fits_broadcast(facts.sparkSession, max_rows):
+    spark, columns = facts.sparkSession, len(lookup.columns)
+    if max_rows is None or not fits_broadcast(spark, max_rows, columns):
         lookup = materialize(lookup)
         max_rows = lookup.count()
-    if fits_broadcast(facts.sparkSession, max_rows):
+    if fits_broadcast(spark, max_rows, columns):
         return _join(facts, F.broadcast(lookup), on, how, condition)
     return salted_join(facts, lookup, on, how, condition)
 
