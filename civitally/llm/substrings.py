@@ -28,11 +28,12 @@ from civitally.llm.arrays import (
     sliding,
 )
 from civitally.llm.batches import bundles, id_and_text
-from civitally.llm.blocks import Block, count_keys, map_blocks, store, store_blocks
+from civitally.llm.blocks import Block, count_keys, join_to_blocks, map_blocks, store, store_blocks
 from civitally.llm.fm_index import FMIndex
 from civitally.llm.words import Words
 from civitally.operators.frames import union_all
 from civitally.settings import Limit
+from civitally.storage.scratch import scratch_folder, scratch_scope
 
 # The text in one FM-index.
 SHARD_BYTES = Limit("spark.civitally.indexShardBytes", 4 << 20)
@@ -201,9 +202,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     search = _Search(
         min_words, PASSAGES_PER_ANCHOR.get(spark), SHARD_BYTES.get(spark), SEARCH_WAVES.get(spark)
     )
-    blocks = store_blocks(id_and_text(docs))
-    totals = count_keys(blocks, search.anchors, bytes_per_key=2 * min_words)
-    counted = blocks.join(totals.select("block", "totals"), "block", "left")
+    kept = scratch_folder(spark)
+    with scratch_scope():
+        blocks = store_blocks(id_and_text(docs))
+        totals = count_keys(blocks, search.anchors, bytes_per_key=2 * min_words)
+        counted = store(join_to_blocks(blocks, totals.select("block", "totals")), kept)
 
     def matches_in(wave: int) -> DataFrame:
         passages = map_blocks(counted, partial(search.send, wave), _PASSAGES)
@@ -212,4 +215,4 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
     matches = union_all(map(matches_in, range(search.waves))).groupBy("block")
     per_block = matches.agg(F.collect_list(F.struct("passage", "start", "end")).alias("matches"))
-    return map_blocks(counted.join(per_block, "block", "left"), search.remove, _CLEANED)
+    return map_blocks(join_to_blocks(counted, per_block), search.remove, _CLEANED)
