@@ -134,6 +134,7 @@ def count_keys(
     bytes_per_key: int,
     uncounted: str | None = None,
     set_aside: str | None = None,
+    elect: bool = False,
 ) -> DataFrame:
     """Count the well-mixed 64-bit keys that ``keys_of`` finds in texts, over all blocks.
 
@@ -142,11 +143,12 @@ def count_keys(
     how much text yields one distinct key in a block, and sizes the shards.
 
     Blocks of the part ``uncounted`` learn the totals without adding to them. Those of the part
-    ``set_aside`` also learn, in ``other_totals``, the counts outside that part.
+    ``set_aside`` also learn, in ``other_totals``, the counts outside that part. With ``elect``,
+    totals are doubled, and one is added for the first block that holds the key.
     """
     corpus_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 1
     shards = math.ceil(corpus_bytes / bytes_per_key / KEYS_PER_SHARD.get(blocks.sparkSession))
-    total_type = np.min_scalar_type(corpus_bytes)
+    total_type = np.min_scalar_type(4 * corpus_bytes)
 
     def ask(block: Block) -> pa.RecordBatch:
         part = block.columns["part"].as_py()
@@ -164,7 +166,7 @@ def count_keys(
         )
 
     def answer(requests: pa.Table) -> pa.Table:
-        return _sum_shard(requests, total_type)
+        return _sum_shard(requests.sort_by("block") if elect else requests, total_type, elect)
 
     def gather(replies: pa.Table) -> pa.Table:
         return _gather_block(replies, total_type)
@@ -173,7 +175,7 @@ def count_keys(
     return store(replies.groupBy("block").applyInArrow(gather, _TOTALS))
 
 
-def _sum_shard(requests: pa.Table, total_type: np.dtype) -> pa.Table:
+def _sum_shard(requests: pa.Table, total_type: np.dtype, elect: bool) -> pa.Table:
     keys, runs = from_blobs(requests["keys"], np.uint64)
     counts, _ = from_blobs(requests["counts"], np.uint32)
     key_numbers = np.unique(keys, return_inverse=True)[1]
@@ -183,13 +185,18 @@ def _sum_shard(requests: pa.Table, total_type: np.dtype) -> pa.Table:
     aside = np.flatnonzero(np.repeat(set_aside, np.diff(runs)))
     others = totals - np.bincount(key_numbers[aside], counts[aside], len(totals)).astype(total_type)
 
+    answers = totals[key_numbers]
+    if elect:
+        answers *= 2
+        answers[np.unique(key_numbers, return_index=True)[1]] += 1
+
     distinct_keys = np.zeros(len(requests), np.int64)
     distinct_keys[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "totals": as_blobs(totals[key_numbers], runs),
+            "totals": as_blobs(answers, runs),
             "other_totals": as_blobs(
                 others[key_numbers[aside]], offsets_of(np.diff(runs) * set_aside)
             ),

@@ -6,6 +6,9 @@ with one anchor form a passage. Equal windows have equal anchors, so a passage n
 those with its own anchor, and none if that anchor occurs once. Each shard builds an FM-index of its
 passages, streams them through it and reports the matches that are long enough. Hashes only route
 passages; the index compares the words themselves.
+
+An anchor may be too crowded for one shard. Then equal passages are routed by their whole wording,
+and one of each wording is also sent window by window, to meet those that match it in part.
 """
 
 from collections.abc import Iterator
@@ -37,8 +40,8 @@ from civitally.storage.scratch import scratch_folder, scratch_scope
 
 # The text in one FM-index.
 SHARD_BYTES = Limit("spark.civitally.indexShardBytes", 4 << 20)
-# The windows of an anchor that occurs more often are spread over the shards one by one.
-PASSAGES_PER_ANCHOR = Limit("spark.civitally.passagesPerAnchor", 5000)
+# An anchor that occurs more often is crowded.
+PASSAGES_PER_ANCHOR = Limit("spark.civitally.passagesPerAnchor", 1000)
 # Shards are searched in this many waves, of which one at a time takes up shuffle space.
 SEARCH_WAVES = Limit("spark.civitally.searchWaves", 2)
 
@@ -52,9 +55,10 @@ _CLEANED = (
 
 
 class _Passages(NamedTuple):
-    """Stretches of a block's words, each with the anchor that routes it."""
+    """Stretches of a block's words, each with the anchor that routes it and its fingerprint."""
 
     anchors: np.ndarray
+    wordings: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
 
@@ -71,8 +75,8 @@ class _Search:
     shard_bytes: int
     waves: int
 
-    def cut(self, words: Words) -> _Passages:
-        """All passages of these words."""
+    def cut(self, words: Words) -> tuple[_Passages, np.ndarray]:
+        """All passages of these words, and the fingerprint of the window at each word."""
         anchor_words = max(self.width // 4, 1)
         grams = sliding(words.hashes, anchor_words)
         # Among equal hashes the leftmost wins, so two equal windows never share one occurrence.
@@ -80,28 +84,29 @@ class _Search:
         starts = words.window_starts(self.width)
         lowest = sliding(ranked, self.width - anchor_words + 1, np.minimum)[starts]
         runs = run_offsets(lowest)
-        first = runs[:-1]
-        return _Passages(grams[lowest[first] & _POSITION_BITS], starts[first], np.diff(runs))
+        anchors, starts = grams[lowest[runs[:-1]] & _POSITION_BITS], starts[runs[:-1]]
+        # A passage is shorter than two windows, so its first and its last cover it.
+        windows, counts = sliding(words.hashes, self.width), np.diff(runs)
+        wordings = combine(combine(windows[starts], windows[starts + counts - 1]), counts)
+        return _Passages(anchors, wordings, starts, counts), windows
 
-    def anchors(self, texts: pa.Array) -> np.ndarray:
-        """The anchor of each passage of these texts."""
-        return self.cut(Words(texts)).anchors
+    def keys(self, texts: pa.Array) -> np.ndarray:
+        """What has to be counted: the anchor of each passage, and then the wording of each."""
+        return np.concatenate(self.cut(Words(texts))[0][:2])
 
     def shared(self, block: Block, words: Words) -> tuple[_Passages, np.ndarray, np.ndarray]:
-        """The passages whose anchor recurs, the first of each wording, and each one's wording."""
-        passages = self.cut(words)
-        totals = block.totals(passages.anchors)
-        windows = sliding(words.hashes, self.width)
-        usual = passages.take((totals > 1) & (totals <= self.passages_per_anchor))
-        crowded = passages.take(totals > self.passages_per_anchor)
-        starts = ranges(crowded.starts, crowded.windows)
-        single = _Passages(windows[starts], starts, np.ones_like(starts))
-        passages = _Passages(*map(np.concatenate, zip(usual, single)))
-
-        # A passage is shorter than two windows, so its first and its last cover it.
-        outer = combine(windows[passages.starts], windows[passages.starts + passages.windows - 1])
-        wording = combine(outer, passages.windows)
-        return passages, *np.unique(wording, return_index=True, return_inverse=True)[1:]
+        """What a block has to ask about, the first of each wording, and each one's wording."""
+        passages, windows = self.cut(words)
+        by_anchor, by_wording = block.totals(np.concatenate(passages[:2])).reshape(2, -1)
+        is_crowded = by_anchor // 2 > self.passages_per_anchor
+        usual = passages.take(~is_crowded & (by_anchor // 2 > 1))
+        copied = passages.take(is_crowded & (by_wording // 2 > 1))
+        elected = passages.take(is_crowded & (by_wording % 2 == 1))
+        starts = ranges(elected.starts, elected.windows)
+        single = _Passages(windows[starts], windows[starts], starts, np.ones_like(starts))
+        kinds = usual, copied._replace(anchors=copied.wordings), single
+        passages = _Passages(*map(np.concatenate, zip(*kinds)))
+        return passages, *np.unique(passages.wordings, return_index=True, return_inverse=True)[1:]
 
     def send(self, wave: int, block: Block) -> pa.RecordBatch:
         """One row for each wording of the block that belongs to this wave."""
@@ -126,7 +131,7 @@ class _Search:
         for rows in bundles(batches, self.shard_bytes):
             shard = pa.concat_batches([*unfinished, rows])
             yield self._search_shard(shard)
-            # The last anchor may go on in the next shard. Only the copies of a single window can
+            # The last anchor may go on in the next shard. Only the copies of one wording can
             # outnumber the limit, and any of them serves for all.
             last = len(shard) - run_offsets(shard["anchor"].to_numpy())[-2]
             unfinished = [shard[-min(last, self.passages_per_anchor) :]]
@@ -205,7 +210,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     kept = scratch_folder(spark)
     with scratch_scope():
         blocks = store_blocks(id_and_text(docs))
-        totals = count_keys(blocks, search.anchors, bytes_per_key=2 * min_words)
+        totals = count_keys(blocks, search.keys, bytes_per_key=min_words + 3, elect=True)
         counted = store(join_to_blocks(blocks, totals.select("block", "totals")), kept)
 
     def matches_in(wave: int) -> DataFrame:
