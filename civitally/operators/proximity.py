@@ -12,11 +12,11 @@ Gray and Moore (2000), with one Spark pass per level of the tree.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civitally import settings
@@ -156,41 +156,69 @@ def _narrow(
     left: DataFrame,
     right: DataFrame,
     judge: Callable[[DataFrame], DataFrame],
+    together: WindowSpec | None = None,
 ) -> tuple[list[_Level], DataFrame]:
     """Halve the boxes of undecided ``pairs`` until they are small.
 
     ``judge`` keeps the ``_touching`` pairs that matter and marks those still ``open``; columns of
     its own pass on to the halves. Returns what each level settled, and the neighbouring sites
     ``a`` of ``left`` and ``b`` of ``right`` in the pairs that stayed open.
+
+    An open pair is compared site by site as soon as it is small, and with it all that it must stay
+    ``together`` with. Each level reads only the sites that the one before left open.
     """
     limit = settings.COMPARISONS_PER_PAIR.get(left.sparkSession)
-    levels = []
+    comparisons = F.expr("double(a_sites) * b_sites")
+    large = F.col("open") & (comparisons > limit)
+    large = F.bool_or(large).over(together) if together else large
+    levels, compared, sides = [], [], {"a": left, "b": right}
     for depth in count():
-        judged = materialize(judge(_touching(reach, pairs)))
-        settled_rows, open_rows, comparisons, largest = judged.selectExpr(
-            "count_if(NOT open)",
-            "count_if(open)",
-            "avg(double(a_sites) * b_sites) FILTER (WHERE open)",
-            "max(greatest(a_sites, b_sites)) FILTER (WHERE open)",
+        judged = materialize(judge(_touching(reach, pairs)).withColumn("large", large))
+        settled_rows, open_rows, average, largest = judged.agg(
+            F.count_if(~F.col("open")),
+            F.count_if("open"),
+            F.avg(F.when(F.col("open"), comparisons)),
+            F.max(F.when(F.col("open"), F.greatest("a_sites", "b_sites"))),
         ).first()
         levels.append(_Level(depth, judged.where("NOT open"), settled_rows))
 
-        is_last = not open_rows or max(comparisons, largest) <= limit or depth == _MAX_DEPTH
         # A literal false lets Spark drop the joins below when no pair is open.
-        pairs = undecided = judged.where("open" if open_rows else "false")
-        for side, sites in (("a", left), ("b", right)):
-            box = f"{side}_box"
-            boxed, wanted = sites.withColumn(box, reach.box(depth)), undecided.select(box)
-            parts = keep_matching(boxed, wanted, max_rows=open_rows)
-            if not is_last:
-                parts = reach.boxes(parts, depth + 1).withColumn(box, _parent_box())
-            # A box has at most eight halves, or by now few sites, so they travel as one row.
-            member = F.struct(*(name for name in parts.columns if name != box))
-            pairs = pairs.join(parts.groupBy(box).agg(F.collect_list(member).alias(side)), box)
-        pairs = pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
-        if is_last:
+        undecided = judged.where("open" if open_rows else "false")
+        sides = _sites_of(reach, depth, sides, undecided, open_rows)
+        if not open_rows or max(average, largest) <= limit or depth == _MAX_DEPTH:
+            pairs = union_all([*compared, _expand(undecided, sides)])
             return levels, pairs.where(_within_reach("a.{0} - b.{0}") & reach.close_in_time())
 
+        sides = {side: materialize(sites) for side, sites in sides.items()}
+        small = undecided.where("NOT large")
+        compared.append(_expand(small, _sites_of(reach, depth, sides, small, open_rows)))
+        halves = {
+            side: reach.boxes(sites, depth + 1).withColumn(f"{side}_box", _parent_box())
+            for side, sites in sides.items()
+        }
+        pairs = _expand(undecided.where("large"), halves)
+
+
+def _sites_of(
+    reach: Reach, depth: int, sides: Mapping[str, DataFrame], pairs: DataFrame, max_pairs: int
+) -> dict[str, DataFrame]:
+    """Of each side, the sites that lie in that side's box of one of the pairs, with that box."""
+
+    def inside(sites: DataFrame, box: str) -> DataFrame:
+        return keep_matching(sites.withColumn(box, reach.box(depth)), pairs.select(box), max_pairs)
+
+    return {side: inside(sites, f"{side}_box") for side, sites in sides.items()}
+
+
+def _expand(pairs: DataFrame, parts_by_side: Mapping[str, DataFrame]) -> DataFrame:
+    """For each pair of boxes, every part ``a`` of the one with every part ``b`` of the other."""
+    for side, parts in parts_by_side.items():
+        box = f"{side}_box"
+        # A box has at most eight halves, or by now few sites, so they travel as one row.
+        member = F.struct(*(name for name in parts.columns if name != box))
+        pairs = pairs.join(parts.groupBy(box).agg(F.collect_list(member).alias(side)), box)
+    return pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+
 
 def _parent_box() -> Column:
     parent = F.col("box")
@@ -211,9 +239,9 @@ def crowded_points(reach: Reach, sites: DataFrame, min_weight: float) -> DataFra
 
     A box is decided once the weight wholly within reach suffices, or all that is near does not.
     """
+    around, counted = Window.partitionBy("a_label"), F.col("counted")
 
     def judge(pairs: DataFrame) -> DataFrame:
-        around, counted = Window.partitionBy("a_label"), F.col("counted")
         certain = F.sum(F.when(F.col("whole"), F.col("b_weight")).otherwise(0)).over(around)
         possible = F.sum("b_weight").over(around)
         # An open box goes on with its partial pairs; a settled one is recorded by its whole ones.
@@ -225,7 +253,7 @@ def crowded_points(reach: Reach, sites: DataFrame, min_weight: float) -> DataFra
 
     cells = reach.boxes(sites)
     pairs = reach.cell_pairs(cells, cells).withColumn("counted", F.lit(0))
-    levels, neighbours = _narrow(reach, pairs, sites, sites, judge)
+    levels, neighbours = _narrow(reach, pairs, sites, sites, judge, together=around)
     by_box = (_settled_sites(reach, sites, level, "counted") for level in levels if level.rows)
     by_site = neighbours.groupBy(*(F.col("a")[name].alias(name) for name in POINT)).agg(
         (F.max("counted") + F.sum("b.weight")).alias("counted")
