@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from civitally import settings
 from civitally.functions.clock import Days
 from civitally.plans import layout, modelling
 from civitally.plans.refresh import refresh
@@ -53,7 +54,10 @@ def test_the_recent_view_and_an_idle_increment_leave_the_history_alone(spark, ci
     assert rows_scanned(spark, extend_mart) < 10
 
 
-def test_a_batch_of_bursts_reads_only_the_ledger_of_its_own_days(spark, warehouse):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_a_batch_of_bursts_reads_only_the_ledger_of_its_days(spark, warehouse, configure, limit):
+    configure(settings.BROADCAST_ROWS.key, limit)
+
     def batch(number, times):
         rows = LOCATION_BURSTS.transform(complaints(spark, [complaint(1, time) for time in times]))
         LOCATION_BURSTS.write_batch(warehouse, rows, f"batch-{number}")
