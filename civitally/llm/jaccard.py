@@ -193,6 +193,11 @@ def _reaches(overlap: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
+def _positions_allow(threshold: Fraction) -> Column:
+    """Whether enough shingles are left on both sides, if this is the first that they share."""
+    return _reaches(F.least("rest", "other_rest"), threshold)
+
+
 def _common_columns() -> list[Column]:
     return [F.first(name).alias(name) for name in ("size", "private", "prefix")]
 
@@ -208,8 +213,8 @@ def _pairs_with_hubs(members: DataFrame, count: int, threshold: Fraction) -> Dat
     best = F.min(F.struct("private", F.expr("size - rest AS skipped"), "leader", "size", "rest"))
     hubs = postings.groupBy("shingle").agg(best.alias("hub"), F.count("*").alias("groups"))
     hubs = hubs.where("groups > 1").select("shingle", "hub.leader", "hub.size", "hub.rest")
-    may_link = _reaches(F.least("rest", "other_rest"), threshold)
-    spokes = join_lookup(postings, _as_other(hubs, "shingle"), ["shingle"], condition=may_link)
+    hubs = _as_other(hubs, "shingle")
+    spokes = join_lookup(postings, hubs, ["shingle"], condition=_positions_allow(threshold))
     partners = spokes.selectExpr("leader", "other_leader AS other_row").union(
         groups.selectExpr("leader", "leader AS other_row")
     )
@@ -239,13 +244,18 @@ def _pairs_across(members: DataFrame, count: int, threshold: Fraction) -> DataFr
     postings = join_lookup(postings, contested.where("components > 1"), ["shingle"])
     postings = postings.withColumn("in_largest", F.expr("component = largest"))
     postings = store(postings.drop("largest", "components"))
+
+    # Positions are checked against all groups of a size at once. So a copy that is edited too much
+    # never meets the members of its family one by one.
+    sizes = postings.groupBy("shingle", "size").agg(F.max("rest").alias("rest"))
+    others = _as_other(postings.where("NOT in_largest").drop("in_largest"), "shingle")
+    probes = join_lookup(others, sizes, ["shingle"], condition=_positions_allow(threshold))
     may_link = (
         (F.col("in_largest") | F.expr("component < other_component"))
-        & _reaches(F.least("rest", "other_rest"), threshold)
+        & _positions_allow(threshold)
         & _reaches(_overlap_by_sketch("all_", "any_"), threshold)
     )
-    others = _as_other(postings.where("NOT in_largest"), "shingle")
-    pairs = join_lookup(postings, others, ["shingle"], condition=may_link)
+    pairs = join_lookup(postings, probes.drop("rest"), ["shingle", "size"], condition=may_link)
 
     keys = ["group_key", "component"]
     led = join_lookup(members.drop("prefix"), groups.select(*keys, "leader"), keys, max_rows=count)
