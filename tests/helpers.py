@@ -13,6 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -125,11 +126,14 @@ def rows_scanned(spark, job: Callable[[], object]) -> int:
     """How many rows the Parquet scans of ``job`` hand on, after all that they could skip."""
     context = spark.sparkContext._jsc.sc()
 
-    def records_per_stage() -> dict[int, int]:
-        context.listenerBus().waitUntilEmpty()
-        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-        jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
-        return {n: store.lastStageAttempt(n).inputRecords() for job in jobs for n in job.stageIds}
+    def records_read(stage: int) -> int:
+        try:
+            return context.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            # Once its history is full, Spark forgets skipped stages first. They read nothing.
+            if "No stage with id" not in str(error):
+                raise
+            return 0
 
     tag = uuid4().hex
     spark.sparkContext.addJobTag(tag)
@@ -137,7 +141,10 @@ def rows_scanned(spark, job: Callable[[], object]) -> int:
         job()
     finally:
         spark.sparkContext.removeJobTag(tag)
-    return sum(records_per_stage().values())
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    return sum(map(records_read, {stage for info in jobs for stage in info.stageIds}))
 
 
 class Stopped(BaseException):
