@@ -34,6 +34,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("doc")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _cuts(texts: pa.Array, limit: int) -> Iterator[slice]:
     begins = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     edges = run_offsets(begins // limit).tolist()
@@ -45,6 +51,7 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for cut in _cuts(batch["text"], limit):
             yield batch[cut]
+        release_memory()
 
 
 def bundles(
@@ -60,6 +67,7 @@ def bundles(
             if weight[value] >= size:
                 del weight[value]
                 yield pa.concat_batches(waiting.pop(value))
+                release_memory()
     yield from map(pa.concat_batches, waiting.values())
 
 

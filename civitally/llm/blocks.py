@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitally.llm.arrays import as_blobs, from_blobs, offsets_of, run_offsets
-from civitally.llm.batches import bundles
+from civitally.llm.batches import bundles, release_memory
 from civitally.settings import Limit
 from civitally.storage.paths import SharedPath
 from civitally.storage.scratch import materialize
@@ -124,6 +124,7 @@ def map_blocks(
                 columns = {name: batch[name][index] for name in batch.column_names}
                 rows = pa.ipc.open_stream(columns.pop("rows").as_buffer()).read_next_batch()
                 yield function(Block(rows, columns))
+                release_memory()
 
     return blocks.mapInArrow(apply, schema)
 

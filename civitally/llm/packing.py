@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.llm.arrays import as_blobs, ranges
-from civitally.llm.batches import bundles, id_and_text
+from civitally.llm.batches import bundles, id_and_text, slices
 from civitally.llm.encoding import Encoder
 from civitally.llm.words import Words
 from civitally.settings import Limit
@@ -104,7 +104,11 @@ class _Packer:
         self._doc_ends = self._doc_tokens = self._sentence_ends = np.empty(0, np.int64)
 
     def add(self, docs: pa.RecordBatch) -> None:
-        """Append documents."""
+        """Append documents, a slice at a time so that the working arrays stay small."""
+        for part in slices([docs]):
+            self._append(part)
+
+    def _append(self, docs: pa.RecordBatch) -> None:
         words = Words(docs["text"])
         ids, offsets, word_ends = self._encoder.encode(docs["text"], words)
         sentence_ends = (word_ends + words.owners)[_ends_sentence(words)]
