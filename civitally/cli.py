@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from civitally.functions.clock import Days
 from civitally.functions.periods import DEFAULT_PARTITION_MODE, PARTITION_MODES
+from civitally.models.recent import set_current_day
 from civitally.plans import backfill, checking, daily, layout, loading, migration, modelling
 from civitally.plans.refresh import refresh
+from civitally.plans.retention import storage_use
 from civitally.queries.catalogue import QUERIES
 from civitally.schemas import API_PAGE
 from civitally.session import build_session
@@ -52,6 +54,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(rows.count(), truncate=False)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_PREVIEW_ROWS, truncate=False)
+
+
 def _pages(spark: SparkSession, args: Namespace, days: Days) -> DataFrame:
     if args.url:
         return fetch_pages(spark, args.url, days, slices_per_day=args.slices_per_day)
@@ -150,6 +159,22 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
     layout.cluster_by_time_and_type(_warehouse(spark, args).keyed)
 
 
+def _read(spark: SparkSession, args: Namespace) -> None:
+    """Read the keyed table's complaints of a time range, a type or both."""
+    table = _warehouse(spark, args).keyed
+    _deliver(layout.read_matching(table, args.since, args.before, args.type), args)
+
+
+def _current_day(spark: SparkSession, args: Namespace) -> None:
+    """Set the day on which the permanent view_recent ends, or let it follow the UTC clock."""
+    set_current_day(Views(spark, args.database), args.as_of)
+
+
+def _storage(spark: SparkSession, args: Namespace) -> None:
+    """Show each table's rows beside the rows that all its stored versions hold."""
+    _show(storage_use(_warehouse(spark, args)))
+
+
 def _repartition(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the partitioned table in a partition mode."""
     layout.change_partition_mode(_warehouse(spark, args).partitioned, args.mode)
@@ -182,11 +207,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data directory."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_PREVIEW_ROWS, truncate=False)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
 def _count(text: str) -> int:
@@ -206,6 +227,10 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--load-date": {**day, "default": now.date(), "help": "default: today, UTC"},
         "--start": {**day, "required": True},
         "--end": {**day, "required": True, "help": "inclusive"},
+        "--since": {"type": datetime.fromisoformat, "help": "earliest time of filing"},
+        "--before": {"type": datetime.fromisoformat, "help": "end of the range, exclusive"},
+        "--type": {"help": "complaint type, exactly as stored"},
+        "--as-of": {**day, "help": "default: follow the clock from now on"},
         "--first-run": {"action": "store_true", "help": "cover the 365 days before as well"},
         "--partition-mode": {
             "choices": PARTITION_MODES,
@@ -223,6 +248,7 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--keep": {"type": _count, "default": 0, "help": "earlier versions per table to omit"},
         "--data-dir": {"required": True, "help": "folder with one NAME.parquet per table"},
         "--output": {"help": "new folder for the whole result; else its first rows are shown"},
+        "database": {},
         "table": {},
         "path": {},
         "mode": {"choices": PARTITION_MODES},
@@ -265,6 +291,9 @@ def build_parser(now: datetime) -> ArgumentParser:
     add("summarise-logs", _summarise_logs, *stored, "path")
     add("migrate", _migrate, *stored, "table", "--set-aside")
     add("cluster", _cluster, *stored)
+    add("read", _read, *stored, "--since", "--before", "--type", "--output")
+    add("current-day", _current_day, "database", "--as-of")
+    add("storage", _storage, *stored)
     add("repartition", _repartition, *stored, "mode")
     add("compact", _compact, *stored, "table")
     add("superseded", _superseded, *stored, "--keep")

@@ -4,6 +4,7 @@
 shift times that fall into a daylight-saving gap. These expressions never do.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -102,6 +103,9 @@ class Days:
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(days=number) for number in range(len(self)))
+
     @property
     def until(self) -> date:
         """The first day after the range."""
@@ -124,7 +128,7 @@ class Days:
         dictionaries; one stray date would make a row group's minimum and maximum useless."""
         if len(self) > _MAX_LISTED_DAYS:
             return f"{day} BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
-        days = (f"DATE '{self.first + timedelta(days=number)}'" for number in range(len(self)))
+        days = (f"DATE '{listed}'" for listed in self)
         return f"{day} IN ({', '.join(days)})"
 
     def each(self) -> Column:

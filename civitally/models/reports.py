@@ -4,16 +4,14 @@ Rankings break ties by their labels, so the same rows always give the same repor
 """
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.clock import Days, day_column
+from civitally.functions.clock import Days
 from civitally.storage.views import Views
 
 TOP_REPORT_ROWS = 50
-RECENT_DAYS = 7
 
 # Reports over the staging view, where types are in lower case.
 STAGED_REPORTS = {
@@ -45,28 +43,11 @@ AS_WRITTEN_REPORTS = {
         LIMIT {TOP_REPORT_ROWS}""",
 }
 
-
-def loaded_reports(as_of: date, has_helpers: bool = False) -> dict[str, str]:
-    """Reports over the partitioned table: daily counts, points for maps, and the last week.
-
-    Over a source that ``has_helpers``, the last week is read without the other days' data.
-    """
-    recent = Days.ending(as_of, RECENT_DAYS)
-    is_recent = (
-        recent.has_day_sql(day_column())
-        if has_helpers
-        else f"created_date >= TIMESTAMP_NTZ '{recent.first}' "
-        f"AND created_date < TIMESTAMP_NTZ '{recent.until}'"
-    )
-    return {
-        "view_summary": STAGED_REPORTS["summary_daily"],
-        "view_location": "SELECT latitude, longitude, complaint_type FROM {source}",
-        "view_recent": f"""
-            SELECT unique_key, created_date, complaint_type, descriptor, latitude, longitude,
-                   load_date
-            FROM {{source}}
-            WHERE {is_recent}""",
-    }
+# Reports over the partitioned table: daily counts, and points for maps.
+LOADED_REPORTS = {
+    "view_summary": STAGED_REPORTS["summary_daily"],
+    "view_location": "SELECT latitude, longitude, complaint_type FROM {source}",
+}
 
 
 def publish_reports(views: Views, reports: Mapping[str, str], source: str) -> None:

@@ -1,23 +1,29 @@
 """Rewrites that change where rows lie and never which rows there are.
 
 Parquet has no indexes. A filter is fast if its rows share few files and row groups, because the
-scan skips the others by their minimum and maximum. For time that takes ``Table.read_created``.
+scan skips the others by their minimum and maximum. ``read_matching`` filters in that way.
 """
 
 import math
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.clock import day_column
+from civitally.functions.clock import Days, day_column, wall_clock
 from civitally.functions.periods import PARTITION_MODES, partition_name, period_end, period_start
 from civitally.operators.frames import fingerprint
 from civitally.schemas import KEY
+from civitally.storage.scratch import materialize
 from civitally.storage.tables import PERIOD, Table
 
 ROWS_PER_FILE = 5_000_000
 MIN_CLUSTERED_FILES = 16
+# A small load is not cut into files of fewer rows than this.
+MIN_ROWS_PER_FILE = 500
+
+_CLUSTERED = "clustered"
 
 
 class RewriteMismatch(RuntimeError):
@@ -30,15 +36,59 @@ def cluster_by_time_and_type(table: Table, rows_per_file: int = ROWS_PER_FILE) -
     Sorting by either column alone would scatter the other. So the rows are cut into √n slabs of
     time and each slab, sorted by type and time, into √n of the n files. A narrow filter on one
     column reads about √n files, and one on both about one. A crowded type spans several files.
+
+    The table remembers this layout, so later loads and compactions keep to it.
     """
     if table.partition_mode:
         raise ValueError(f"{table.name} is laid out by its partitions; change their mode instead")
     rows, before = table.read(with_helpers=True), _contents(table)
     files = max(MIN_CLUSTERED_FILES, math.ceil(before[0] / rows_per_file))
-    order = ("slab", "complaint_type", "created_date", KEY)
-    slabbed = rows.withColumn("slab", _time_slab(rows, math.isqrt(files)))
-    clustered = slabbed.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    return _swap_in(table, clustered.drop("slab"), None, before)
+    return _swap_in(table, _clustered(rows, files), None, before, **{_CLUSTERED: True})
+
+
+def is_clustered(table: Table) -> bool:
+    """Whether the table has been laid out by ``cluster_by_time_and_type``."""
+    return table.exists() and not table.partition_mode and _CLUSTERED in table.properties
+
+
+def arrange_load(table: Table, rows: DataFrame) -> DataFrame:
+    """Cluster the rows of a load among themselves, if ``table`` is clustered.
+
+    Filters then skip as much of the load as of the rest, and no stored file is rewritten.
+    """
+    if not is_clustered(table):
+        return rows
+    rows = materialize(rows)
+    count = rows.count()
+    least = min(MIN_CLUSTERED_FILES, count // MIN_ROWS_PER_FILE)
+    return _clustered(rows, max(1, least, math.ceil(count / ROWS_PER_FILE)))
+
+
+def read_matching(
+    table: Table,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    complaint_type: str | None = None,
+) -> DataFrame:
+    """The complaints created from ``start`` up to but not at ``end``, of exactly that type.
+
+    A condition that is left out holds for all rows; a row without a time meets neither bound.
+    The scan skips the data of other days and types.
+    """
+    if any(bound and bound.tzinfo for bound in (start, end)):
+        raise ValueError("times are wall-clock times; give the range without a zone")
+    if start and end and start >= end:
+        raise ValueError(f"the range starts at {start}, not before its end at {end}")
+    if start or end:
+        last = (end - timedelta.resolution if end else datetime.max).date()
+        rows = table.read_created(Days((start or datetime.min).date(), last))
+    else:
+        rows = table.read()
+    if start:
+        rows = rows.where(F.col("created_date") >= wall_clock(start))
+    if end:
+        rows = rows.where(F.col("created_date") < wall_clock(end))
+    return rows if complaint_type is None else rows.where(F.col("complaint_type") == complaint_type)
 
 
 def change_partition_mode(table: Table, mode: str) -> DataFrame:
@@ -49,8 +99,11 @@ def change_partition_mode(table: Table, mode: str) -> DataFrame:
 def compact(table: Table) -> DataFrame:
     """Merge the many small loads of a table into few files, of complaints in order of time.
 
-    A stream that writes the table must have finished its last batch.
+    A clustered table is clustered anew. A stream that writes the table must have finished its
+    last batch.
     """
+    if is_clustered(table):
+        return cluster_by_time_and_type(table)
     if table.partition_mode:
         return change_partition_mode(table, table.partition_mode)
     rows, day = table.read(with_helpers=True), day_column()
@@ -82,6 +135,13 @@ def partition_sizes(
     )
 
 
+def _clustered(rows: DataFrame, files: int) -> DataFrame:
+    order = ("slab", "complaint_type", "created_date", KEY)
+    slabs = math.isqrt(files)
+    slabbed = rows.withColumn("slab", _time_slab(rows, slabs) if slabs > 1 else F.lit(0))
+    return slabbed.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("slab")
+
+
 def _time_slab(rows: DataFrame, slabs: int) -> Column:
     """Which of ``slabs`` equally filled ranges of time a row is in; null without a time."""
     day = F.unix_date(F.col("created_date").cast("date"))
@@ -101,11 +161,13 @@ def _contents(table: Table) -> tuple[int, int]:
     return fingerprint(table.read().drop(PERIOD))
 
 
-def _swap_in(table: Table, rows: DataFrame, mode: str | None, before: tuple[int, int]) -> DataFrame:
+def _swap_in(
+    table: Table, rows: DataFrame, mode: str | None, before: tuple[int, int], **properties: bool
+) -> DataFrame:
     def verify(written: DataFrame) -> None:
         if (after := fingerprint(written.drop(PERIOD))) != before:
             raise RewriteMismatch(f"rows and checksum of {table.name}: {before} became {after}")
 
-    rewritten = table.rearrange(rows, mode, verify)
+    rewritten = table.rearrange(rows, mode, verify, **properties)
     table.drop_superseded()
     return rewritten

@@ -15,9 +15,10 @@ from civitally.functions.periods import DEFAULT_PARTITION_MODE, checked_mode
 from civitally.operators.cleaning import mark_rejects
 from civitally.operators.frames import union_all
 from civitally.operators.keys import KeySpan, distinct_keys, new_rows
+from civitally.plans.layout import arrange_load
 from civitally.schemas import COMPLAINT, FIELDS, KEY, LOADED_COMPLAINT
 from civitally.storage.merges import append_missing
-from civitally.storage.scratch import materialize
+from civitally.storage.scratch import materialize, scratch_scope
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
 
@@ -98,7 +99,8 @@ def insert_ignore(table: Table, batch: Batch, load_id: str | None = None) -> Dat
     """Append the batch's new keys, all or nothing, and return the appended rows."""
     if batch.rejected:
         raise RejectedRowsError(f"{batch.rejected} rows do not fit {table.name}; none were loaded")
-    return table.append(batch.new_to(table), load_id)
+    with scratch_scope():
+        return table.append(arrange_load(table, batch.new_to(table)), load_id)
 
 
 def load_both(

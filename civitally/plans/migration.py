@@ -57,12 +57,13 @@ def publish_as_written(views: Views, source: str) -> None:
     publish_reports(views, AS_WRITTEN_REPORTS, staging)
 
 
-def migrate(warehouse: Warehouse, table: Table, set_aside: bool = False) -> None:
+def migrate(warehouse: Warehouse, table: Table, set_aside: bool = False, keep: int = 0) -> None:
     """Give ``table`` the typed schema under its own name, and recreate its views.
 
     One offending row raises ``MigrationAborted`` before anything changes, unless offenders are
     ``set_aside`` first. On a table that is typed already, only the views are recreated, so a run
-    that stopped after the swap can simply be repeated.
+    that stopped after the swap can simply be repeated. Replaced versions that this run wrote are
+    freed, but the latest ``keep``.
     """
     rows = table.read()
     if different := set(rows.columns) ^ set(FIELDS):
@@ -73,7 +74,7 @@ def migrate(warehouse: Warehouse, table: Table, set_aside: bool = False) -> None
             parsed = _without_offenders(materialize(parsed), set_aside_table(warehouse, table))
         _copy_strictly(parsed, table)
     publish_as_written(warehouse.views, warehouse.views.expose(table))
-    table.drop_superseded()
+    table.drop_superseded(keep)
 
 
 def _without_offenders(parsed: DataFrame, aside: Table) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from civitally.models.reports import loaded_reports, publish_reports
+from civitally.models.recent import move_current_day, publish_recent
+from civitally.models.reports import LOADED_REPORTS, publish_reports
 from civitally.plans.checking import check_warehouse
 from civitally.plans.modelling import MODELS, build_models, current_marts
 from civitally.session import concurrently
@@ -20,7 +21,9 @@ def refresh(warehouse: Warehouse, run_ts: datetime) -> None:
     def publish_loaded_reports() -> None:
         views.expose(warehouse.partitioned)
         source = views.expose_with_helpers(warehouse.partitioned)
-        publish_reports(views, loaded_reports(run_ts.date(), has_helpers=True), source)
+        publish_reports(views, LOADED_REPORTS, source)
+        move_current_day(views, run_ts.date())
+        publish_recent(views, source, has_helpers=True)
 
     def build_outdated_models() -> None:
         current = current_marts(warehouse)

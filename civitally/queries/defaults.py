@@ -22,9 +22,22 @@ CATCH_UP_TS = datetime(2025, 7, 1, 1)
 # The last load dates of the incremental runs before the final one.
 LOAD_CUTOFFS = (date(2024, 12, 31), date(2025, 3, 31))
 
+# The days on which the marts were rebuilt before the latest build.
+MART_BUILDS = (date(2025, 4, 1), date(2025, 5, 1))
+
 # What reports look at.
 AS_OF = date(2025, 5, 30)
+ROLLOVER_DAYS = Days(date(2025, 5, 29), date(2025, 6, 7))
 REPORT_MONTH = Days(date(2025, 5, 1), date(2025, 5, 31))
 MONITORED_DAYS = Days(date(2024, 1, 29), RUN_DATE)
 TRAINING_DAYS = Days(date(2024, 1, 1), date(2025, 4, 30))
 STUDY_AREA = Area(south=41.0, north=41.375, west=-38.5, east=-38.0)
+
+# Typical reads of the keyed table by name: start, exclusive end and type. None asks for any.
+READS = {
+    "day": (datetime(2025, 1, 21), datetime(2025, 1, 22), None),
+    "month": (datetime(2025, 5, 1), datetime(2025, 6, 1), None),
+    "night": (datetime(2025, 5, 31, 18), datetime(2025, 6, 1, 6), None),
+    "type": (None, None, "Blocked Driveway"),
+    "type_week": (datetime(2025, 5, 28), datetime(2025, 6, 4), "Noise"),
+}

@@ -1,5 +1,6 @@
 """Queries that run a load on copies of the stored tables and return its outcome."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from civitally.functions.periods import DEFAULT_PARTITION_MODE
 from civitally.models.staging import stage
 from civitally.operators.cleaning import clean, mark_rejects, storable
+from civitally.operators.frames import union_all
 from civitally.operators.keys import new_rows
-from civitally.plans import backfill, daily, loading
+from civitally.plans import backfill, daily, layout, loading
 from civitally.queries import defaults
 from civitally.queries.copies import warehouse_with
 from civitally.schemas import FIELDS
@@ -103,6 +105,23 @@ def load_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def time_range_reads(
+    spark: SparkSession, data_dir: str, reads: Mapping[str, tuple] = defaults.READS
+) -> DataFrame:
+    """Cluster the keyed table, load the raw records into it, and serve reads by time and type.
+
+    ``reads`` gives each read's start, end and type. There is a row per read and complaint in it.
+    """
+    warehouse, batch = _copy_and_batch(spark, data_dir, KEYED_TABLE)
+    table = warehouse.keyed
+    layout.cluster_by_time_and_type(table)
+    loading.insert_ignore(table, loading.quarantine_rejects(warehouse, batch))
+    return union_all(
+        layout.read_matching(table, *conditions).select(F.lit(name).alias("read_name"), *FIELDS)
+        for name, conditions in reads.items()
+    )
+
+
 def load_partitioned(
     spark: SparkSession, data_dir: str, mode: str = DEFAULT_PARTITION_MODE
 ) -> DataFrame:

@@ -78,6 +78,20 @@ NEW_KEYS_ANTI_JOIN = f"SELECT arrival, {FIELDS} FROM {first_arrivals(STORABLE, _
 LOAD_INSERT_IGNORE = f"""
 SELECT {FIELDS} FROM complaints UNION ALL SELECT {FIELDS} FROM ({NEW_KEYS_ANTI_JOIN})"""
 
+_READS = {
+    "day": "created_date::DATE = DATE '2025-01-21'",
+    "month": "date_trunc('month', created_date) = DATE '2025-05-01'",
+    "night": "created_date >= '2025-05-31 18:00:00' AND created_date < '2025-06-01 06:00:00'",
+    "type": "complaint_type = 'Blocked Driveway'",
+    "type_week": """complaint_type = 'Noise'
+                    AND created_date::DATE BETWEEN '2025-05-28' AND '2025-06-03'""",
+}
+
+TIME_RANGE_READS = f"WITH keyed AS ({LOAD_INSERT_IGNORE}) " + " UNION ALL ".join(
+    f"SELECT '{name}' AS read_name, {FIELDS} FROM keyed WHERE {condition}"
+    for name, condition in _READS.items()
+)
+
 LOAD_PARTITIONED = f"""
 SELECT *, {WEEK_START}
 FROM (SELECT {FIELDS}, load_date FROM partitioned_complaints

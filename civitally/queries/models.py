@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.clock import Days, midnight
-from civitally.models import marts, reports
+from civitally.functions.periods import DEFAULT_PARTITION_MODE
+from civitally.models import marts, recent, reports
 from civitally.models.staging import stage
 from civitally.operators.frames import union_all
 from civitally.plans import modelling
@@ -15,6 +16,7 @@ from civitally.queries import defaults
 from civitally.queries.copies import warehouse_with
 from civitally.session import concurrently
 from civitally.sources.datasets import read_dataset
+from civitally.storage.scratch import materialize
 from civitally.storage.views import Views
 from civitally.storage.warehouse import KEYED_TABLE, PARTITIONED_TABLE, Warehouse
 
@@ -100,20 +102,52 @@ def top_type_descriptor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded rows per type, as written, and day."""
-    group = reports.loaded_reports(defaults.AS_OF)
+    group = reports.LOADED_REPORTS
     return _table_report(spark, data_dir, PARTITIONED_TABLE, group, "view_summary")
 
 
 def view_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point and type of every loaded row, for map tools."""
-    group = reports.loaded_reports(defaults.AS_OF)
+    group = reports.LOADED_REPORTS
     return _table_report(spark, data_dir, PARTITIONED_TABLE, group, "view_location")
 
 
 def view_recent(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
     """The loaded rows created in the seven days up to a date, for audits and dashboards."""
-    group = reports.loaded_reports(as_of)
-    return _table_report(spark, data_dir, PARTITIONED_TABLE, group, "view_recent")
+    views = Views.private(spark)
+    recent.set_current_day(views, as_of)
+    recent.publish_recent(views, _attach(views, spark, data_dir, PARTITIONED_TABLE))
+    return views.read(recent.RECENT_VIEW)
+
+
+def recent_view_rollover(
+    spark: SparkSession, data_dir: str, days: Days = defaults.ROLLOVER_DAYS
+) -> DataFrame:
+    """Replay ``days`` one by one: the rows loaded on each, and what the seven-day view then shows.
+
+    The view is published once, over the loads from before. It also moves on days without a load.
+    """
+    history = read_dataset(spark, data_dir, PARTITIONED_TABLE)
+    warehouse = Warehouse.scratch(spark)
+    table, views = warehouse.partitioned, warehouse.views
+    table.replace(history.where(F.col("load_date") < days.first), DEFAULT_PARTITION_MODE)
+    recent.set_current_day(views, days.first)
+    recent.publish_recent(views, views.expose_with_helpers(table), has_helpers=True)
+
+    arriving, figures = materialize(history.where(days.has_day("load_date"))), []
+    for day in days:
+        recent.set_current_day(views, day)
+        due = arriving.where(F.col("load_date") == day)
+        loaded = 0 if due.isEmpty() else table.append(due).count()
+        shown = views.read(recent.RECENT_VIEW).agg(
+            F.lit(day).alias("as_of"),
+            F.lit(loaded).cast("long").alias("loaded"),
+            F.count("*").alias("row_count"),
+            F.min("created_date").alias("first_created"),
+            F.max("created_date").alias("last_created"),
+        )
+        figures.append(spark.createDataFrame(shown.toArrow(), shown.schema))
+    return union_all(figures)
 
 
 def top_types_loaded(

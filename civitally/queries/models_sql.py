@@ -111,3 +111,12 @@ SELECT {_TIME_COLUMNS} FROM third_run"""
 DIM_LOCATION_MERGE = f"""
 SELECT latitude, longitude, count(*) AS complaint_count, max(load_date) AS last_load_date
 FROM {STAGED_LOADS} GROUP BY ALL"""
+
+RECENT_VIEW_ROLLOVER = """
+SELECT as_of, (SELECT count(*) FROM partitioned_complaints WHERE load_date = as_of) AS loaded,
+       count(created_date) AS row_count,
+       min(created_date) AS first_created, max(created_date) AS last_created
+FROM (SELECT DATE '2025-05-29' + range::INTEGER AS as_of FROM range(10))
+LEFT JOIN partitioned_complaints
+       ON load_date <= as_of AND created_date::DATE BETWEEN as_of - 6 AND as_of
+GROUP BY as_of"""

@@ -1,10 +1,14 @@
-"""Queries that migrate or lay out a copy of a stored table."""
+"""Queries that migrate, lay out or tidy up a copy of a stored table."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.functions.clock import midnight
 from civitally.functions.periods import PARTITION_MODES
-from civitally.plans import layout, migration
+from civitally.plans import layout, migration, modelling, retention
+from civitally.queries import defaults
 from civitally.queries.copies import warehouse_with
 from civitally.sources.datasets import read_dataset
 from civitally.storage.warehouse import KEYED_TABLE, PARTITIONED_TABLE
@@ -50,6 +54,27 @@ def schema_rebuild_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def free_replaced_tables(
+    spark: SparkSession,
+    data_dir: str,
+    built_on: tuple[date, ...] = defaults.MART_BUILDS,
+    keep: int = 0,
+) -> DataFrame:
+    """Rebuild the marts and migrate the all-text table, then free the versions thus replaced.
+
+    The marts are built from the complaints before each date in ``built_on``, and last from all.
+    Returns per table its rows, the rows freed and the rows left in storage.
+    """
+    warehouse = warehouse_with(spark, data_dir, LEGACY_TABLE)
+    complaints = read_dataset(spark, data_dir, KEYED_TABLE)
+    marts = [name for name in modelling.MARTS if name != modelling.INCREMENTAL_MART]
+    earlier = (complaints.where(F.col("created_date") < midnight(day)) for day in built_on)
+    for rows in (*earlier, complaints):
+        modelling.build_models(warehouse, marts, warehouse.views.attach(KEYED_TABLE, rows))
+    migration.migrate(warehouse, warehouse.table(LEGACY_TABLE), set_aside=True, keep=1)
+    return retention.free_replaced(warehouse, [*marts, LEGACY_TABLE], keep)
+
+
 def layout_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table, rewritten so that filters on time, type or both read little of it."""
     return layout.cluster_by_time_and_type(warehouse_with(spark, data_dir, KEYED_TABLE).keyed)

@@ -1,6 +1,6 @@
 """What the queries in ``upkeep`` return, in DuckDB SQL."""
 
-from civitally.queries.shared_sql import FIELDS, parsed
+from civitally.queries.shared_sql import FIELDS, STAGED, parsed
 
 _LEGACY = f"""(
     SELECT *, count(key) OVER (PARTITION BY key) > 1 AS repeated
@@ -34,6 +34,25 @@ FROM (UNPIVOT (
            count(*) FILTER (repeated) AS repeated_key
     FROM {_LEGACY}) ON COLUMNS(*) INTO NAME reason VALUE offending_rows)"""
 
+_MART_ROWS = {
+    "dim_time": "count(*)",
+    "dim_complaint_type": "count(DISTINCT [complaint_type])",
+    "dim_location": "count(DISTINCT [latitude, longitude])",
+}
+
+FREE_REPLACED_TABLES = f"""
+SELECT 'legacy_complaints' AS table_name, count(*) AS row_count,
+       (SELECT count(*) FROM legacy_complaints) AS rows_freed, row_count AS rows_stored
+FROM ({SCHEMA_REBUILD})""" + "".join(
+    f"""
+UNION ALL
+SELECT '{mart}', {rows},
+       {rows} FILTER (created_date < '2025-04-01') + {rows} FILTER (created_date < '2025-05-01'),
+       {rows}
+FROM {STAGED}"""
+    for mart, rows in _MART_ROWS.items()
+)
+
 LAYOUT_CLUSTER = f"SELECT {FIELDS} FROM complaints"
 
 PARTITION_MODE_CHANGE = f"""

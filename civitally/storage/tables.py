@@ -262,16 +262,26 @@ class Table:
         return self._write_version(rows, F.lit(number), description, verify)
 
     def rearrange(
-        self, rows: DataFrame, partition_mode: str | None, verify: Callable[[DataFrame], None]
+        self,
+        rows: DataFrame,
+        partition_mode: str | None,
+        verify: Callable[[DataFrame], None],
+        **more_properties: Any,
     ) -> DataFrame:
         """Like ``replace``, for the table's own rows with their helpers, in another layout.
 
         Rows keep their load numbers, and the table its properties and the names of its loads.
         """
         history = _history(self.last_load + 1, self.replaced_at, self.load_names)
-        description = self._current().schema, partition_mode, self.properties, history
+        properties = self.properties | more_properties
+        description = self._current().schema, partition_mode, properties, history
         return self._write_version(rows, F.col(LOAD_NUMBER), description, verify)
 
+    def rows_in_storage(self) -> int:
+        """The rows in the files of all versions, also of one that is only partly deleted."""
+        files = self._folder.spark.read.schema(f"{LOAD_NUMBER} long")
+        return files.parquet(*map(str, self._versions()), recursiveFileLookup=True).count()
+
     def superseded(self, keep: int = 0) -> list[str]:
         """Folders of earlier versions, which no job reads any more, but the latest ``keep``."""
         return [str(folder) for folder in self._versions()[: -1 - keep]]
