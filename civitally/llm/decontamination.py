@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.llm.batches import id_and_text, slices, text_digest, whole_row, whole_text
+from civitally.llm.batches import id_and_text, per_text, slices, text_digest, whole_row, whole_text
 from civitally.llm.edit_search import ItemIndex
 from civitally.llm.words import ALPHANUMERIC, Words, fold_case
 from civitally.operators.frames import union_all
@@ -29,6 +29,8 @@ _MATCHES = pa.schema(
     {"doc_id": pa.int64(), "item_id": pa.int64(), "edits": pa.int64(), "digest": pa.binary()}
 )
 _MATCH_COLUMNS = "doc_id long, item_id long, edits long, digest binary"
+_CLOSEST = pa.struct({"edits": pa.int64(), "item_id": pa.int64()})
+_CLOSEST_COLUMNS = "edits long, item_id long"
 
 
 @dataclass(frozen=True)
@@ -49,58 +51,90 @@ class Tolerance:
             raise ValueError("need 0 <= edit_rate < 1/3, 0 < recall < 1 and min_words >= 2")
 
 
-def find_items(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
-) -> DataFrame:
-    """A row per document row and item in it: ``doc_id``, ``item_id``, the fewest ``edits`` in
-    words, and the ``digest`` of the document's text.
+def _words(texts: pa.Array) -> Words:
+    return Words(fold_case(texts), ALPHANUMERIC)
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``; its repeated rows count once.
-    """
-    spark = docs.sparkSession
+
+class _IndexedItems:
+    """One block of the benchmark, ready to be searched for in tasks."""
+
+    def __init__(self, block: DataFrame, tolerance: Tolerance):
+        items = block.toArrow().sort_by("text")
+        words = _words(items["text"].combine_chunks())
+        usable = np.flatnonzero(words.counts >= tolerance.min_words)
+        strings = [words.hashes[words.offsets[item] : words.offsets[item + 1]] for item in usable]
+        self._index = ItemIndex(strings, tolerance.edit_rate, tolerance.recall) if strings else None
+        self._ids = items["item_id"].take(usable).to_pylist()
+
+    def _search(self, texts: pa.Array) -> list[tuple[int, int | None, int]]:
+        if self._index is None:
+            return []
+        words = _words(texts)
+        found = self._index.search(words.hashes, words.offsets)
+        return [(row, self._ids[item], edits) for (row, item), edits in found.items()]
+
+    def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document and item in it."""
+        for docs in slices(batches):
+            rows = [
+                {
+                    "doc_id": docs["doc_id"][row].as_py(),
+                    "item_id": item_id,
+                    "edits": edits,
+                    "digest": hashlib.sha256(docs["text"][row].as_buffer()).digest(),
+                }
+                for row, item_id, edits in self._search(docs["text"])
+            ]
+            yield pa.RecordBatch.from_pylist(rows, _MATCHES)
+
+    def closest(self, texts: pa.Array) -> pa.Array:
+        """For each text the least pair of ``edits`` and ``item_id``, null ids first; else null."""
+        best = [None] * len(texts)
+        found = sorted(self._search(texts), key=lambda hit: (hit[2], hit[1] is not None, hit[1]))
+        for row, item_id, edits in reversed(found):
+            best[row] = edits, item_id
+        return pa.array(best, _CLOSEST)
+
+
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The distinct items, in shares that each fit one index."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size / BENCHMARK_BYTES.get(spark))
-    found = []
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found.append(_search_block(id_and_text(docs), table.sort_by("text"), tolerance))
-    return union_all(found)
+    count = math.ceil(size / BENCHMARK_BYTES.get(benchmark.sparkSession))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(number == block) for block in range(count)]
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words(fold_case(texts), ALPHANUMERIC)
+def _matches(docs: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> DataFrame:
+    indexes = (_IndexedItems(block, tolerance) for block in blocks)
+    texts = id_and_text(docs)
+    return union_all(materialize(texts.mapInArrow(i.matches, _MATCH_COLUMNS)) for i in indexes)
 
 
-def _search_block(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
-    """The stored matches of these items."""
-    words = _words(items["text"].combine_chunks())
-    usable = np.flatnonzero(words.counts >= tolerance.min_words)
-    if not len(usable):
-        return docs.sparkSession.createDataFrame([], _MATCH_COLUMNS)
-    strings = [words.hashes[words.offsets[item] : words.offsets[item + 1]] for item in usable]
-    index = ItemIndex(strings, tolerance.edit_rate, tolerance.recall)
-    item_ids = items["item_id"].take(usable).to_pylist()
+def find_items(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
+    """A row per document row and item in it: ``doc_id``, ``item_id``, the fewest ``edits`` in
+    words, and the ``digest`` of the document's text.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield _search_batch(index, item_ids, batch)
+    ``benchmark`` has an integer ``item_id`` and a ``text``; its repeated rows count once.
+    """
+    return _matches(docs, _blocks(benchmark), tolerance)
 
-    return materialize(docs.mapInArrow(search, _MATCH_COLUMNS))
 
+def _with_closest(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each row as the struct ``doc``, beside the ``edits`` and ``item_id`` of its ``closest`` item.
 
-def _search_batch(index: ItemIndex, item_ids: list, docs: pa.RecordBatch) -> pa.RecordBatch:
-    words = _words(docs["text"])
-    matches = [
-        {
-            "doc_id": docs["doc_id"][row].as_py(),
-            "item_id": item_ids[item],
-            "edits": edits,
-            "digest": hashlib.sha256(docs["text"][row].as_buffer()).digest(),
-        }
-        for (row, item), edits in index.search(words.hashes, words.offsets).items()
-    ]
-    return pa.RecordBatch.from_pylist(matches, _MATCHES)
+    One block settles each row as it is read, however many are contaminated. The matches of several
+    blocks have to be brought together, and are joined back by the text's digest.
+    """
+    blocks = _blocks(benchmark)
+    if len(blocks) == 1:
+        closest = per_text(_IndexedItems(blocks[0], tolerance).closest, _CLOSEST_COLUMNS)
+        return docs.select(whole_row(), closest.alias("closest"))
+    matches = _matches(docs, blocks, tolerance).groupBy("digest")
+    closest = matches.agg(F.min(F.struct("edits", "item_id")).alias("closest"))
+    return join_lookup(docs.select(whole_row(), text_digest()), closest, ["digest"], "left")
 
 
 def flag_contaminated(
@@ -111,11 +145,11 @@ def flag_contaminated(
 
     Null and empty texts are clean, as is everything if the benchmark is empty.
     """
-    matches = find_items(docs, benchmark, tolerance).groupBy("digest")
-    closest = matches.agg(F.min(F.struct("edits", "item_id")).alias("closest"))
-    rows = docs.select(F.col("doc_id").cast("long"), text_digest())
-    return join_lookup(rows, closest, ["digest"], "left").selectExpr(
-        "doc_id", "closest IS NOT NULL AS contaminated", "closest.item_id", "closest.edits"
+    return _with_closest(docs, benchmark, tolerance).select(
+        F.col("doc.doc_id").cast("long").alias("doc_id"),
+        F.col("closest.edits").isNotNull().alias("contaminated"),
+        "closest.item_id",
+        "closest.edits",
     )
 
 
@@ -123,6 +157,4 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns."""
-    digests = find_items(docs, benchmark, tolerance).select("digest").distinct()
-    rows = docs.select(whole_row(), text_digest())
-    return join_lookup(rows, digests, ["digest"], "left_anti").select("doc.*")
+    return _with_closest(docs, benchmark, tolerance).where("closest.edits IS NULL").select("doc.*")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from civitally.llm import decontamination
 from civitally.llm.arrays import offsets_of
 from civitally.llm.edit_search import ItemIndex, Walks, infix_distance
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 
 STRINGS = st.lists(st.integers(0, 3), max_size=80)
@@ -89,3 +89,20 @@ def test_documents_that_hold_an_item_are_flagged_and_dropped(spark, request, con
     rows = docs.collect()
     assert rows_of(flagged) == rows_of((r[0], *hits.get(r[0], (False, None, None))) for r in rows)
     assert rows_of(kept) == rows_of(row for row in rows if row.doc_id not in hits)
+    assert ("Join" in plan_of(kept)) == is_huge
+
+
+@pytest.mark.parametrize("block_bytes", [150, 1 << 20])
+def test_the_closest_item_wins_and_then_the_lowest_id(spark, configure, block_bytes):
+    configure(decontamination.BENCHMARK_BYTES.key, block_bytes)
+    one, other = (" ".join(f"{stem}{n}" for n in range(12)) for stem in ("a", "b"))
+    items = [(1, f"{one} more"), (3, one), (2, one)]
+    items += [(None, other), (None, other.upper()), (0, other)]
+    benchmark = frame(spark, items, "item_id long, text string")
+    docs = documents(spark, [(1, one), (2, other)])
+
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    found = decontamination.find_items(docs, benchmark).where("doc_id = 1").drop("digest")
+
+    assert rows_of(flagged) == [(1, True, 2, 0), (2, True, None, 0)]
+    assert rows_of(found) == [(1, 1, 1), (1, 2, 0), (1, 3, 0)]
