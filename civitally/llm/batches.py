@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.llm.arrays import offsets_of, run_offsets
@@ -13,6 +13,19 @@ from civitally.llm.arrays import offsets_of, run_offsets
 # The arrays made from this much text still fit a processor's cache.
 SLICE_BYTES = 1 << 20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 * SLICE_BYTES
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Make the session send small batches to Python, unless it has been given a size of its own.
+
+    Each task holds its batch several times over outside the heap: in a growing vector, in the
+    socket's buffer and in the worker. At Spark's default size that takes hundreds of megabytes.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty and ill-formed UTF-8 replaced."""
@@ -25,7 +38,11 @@ def text_digest() -> Column:
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id`` as a bigint, the non-null ``text`` and ``more``, without any other column."""
+    """``doc_id`` as a bigint, the non-null ``text`` and ``more``, without any other column.
+
+    This is the form in which documents go to Python tasks, so it also bounds their batches.
+    """
+    bound_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
@@ -37,6 +54,8 @@ def whole_row() -> Column:
 def release_memory() -> None:
     """Give freed memory back to the system. Workers are reused, and would keep their peak."""
     pa.default_memory_pool().release_unused()
+    # With the allocator that NumPy uses, each library can reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
