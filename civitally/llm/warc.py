@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from civitally.llm import warc_format
 from civitally.llm.batches import bundles, whole_text
-from civitally.operators.joins import join_lookup
+from civitally.operators.joins import join_lookup, keep_matching, salted_join
 from civitally.settings import Limit
 from civitally.storage.paths import SharedPath
 
@@ -68,7 +68,8 @@ def write_archives(
             records = [_record(date, **page) for page in rows.to_pylist()]
             yield pa.record_batch({"archive": [warc_format.build_archive(records)]})
 
-    archives = _with_originals(pages, min_revisit_bytes).mapInArrow(compress, "archive binary")
+    captures = _with_originals(pages, date, min_revisit_bytes)
+    archives = captures.mapInArrow(compress, "archive binary")
     # The text writer copies bytes as they are. It ends each row with a separator, for which a
     # frame that every Zstandard reader skips will do.
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(
@@ -80,8 +81,8 @@ def write_archives(
             (written / name).rename_to(written / (name.removesuffix(".txt") + SUFFIX))
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page with its digest and size, and the id of the response that it revisits, if any."""
+def _with_originals(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
+    """Each page with its digest, size and record id, and the response that it revisits, if any."""
     payload = whole_text("html").cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long"),
@@ -90,10 +91,13 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.unhex(F.sha1(payload)).alias("digest"),
         F.octet_length(payload).alias("size"),
     )
+    identity = F.concat_ws(" ", F.lit(date), F.hex("digest"), F.md5("url"), "page_id")
+    pages = pages.withColumn("record_id", F.unhex(F.md5(identity)))
+    original = F.max(F.struct("page_id", "record_id")).alias("original")
     originals = pages.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "size")
-    originals = originals.agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+    originals = originals.agg(original, F.count("*").alias("copies"))
     originals = originals.where("copies > 1").drop("copies")
-    revisits = F.expr("original IS NOT NULL AND NOT page_id <=> original")
+    revisits = F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id")
     return join_lookup(pages, originals, ["digest", "size"], "left").withColumns(
         {
             "original": F.when(revisits, F.col("original")),
@@ -102,6 +106,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+def _urn(record_id: bytes) -> str:
+    return f"<{uuid.UUID(bytes=record_id, version=3).urn}>"
+
+
 def _record(
     date: str,
     page_id: int | None,
@@ -109,20 +117,21 @@ def _record(
     text: bytes,
     digest: bytes,
     size: int,
-    original: int | None,
+    record_id: bytes,
+    original: dict | None,
 ) -> bytes:
     url = quote(url, safe=string.punctuation) or _NO_URL
-    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{url} {date} {page_id} {digest.hex()}")
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": size}
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": f"<{name.urn}>",
+        "WARC-Record-ID": _urn(record_id),
         "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Profile": None if original is None else _REVISIT_PROFILE,
+        "WARC-Refers-To": original and _urn(original["record_id"]),
         "WARC-Payload-Digest": warc_format.sha1_label(digest),
         "Page-ID": page_id,
-        "Refers-To-Page-ID": original,
+        "Refers-To-Page-ID": original and original["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
     block = warc_format.header_block("HTTP/1.1 200 OK", http) + text
@@ -170,6 +179,19 @@ def read_archives(
     )
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The rows of ``read_archives``, with each revisit holding the payload that it stands for.
+
+    That payload is null if no record among them has it. Other rows stay as they are, and a page
+    with very many revisits is spread over tasks.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit).drop("payload"), records.where(~is_revisit)
+    revisited = keep_matching(others, revisits.select("payload_digest"))
+    payloads = revisited.groupBy("payload_digest").agg(F.max("payload").alias("payload"))
+    return others.unionByName(salted_join(revisits, payloads, ["payload_digest"], "left"))
+
+
 def _row(file: str, record: warc_format.Record) -> dict:
     row = {"file": file, "offset": record.offset, "frame_bytes": record.length}
     if record.error:

@@ -51,6 +51,12 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, request, con
 
     columns = "page_id payload_bytes payload_digest record_type refers_to payload".split()
     assert rows_of(records.select(*columns)) == rows_of(expected(*row) for row in rows)
+    (response,) = records.where("page_id = 99").selectExpr("headers['warc-record-id']").first()
+    referred = records.selectExpr("record_type", "headers['warc-refers-to']").distinct()
+    assert rows_of(referred) == [("response", None), ("revisit", response)]
+    restored = warc.restore_payloads(records).select("page_id", "payload")
+    assert rows_of(restored) == rows_of((n, (html or "").encode()) for n, _, html in rows)
+    assert warc.restore_payloads(records.where("page_id = 0")).first().payload is None
     archives = [file.read_bytes() for file in folder.glob("*.warc.zst")]
     assert len(archives) > (5 if is_huge else 1)
     assert any(archive.startswith(struct.pack("<I", 0x184D2A5D)) for archive in archives)
