@@ -7,10 +7,12 @@ group, pairs of groups are filtered, and only the survivors are expanded and ver
 A large family of near copies would still pair each member with every other. So groups are first
 paired with one hub per shingle, which connects most of a family in linear work. Then all remaining
 pairs are tried, but only those between different components: no other pair can change the result.
+``similar_pairs`` leaves out that saving, for those who need the links themselves.
 """
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,13 @@ _PROFILES = (
 ) + ", ".join(f"{name} long" for name in _SKETCH)
 
 
+class Links(NamedTuple):
+    """The linked pairs of distinct shingle sets, and the set that each document has."""
+
+    pairs: DataFrame
+    documents: DataFrame
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link documents whose Jaccard similarity reaches ``threshold``, and name the components.
 
@@ -74,6 +83,60 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return kept.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> Links:
+    """Every link behind ``similar_documents``, with copies of one set standing as one.
+
+    ``pairs`` has each linked pair of sets once: ``set_id``, the set's smallest ``doc_id`` and its
+    number of ``copies``, the same three with ``other_``, and their ``similarity``.
+
+    ``documents`` has one row per input row: ``doc_id``, ``set_id`` and ``n_links``, the number of
+    other rows that it is linked with, copies included. A row without words has a set id of its
+    own and no links. Set ids hold within one result only.
+
+    The work grows with the number of links, which is quadratic in the distinct members of a
+    family. Where components are enough, ``similar_documents`` is far cheaper.
+    """
+    exact = _checked_threshold(shingle_words, threshold)
+    for_pairs, for_documents = (scratch_folder(docs.sparkSession) for _ in Links._fields)
+    with scratch_scope():
+        profiles = _profiles(store_blocks(id_and_text(docs)), shingle_words, exact)
+        sets, members, count = _distinct_sets(profiles)
+        pairs = _with_overlap(profiles, _every_candidate(members, count, exact))
+        pairs = pairs.where(_reaches(F.col("overlap"), exact))
+        similarity = F.expr("overlap / (size + other_size - overlap) AS similarity")
+        pairs = store(pairs.select("row", "other_row", similarity))
+        pairs = pairs.withColumnsRenamed({"row": "set_id", "other_row": "other_set_id"})
+
+        sets = sets.withColumnRenamed("row", "set_id")
+        ends = sets.select("set_id", "first.doc_id", "copies")
+        pairs = join_lookup(pairs, ends, ["set_id"], max_rows=count)
+        pairs = join_lookup(pairs, _as_other(ends), ["other_set_id"], max_rows=count)
+        columns = *ends.columns, *_as_other(ends).columns, "similarity"
+        pairs = store(pairs.select(*columns), for_pairs)
+        return Links(pairs, store(_link_counts(profiles, sets, count, pairs), for_documents))
+
+
+def _link_counts(profiles: DataFrame, sets: DataFrame, count: int, pairs: DataFrame) -> DataFrame:
+    """Each row's set, and how many other rows have that set or one that is linked with it."""
+    partners = (
+        sets.selectExpr("set_id", "copies - 1 AS copies")
+        .union(pairs.select("set_id", "other_copies"))
+        .union(pairs.select("other_set_id", "copies"))
+    )
+    totals = partners.groupBy("set_id").agg(F.sum("copies").alias("n_links"))
+    of_set = join_lookup(sets.select("set_key", "set_id"), totals, ["set_id"], max_rows=count)
+    keyed = profiles.where("set_key IS NOT NULL").select("set_key", "doc_id")
+    linked = join_lookup(keyed, of_set, ["set_key"], max_rows=count)
+    alone = profiles.where("set_key IS NULL").selectExpr("doc_id", "row", "0L")
+    return linked.select("doc_id", "set_id", "n_links").union(alone)
+
+
+def _checked_threshold(width: int, similarity: float) -> Fraction:
+    if width < 1 or not 0 < similarity <= 1:
+        raise ValueError("shingle_words must be positive and threshold must lie in (0, 1]")
+    return Fraction(similarity).limit_denominator(1_000_000)
+
+
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
@@ -129,16 +192,17 @@ def _profile(width: int, threshold: Fraction, block: Block) -> pa.RecordBatch:
     )
 
 
-def _components(blocks: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Every row of the blocks with its component, and the ``kept_row`` that stands for that."""
-    if width < 1 or not 0 < similarity <= 1:
-        raise ValueError("shingle_words must be positive and threshold must lie in (0, 1]")
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
+def _profiles(blocks: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     totals = count_keys(blocks, lambda texts: _shingle_sets(width, texts)[0], bytes_per_key=7)
     counted = join_to_blocks(blocks, totals.select("block", "totals"))
-    profiles = store(map_blocks(counted, partial(_profile, width, threshold), _PROFILES))
+    return store(map_blocks(counted, partial(_profile, width, threshold), _PROFILES))
 
-    # Rows with equal sets are one member of their group, named after the foremost of them.
+
+def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The sets that may have links, the same sets as members of their groups, and their number.
+
+    Rows with equal sets are one member, named after the foremost of them.
+    """
     precedence = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "row")
     sets = profiles.where("set_key IS NOT NULL").groupBy("set_key")
     sets = sets.agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
@@ -146,8 +210,16 @@ def _components(blocks: DataFrame, width: int, similarity: float) -> DataFrame:
     count = sets.count()
     members = keep_matching(profiles.where("set_key IS NOT NULL"), sets.select("row"), count)
     members = store(members.select("row", "group_key", "size", "private", "prefix", *_SKETCH))
+    return sets, members, count
+
 
-    verify = partial(_verified, profiles.select("row", "size", "shared"), threshold)
+def _components(blocks: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Every row of the blocks with its component, and the ``kept_row`` that stands for that."""
+    threshold = _checked_threshold(width, similarity)
+    profiles = _profiles(blocks, width, threshold)
+    sets, members, count = _distinct_sets(profiles)
+
+    verify = partial(_verified, profiles, threshold)
     links = verify(_pairs_with_hubs(members, count, threshold))
     members = store(_with_component(members, count, links))
     links = links.union(verify(_pairs_across(members, count, threshold)))
@@ -265,6 +337,17 @@ def _pairs_across(members: DataFrame, count: int, threshold: Fraction) -> DataFr
     return join_lookup(halves, _as_other(led), ["other_leader"], "inner", count, may_link)
 
 
+def _every_candidate(members: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+    """Each pair of members that no filter rules out, once, be they of one group or of two."""
+    across = _pairs_across(members.withColumn("component", F.col("group_key")), count, threshold)
+    across = across.select(F.least("row", "other_row"), F.greatest("row", "other_row")).distinct()
+    members = members.drop("prefix")
+    may_link = F.expr("row < other_row") & _reaches(_overlap_by_sketch("", ""), threshold)
+    fellows = _as_other(members, "group_key")
+    within = join_lookup(members, fellows, ["group_key"], "inner", count, may_link)
+    return within.select("row", "other_row").union(across)
+
+
 def _overlap_by_sketch(surely: str, possibly: str) -> Column:
     """An upper bound on the overlap of two sets, or of any two members of two groups.
 
@@ -280,8 +363,15 @@ def _overlap_by_sketch(surely: str, possibly: str) -> Column:
     return F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
 
 
-def _verified(sets: DataFrame, threshold: Fraction, pairs: DataFrame) -> DataFrame:
-    """The links ``src``-``dst`` among pairs of ``row`` and ``other_row``, by their whole sets."""
+def _verified(profiles: DataFrame, threshold: Fraction, pairs: DataFrame) -> DataFrame:
+    """The links ``src``-``dst`` among pairs of ``row`` and ``other_row``."""
+    links = _with_overlap(profiles, pairs).where(_reaches(F.col("overlap"), threshold))
+    return store(links.selectExpr("row src", "other_row dst"))
+
+
+def _with_overlap(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs of ``row`` and ``other_row`` with the sizes and the ``overlap`` of their whole sets."""
+    sets = profiles.select("row", "size", "shared")
     pairs = store(pairs.select("row", "other_row"))
     count = pairs.count()
     ones = keep_matching(sets, pairs.select("row"), count)
@@ -289,4 +379,4 @@ def _verified(sets: DataFrame, threshold: Fraction, pairs: DataFrame) -> DataFra
     halves = salted_join(pairs, others, ["other_row"], max_facts=count)
     both = salted_join(halves, ones, ["row"], fact_keys=pairs, max_facts=count)
     overlap = F.array_size(F.array_intersect("shared", "other_shared")).cast("long")
-    return store(both.where(_reaches(overlap, threshold)).selectExpr("row src", "other_row dst"))
+    return both.withColumn("overlap", overlap)

@@ -1,6 +1,7 @@
-"""Components of near copies, against a comparison of all pairs."""
+"""Links and components of near copies, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,13 +11,17 @@ from tests.helpers import rows_of
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 
 
-def brute_force(rows, width, percent):
-    """Each row's number of shingles, and the numbers of the rows in its component."""
+def shingle_sets(rows, width):
     texts = [words_of(text, lower=True) for _, text in rows]
-    sets = [
+    return [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in texts
     ]
+
+
+def brute_force(rows, width, percent):
+    """Each row's number of shingles, and the numbers of the rows in its component."""
+    sets = shingle_sets(rows, width)
     components = [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         overlap = len(sets[one] & sets[other])
@@ -56,6 +61,52 @@ def test_components_are_exact(spark, request, width, percent, is_huge):
     )
 
 
+def one_group():
+    """Two sets of one size that differ only in their commonest shingle, and so share a prefix."""
+    body = prose(random.Random(5), 80)
+    endings = ["and that is all", "and that is it"]
+    texts = [f"{body} {ending}" for ending in endings] + endings * 3
+    return list(enumerate(texts, 1000))
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_every_link_is_listed_once_and_counted(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("small_limits")
+    rows = families() + one_group()
+
+    links = jaccard.similar_pairs(documents(spark, rows), 4, 0.85)
+
+    def similarity(one, other):
+        overlap, union = len(one & other), len(one | other)
+        return overlap / union if overlap and 100 * overlap >= 85 * union else None
+
+    sets = list(map(frozenset, shingle_sets(rows, 4)))
+    ids = {one: [row[0] for row, other in zip(rows, sets) if one == other] for one in sets}
+    ends = {one: (min(set(own) - {None}, default=None), len(own)) for one, own in ids.items()}
+    expected = Counter(
+        (frozenset([ends[one], ends[other]]), value)
+        for one, other in combinations(ends, 2)
+        if (value := similarity(one, other))
+    )
+    pairs = links.pairs.collect()
+    assert expected == Counter(
+        (frozenset([(p.doc_id, p.copies), (p.other_doc_id, p.other_copies)]), p.similarity)
+        for p in pairs
+    )
+    assert rows_of(links.documents.select("doc_id", "n_links")) == rows_of(
+        (row[0], sum(bool(similarity(one, other)) for other in sets) - bool(one))
+        for row, one in zip(rows, sets)
+    )
+    copies = Counter(row.set_id for row in links.documents.collect())
+    assert all(copies[p.set_id] == p.copies for p in pairs)
+    assert all(copies[p.other_set_id] == p.other_copies for p in pairs)
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert [rows.count() for rows in jaccard.similar_pairs(documents(spark, []))] == [0, 0]
+
+
 def test_the_lowest_id_of_each_component_stays_with_all_its_columns(spark):
     rows = families()
     docs = documents(spark, rows)
