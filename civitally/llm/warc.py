@@ -8,6 +8,7 @@ import re
 import string
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -30,6 +31,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *([0-9]{1,18})\b", re.IGNORECASE)
 _BATCH_BYTES = 4 << 20
+_RENAMES_AT_ONCE = 32
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -75,10 +77,19 @@ def write_archives(
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(
         folder, compression="none", lineSep=warc_format.EMPTY_SKIPPABLE_FRAME.decode()
     )
-    written = SharedPath(pages.sparkSession, folder)
-    for name in written.child_names():
-        if name.endswith(".txt"):
-            (written / name).rename_to(written / (name.removesuffix(".txt") + SUFFIX))
+    _name_as_archives(SharedPath(pages.sparkSession, folder))
+
+
+def _name_as_archives(folder: SharedPath) -> None:
+    """Replace the text writer's suffix. Each rename waits for the store, so many run at once."""
+    stems = [name.removesuffix(".txt") for name in folder.child_names() if name.endswith(".txt")]
+
+    def rename_share(first: int) -> None:
+        for stem in stems[first::_RENAMES_AT_ONCE]:
+            (folder / f"{stem}.txt").rename_to(folder / f"{stem}{SUFFIX}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename_share, range(min(len(stems), _RENAMES_AT_ONCE))))
 
 
 def _with_originals(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
