@@ -10,6 +10,7 @@ Repeated rows with words are copies, of which one stays. An empty table stays em
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from civitally.llm.decontamination import decontaminate
 from civitally.llm.jaccard import drop_near_copies
 from civitally.llm.packing import pack_documents
 from civitally.llm.sanitisation import sanitise
+from civitally.llm.stages import run_stages
 from civitally.llm.toxicity import drop_toxic
 from civitally.session import build_session
 from civitally.storage.scratch import scratch_folder, scratch_scope
@@ -76,9 +78,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the packed pieces, or keep every stage's result and print how many rows each has."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per table")
-    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output)
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="new folder for the packed pieces")
+    target.add_argument("--work-dir", help="folder for every stage's result; a rerun goes on there")
+    args = parser.parse_args(argv)
+    if args.work_dir is None:
+        run(build_session(), args.data_dir).write.parquet(args.output)
+        return
+    for name, rows in run_stages(build_session(), STAGES, args.data_dir, args.work_dir).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
