@@ -24,8 +24,9 @@ _STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
-# What a page with a bare fraction or exponent must hold somewhere.
-_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+# What a page with a bare fraction or exponent must hold somewhere. The closing delimiter keeps the
+# seconds of a quoted time, which nearly every page has, from passing for one.
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE][0-9eE+-]*+\s*+[,\]}]"
 # From the last match on: all up to the next number outside a string, and that number.
 _NEXT_NUMBER = (
     r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'

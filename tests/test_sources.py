@@ -80,6 +80,17 @@ def test_numbers_keep_their_own_spelling(spark):
     assert found.orderBy("position").select("latitude", "descriptor").collect() == expected
 
 
+def test_only_pages_with_bare_fractions_are_rewritten(spark):
+    quoted = ['"2025-03-03T01:26:13.000"', '"-38.32"', "12"]
+    bare = ["1.5", " -1.5E+3\n", "1e-9 ", "[0,2.50]", '0.1,"b":1']
+    bodies = [(200, f'[{{"a":{value}}}]') for value in quoted + bare]
+
+    parsed = pages._with_objects(spark.createDataFrame(bodies, "http_status int, body string"))
+
+    expected = [(False, None)] * len(quoted) + [(True, None)] * len(bare)
+    assert parsed.select("has_fractions", "failure").collect() == expected
+
+
 def test_one_bad_page_voids_its_day_and_is_reported(spark, caplog):
     source = api_pages(spark, [(1, 200, body(text(1))), (1, 500, "[]"), (2, 399, body(text(2)))])
 
