@@ -1,10 +1,12 @@
 """Insert-if-absent as joins: a stored key wins, and within a batch the first arrival."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.functions.numbers import any_of
 from civitally.operators.frames import top_per_group
 from civitally.operators.joins import fits_broadcast
 from civitally.schemas import KEY
@@ -24,21 +26,40 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return top_per_group(rows, [KEY], ["arrival"], 1).drop("rank")
 
 
-def distinct_keys(stored: DataFrame) -> DataFrame:
-    """The non-null keys of a table, once each, so that no key is hot in a join against them."""
-    return stored.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+def distinct_keys(stored: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """The non-null keys of a table, once each, so that no key is hot in a join against them.
+
+    Each of the boolean columns ``flags`` is true for a key if it is true in any of its rows.
+    """
+    keys = stored.select(KEY, *flags).where(F.col(KEY).isNotNull())
+    if not flags:
+        return keys.distinct()
+    return keys.groupBy(KEY).agg(*(F.bool_or(flag).alias(flag) for flag in flags))
 
 
-def new_rows(rows: DataFrame, stored: DataFrame, span: KeySpan | None = None) -> DataFrame:
+def new_rows(
+    rows: DataFrame, stored: DataFrame, span: KeySpan | None = None, held_by: Sequence[str] = ()
+) -> DataFrame:
     """The first arrival of each key of ``rows`` that ``stored`` does not hold.
 
     Only the key column of ``stored`` is read. With ``span``, row groups outside the batch's key
     range are skipped, and a small batch is sent to the table, so that a daily load shuffles
     none of the history. Otherwise one shuffle by key serves both steps.
+
+    ``stored`` may unite several tables, each with a boolean column in ``held_by`` that marks its
+    rows. A key is then new unless all of them hold it, and those columns say which ones do.
     """
     if span is not None:
         stored = stored.where(F.col(KEY).between(span.lowest, span.highest))
         if fits_broadcast(rows.sparkSession, span.rows):
-            known = distinct_keys(stored.join(F.broadcast(rows.select(KEY)), KEY, "left_semi"))
-            return first_arrivals(rows.join(F.broadcast(known), KEY, "left_anti"))
-    return first_arrivals(rows).join(distinct_keys(stored), KEY, "left_anti")
+            offered = stored.join(F.broadcast(rows.select(KEY)), KEY, "left_semi")
+            known = F.broadcast(distinct_keys(offered, held_by))
+            return first_arrivals(_without_known(rows, known, held_by))
+    return _without_known(first_arrivals(rows), distinct_keys(stored, held_by), held_by)
+
+
+def _without_known(rows: DataFrame, known: DataFrame, held_by: Sequence[str]) -> DataFrame:
+    if not held_by:
+        return rows.join(known, KEY, "left_anti")
+    compared = rows.join(known, KEY, "left").fillna(False, list(held_by))
+    return compared.where(any_of(~F.col(flag) for flag in held_by))

@@ -7,13 +7,14 @@ change, so running a load again, whole or after a stop, adds only what is still
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civitally.functions.clock import created_day
 from civitally.functions.periods import DEFAULT_PARTITION_MODE, checked_mode
 from civitally.operators.cleaning import mark_rejects
 from civitally.operators.frames import union_all
+from civitally.operators.joins import fits_broadcast
 from civitally.operators.keys import KeySpan, distinct_keys, new_rows
 from civitally.plans.layout import arrange_load
 from civitally.schemas import COMPLAINT, FIELDS, KEY, LOADED_COMPLAINT
@@ -31,6 +32,19 @@ class RejectedRowsError(ValueError):
     """A batch that holds rows no table can store was offered without setting them aside."""
 
 
+def _measures() -> list[Column]:
+    return [
+        F.count("*").alias("total"),
+        F.min(KEY).alias("lowest"),
+        F.max(KEY).alias("highest"),
+        F.count("reject_reason").alias("rejected"),
+    ]
+
+
+def _held_by(table: Table) -> str:
+    return f"held_by_{table.name}"
+
+
 @dataclass(frozen=True)
 class Batch:
     """Clean rows ready to load: the six fields, their ``arrival`` and their ``reject_reason``."""
@@ -40,16 +54,21 @@ class Batch:
     rejected: int
 
     @classmethod
-    def measure(cls, marked_rows: DataFrame) -> "Batch":
-        """A batch of rows from ``mark_rejects`` that are cheap to read again."""
-        measures = F.count("*"), F.min(KEY), F.max(KEY), F.count("reject_reason")
-        total, lowest, highest, rejected = marked_rows.agg(*measures).first()
-        return cls(marked_rows, KeySpan(total, lowest, highest), rejected)
+    def measure(cls, marked_rows: DataFrame, observed: Observation | None = None) -> "Batch":
+        """A batch of rows from ``mark_rejects`` that are cheap to read again.
+
+        They are read to measure them, unless that was ``observed`` while they were written.
+        """
+        found = observed.get if observed else marked_rows.agg(*_measures()).first()
+        span = KeySpan(found["total"], found["lowest"], found["highest"])
+        return cls(marked_rows, span, found["rejected"])
 
     @classmethod
     def stage(cls, clean_rows: DataFrame) -> "Batch":
         """Store the rows, so that the source is read and parsed once for all targets."""
-        return cls.measure(materialize(mark_rejects(clean_rows)))
+        observed = Observation()
+        stored = materialize(mark_rejects(clean_rows).observe(observed, *_measures()))
+        return cls.measure(stored, observed)
 
     @property
     def rejects(self) -> DataFrame:
@@ -66,6 +85,26 @@ class Batch:
         return new_rows(self.rows, table.read(), self.span)
 
 
+class _ComparedBatch(Batch):
+    """The first arrivals that one of several tables lacks, marked with the tables that hold them.
+
+    The marks date from the comparison, so the batch is good for one load into each table.
+    """
+
+    @classmethod
+    def of(cls, batch: Batch, *tables: Table) -> "_ComparedBatch":
+        flags = [_held_by(table) for table in tables]
+        stored = union_all(
+            table.read().select(KEY, *(F.lit(f == _held_by(table)).alias(f) for f in flags))
+            for table in tables
+        )
+        lacking = materialize(new_rows(batch.rows, stored, batch.span, flags))
+        return cls(lacking, batch.span, batch.rejected)
+
+    def new_to(self, table: Table) -> DataFrame:
+        return self.rows.where(~F.col(_held_by(table)))
+
+
 @dataclass(frozen=True)
 class Inserted:
     """The rows that each table took, as read from it."""
@@ -106,9 +145,15 @@ def insert_ignore(table: Table, batch: Batch, load_id: str | None = None) -> Dat
 def load_both(
     warehouse: Warehouse, batch: Batch, partition_mode: str = DEFAULT_PARTITION_MODE
 ) -> Inserted:
-    """Load rows that carry a ``load_date`` into the keyed table, then the partitioned one."""
+    """Load rows that carry a ``load_date`` into the keyed table, then the partitioned one.
+
+    A batch that is too large to broadcast has to be shuffled whole, which is done once for both.
+    """
     partitioned, keyed = create_partitioned(warehouse, partition_mode), create_keyed(warehouse)
-    return Inserted(insert_ignore(keyed, batch), insert_ignore(partitioned, batch))
+    with scratch_scope():
+        if not fits_broadcast(warehouse.spark, batch.span.rows):
+            batch = _ComparedBatch.of(batch, keyed, partitioned)
+        return Inserted(insert_ignore(keyed, batch), insert_ignore(partitioned, batch))
 
 
 def resume_partitioned_load(warehouse: Warehouse, keyed: DataFrame | None = None) -> DataFrame:

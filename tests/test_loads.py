@@ -5,8 +5,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from civitally import settings
 from civitally.operators.cleaning import clean
+from civitally.operators.keys import KeySpan
 from civitally.plans import backfill, checking, daily, loading, modelling
+from civitally.storage.scratch import materialize
 from civitally.storage.warehouse import KEYED_TABLE, PARTITIONED_TABLE, Warehouse
 from tests.helpers import (
     Stopped,
@@ -18,6 +21,7 @@ from tests.helpers import (
     plan_of,
     raw_records,
     rows_of,
+    rows_scanned,
     stop_before_commit,
     text,
 )
@@ -199,6 +203,84 @@ def test_a_backfill_gives_each_table_what_it_lacks_once(spark, warehouse):
         backfill.backfill(warehouse, records, date(2025, 5, 1), None, RUN_TS)
 
 
+def test_a_batch_is_measured_while_it_is_staged(spark):
+    records = materialize(raw_records(spark, [text(key) for key in range(100)]))
+
+    assert rows_scanned(spark, lambda: loading.Batch.stage(clean(records))) == 100
+
+
+@pytest.mark.parametrize(
+    ("rows", "span", "rejected"),
+    [
+        ([], KeySpan(0, None, None), 0),
+        ([complaint(None)], KeySpan(1, None, None), 1),
+        ([complaint(7), complaint(7, kind=None), complaint(2, kind=TOO_LONG)], KeySpan(3, 2, 7), 1),
+    ],
+)
+def test_a_staged_batch_knows_its_span_and_its_rejects(spark, rows, span, rejected):
+    batch = loading.Batch.stage(complaints(spark, rows).withColumn("arrival", F.lit(1)))
+
+    assert (batch.span, batch.rejected) == (span, rejected)
+
+
+def test_a_large_batch_is_read_once_for_both_tables(spark, warehouse, configure):
+    configure(settings.BROADCAST_ROWS.key, 0)
+    day, stored = date(2025, 5, 6), [complaint(key) for key in range(98)]
+    warehouse.keyed.append(complaints(spark, stored))
+    warehouse.partitioned.replace(loaded(spark, [(row, day) for row in stored]), "week")
+    records = raw_records(spark, [text(key) for key in range(100)])
+    batch = loading.Batch.stage(clean(records).withColumn("load_date", F.lit(day)))
+
+    scanned = rows_scanned(spark, lambda: loading.load_both(warehouse, batch))
+
+    # The batch, and for each table its keys and the two rows that it takes.
+    assert scanned == 100 + 2 * (98 + 2)
+    assert warehouse.keyed.read().count() == warehouse.partitioned.read().count() == 100
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_backfill_of_any_size_copes_with_null_and_repeated_keys(
+    spark, warehouse, configure, broadcast_rows
+):
+    configure(settings.BROADCAST_ROWS.key, broadcast_rows)
+    days = date(2025, 5, 5), date(2025, 5, 6)
+    warehouse.keyed.append(complaints(spark, [complaint(key, kind="Old") for key in (1, 2, None)]))
+    stored = [(complaint(key, kind="Old"), date(2020, 1, 1)) for key in (1, 3, 3, None)]
+    warehouse.partitioned.replace(loaded(spark, stored), "week")
+    unusable = [text(None), text(4, kind=TOO_LONG), text(4, descriptor=None)]
+    first = [text(key, kind="First") for key in (1, 2, 3, 4)]
+    repeats = [text(key, "2025-05-06", "Later") for key in (1, 2, 3, 4)]
+    records = raw_records(spark, [*unusable, *first, *repeats])
+
+    report = backfill.backfill(warehouse, records, *days, RUN_TS)
+
+    def types(table):
+        return rows_of(table.read().select("unique_key", "complaint_type"))
+
+    in_both = [(1, "Old"), (4, "First"), (None, "Old")]
+    assert rows_of(report) == [(days[0], 4, 2, 2), (days[1], 0, 0, 0)]
+    assert types(warehouse.keyed) == rows_of([*in_both, (2, "Old"), (3, "First")])
+    assert types(warehouse.partitioned) == rows_of([*in_both, (2, "First"), (3, "Old"), (3, "Old")])
+
+
+def test_a_large_load_refuses_rejects_and_goes_on_after_a_stop(spark, warehouse, configure):
+    configure(settings.BROADCAST_ROWS.key, 0)
+    records = raw_records(spark, [text(1), text(2), text(2), text(3, kind=TOO_LONG)])
+    batch = loading.Batch.stage(clean(records).withColumn("load_date", F.lit(date(2025, 5, 6))))
+
+    def run():
+        inserted = loading.load_both(warehouse, batch.accepted)
+        return inserted.keyed.count(), inserted.partitioned.count()
+
+    with pytest.raises(loading.RejectedRowsError):
+        loading.load_both(warehouse, batch)
+    with stop_before_commit(PARTITIONED_TABLE), pytest.raises(Stopped):
+        run()
+
+    assert (run(), run()) == ((0, 2), (0, 0))
+    assert rows_of(warehouse.keyed.read()) == [complaint(1), complaint(2)]
+
+
 def test_resuming_appends_what_the_partitioned_table_lacks(spark, warehouse):
     keyed = [complaint(1), complaint(2, kind=None), complaint(3, created=None)]
     warehouse.keyed.append(complaints(spark, keyed))
