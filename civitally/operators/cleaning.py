stream_catchup_load: read, parse and cache each landed line once

Symptom: Every batch was parsed twice and cached twice, as text for the audit and typed for the load, and two jobs raced to fill the cache.
Evidence: On 0.04 GB the plans held 19 cache scans, a batch's two caches came to 88 MB, and the race read about 84,000 landed rows a second time.
Fix: One pass parses each line and notes its fate, and only that is cached. The audit fills the cache before anything else reads it, and cleaning takes the parsed values. The daily summary stream shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 660 -> 636 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 6.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 3312 -> 2155 s, shuffle 4.07 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 47.56 -> 36.88 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 681 -> 544 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 6.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -49,8 +49,14 @@ def drop_incomplete(records: DataFrame) -> DataFrame:
     return records.where(~lacks_field())
 
 
-def coerce_types(records: DataFrame) -> DataFrame:
-    """Parse key, time and coordinates in place; each failure becomes null on its own."""
+def coerce_types(records: DataFrame, parsed: bool = False) -> DataFrame:
+    """Parse key, time and coordinates in place; each failure becomes null on its own.
+
+    Records already ``parsed`` by ``with_parsed`` take those values, and need not have the text.
+    """
+    if parsed:
+        renamed = {f"parsed_{name}": name for name in PARSERS}
+        return records.drop(*PARSERS).withColumnsRenamed(renamed)
     return with_columns_once(records, {name: parse(name) for name, parse in PARSERS.items()})
 
 
@@ -67,11 +73,16 @@ def is_unparsable(*names: str) -> Column:
     return F.expr(" OR ".join(failed))
 
 
-def clean(records: DataFrame, keep: Sequence[str] = ("arrival",)) -> DataFrame:
+def clean(
+    records: DataFrame, keep: Sequence[str] = ("arrival",), parsed: bool = False
+) -> DataFrame:
     """The typed rows whose six fields are all present and parse, with the ``keep`` columns.
 
     Labels, repeated keys and impossible coordinates stay: loads and checks deal with those.
+    Records already ``parsed`` by ``with_parsed`` are not parsed again.
     """
+    if parsed:
+        return drop_incomplete(require_fields(coerce_types(records, parsed=True), keep))
     return drop_incomplete(coerce_types(drop_incomplete(require_fields(records, keep))))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitally.functions.labels import refused_label
+from civitally.functions.parsing import PARSERS
 from civitally.models.marts import TYPE_AND_DAY, daily_counts
 from civitally.models.staging import fold_type
 from civitally.operators.cleaning import (
@@ -24,6 +25,7 @@ from civitally.operators.cleaning import (
     is_unparsable,
     lacks_field,
     mark_rejects,
+    require_fields,
     with_parsed,
 )
 from civitally.plans.loading import Batch, create_keyed, insert_ignore, quarantine_rejects
@@ -31,6 +33,7 @@ from civitally.schemas import COMPLAINT, FIELDS, KEY, RAW_RECORD
 from civitally.session import concurrently
 from civitally.sources.landing import CORRUPT_LINE, SOURCE_FILE
 from civitally.storage.merges import Totals
+from civitally.storage.tables import Table
 from civitally.storage.warehouse import KEYED_TABLE, Warehouse
 from civitally.streaming.runner import StreamJob
 
@@ -42,8 +45,8 @@ _COUNTED = StructType([COMPLAINT[name] for name in (KEY, "created_date", "compla
 _log = logging.getLogger(__name__)
 
 
-def _audit(landed: DataFrame) -> DataFrame:
-    """Per file, its records by fate, and the fields that none of its readable records fills."""
+def _judge(landed: DataFrame) -> DataFrame:
+    """Each line with its fate, the fields that it fills, and parsed values in place of text."""
     is_corrupt = F.col(CORRUPT_LINE).isNotNull()
     fate = (
         F.when(is_corrupt, "corrupt")
@@ -51,45 +54,58 @@ def _audit(landed: DataFrame) -> DataFrame:
         .when(refused_label().isNotNull(), "rejected")
         .otherwise("accepted")
     )
+    fills = {f"fills_{name}": ~is_corrupt & F.col(name).isNotNull() for name in FIELDS}
+    records = require_fields(landed, keep=("arrival", SOURCE_FILE, CORRUPT_LINE))
+    return with_parsed(records).withColumns({"fate": fate, **fills}).drop(*PARSERS)
+
+
+def _audit(lines: DataFrame) -> DataFrame:
+    """Per file, its records by fate, and the fields that none of its readable records fills."""
     fates = ("corrupt", "dropped", "rejected", "accepted")
-    files = with_parsed(landed).withColumn("fate", fate).groupBy(SOURCE_FILE)
-    counts = files.agg(
+    counts = lines.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("records"),
         *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
-        *(F.count_if(~is_corrupt & F.col(name).isNotNull()).alias(name) for name in FIELDS),
+        *(F.count_if(f"fills_{name}").alias(name) for name in FIELDS),
     )
     absent = (F.when((F.col(name) == 0) & F.expr("records > corrupt"), name) for name in FIELDS)
     return counts.select(SOURCE_FILE, "records", *fates, F.concat_ws(",", *absent).alias("missing"))
 
 
-def _account_for(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> None:
-    job, batch = batch_id.rpartition("-")[0], F.lit(batch_id).alias("batch")
-    audits, kept = warehouse.table(f"{job}_audit"), warehouse.table(f"{job}_corrupt_lines")
-    audit = audits.append(_audit(landed).select(batch, "*"), batch_id)
+def _job_table(warehouse: Warehouse, batch_id: str, kind: str) -> Table:
+    job = batch_id.rpartition("-")[0]
+    return warehouse.table(f"{job}_{kind}")
+
+
+def _account_for(warehouse: Warehouse, lines: DataFrame, audit: DataFrame, batch_id: str) -> None:
+    """Keep the corrupt lines and report the incomplete files that a batch's audit shows."""
     corrupt, incomplete = audit.agg(F.sum("corrupt"), F.count_if(F.col("missing") != "")).first()
     if corrupt:
-        lines = landed.where(F.col(CORRUPT_LINE).isNotNull())
-        kept.append(lines.select(batch, SOURCE_FILE, CORRUPT_LINE).hint("rebalance"), batch_id)
+        kept, batch = _job_table(warehouse, batch_id, "corrupt_lines"), F.lit(batch_id)
+        texts = lines.select(batch.alias("batch"), SOURCE_FILE, CORRUPT_LINE)
+        kept.append(texts.where(F.col(CORRUPT_LINE).isNotNull()).hint("rebalance"), batch_id)
         _log.warning("%s: %d corrupt lines are kept in %s", batch_id, corrupt, kept.name)
     if incomplete:
+        audits = _job_table(warehouse, batch_id, "audit")
         _log.error("%s: %d files wholly lack a field; see %s", batch_id, incomplete, audits.name)
 
 
 @contextmanager
 def _cleaned(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> Iterator[Batch]:
     """The clean rows of a batch, parsed once. A stream never ends, so it uses no scratch files."""
-    landed.persist()
-    marked = mark_rejects(clean(landed.where(F.col(CORRUPT_LINE).isNull()))).persist()
+    audits = _job_table(warehouse, batch_id, "audit")
+    lines = _judge(landed).persist()
     try:
+        # The audit fills the cache alone. Jobs that raced to fill it would each read the files.
+        audit = audits.append(_audit(lines).select(F.lit(batch_id).alias("batch"), "*"), batch_id)
+        marked = mark_rejects(clean(lines.where(F.col(CORRUPT_LINE).isNull()), parsed=True))
         batch, _ = concurrently(
             warehouse.spark,
             lambda: Batch.measure(marked),
-            lambda: _account_for(warehouse, landed, batch_id),
+            lambda: _account_for(warehouse, lines, audit, batch_id),
         )
         yield batch
     finally:
-        marked.unpersist()
-        landed.unpersist()
+        lines.unpersist()
 
 
 def _load(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs end with the same table wherever batches are cut, and despite a stop."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 
@@ -8,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from civitally import settings
+from civitally.functions.parsing import PARSERS, parse_key
 from civitally.plans.loading import QUARANTINE_TABLE
 from civitally.queries import streams_sql
+from civitally.schemas import KEY, RAW_RECORD
 from civitally.sources.datasets import read_dataset
 from civitally.sources.landing import LandingZone, deliveries
 from civitally.streaming.aggregates import QUALITY_MONITOR, TYPE_MART, WEEK_COUNTS
@@ -89,6 +92,67 @@ def test_the_load_takes_only_new_files_and_accounts_for_every_line(spark, wareho
     assert rows_of(audit) == [(2, 0, 0, 1, 1, ""), (2, 1, 1, 0, 0, "descriptor")]
 
 
+@pytest.mark.parametrize("job", [KEYED_LOAD, DAILY_SUMMARY], ids=lambda job: job.name)
+def test_a_line_is_read_and_parsed_once_and_then_released(spark, warehouse, monkeypatch, job):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(key):
+        parsed.add(1)
+        return key
+
+    monkeypatch.setitem(PARSERS, KEY, lambda name: counted(parse_key(name)))
+    zone = zone_for(job, warehouse, "json")
+    zone.land(raw_records(spark, [text(key) for key in range(20)]).coalesce(2))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    query = job.start(warehouse, zone.stream())
+    query.awaitTermination()
+
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 20
+    assert parsed.value == 20
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (KEYED_LOAD, [complaint(1, kind=""), complaint(2, kind="A" + " " * 99)]),
+        (DAILY_SUMMARY, [("", NOON.date(), 1), ("a" + " " * 99, NOON.date(), 1)]),
+    ],
+    ids=["keyed_load", "daily_summary"],
+)
+def test_unusable_lines_are_audited_and_claim_no_key(spark, warehouse, tmp_path, job, expected):
+    def line(arrival, row, fetch_date="2025-05-06"):
+        return json.dumps(dict(zip(RAW_RECORD.names, (arrival, fetch_date, *row))))
+
+    # Made-up deliveries. The first line is corrupt in its fetch date alone, which no load uses.
+    files = [
+        [line(1, text(1), fetch_date="soon"), '{"arrival": 2, "unique_'],
+        [line(3, text(None, lat="north")), line(4, text(1, lat="1e999", descriptor=None))],
+        [line(5, text(1, created=None)), line(6, text("x", created=None))],
+        [""],
+        [line(7, text(1, descriptor="x" * 101)), line(8, text(1, kind="")), line(9, text("01"))],
+        [line(10, text(1)), line(11, text(2, kind="A" + " " * 120))],
+    ]
+    zone, landing = zone_for(job, warehouse, "json"), tmp_path / "warehouse" / "landing"
+    landing.mkdir(parents=True)
+    for number, lines in enumerate(files):
+        (landing / f"{number}.json").write_text("\n".join(lines) + "\n")
+        job.catch_up(warehouse, zone.stream())
+
+    audit = warehouse.table(f"{job.name}_audit").read().orderBy("batch")
+    assert rows_of(job.read(warehouse)) == expected
+    assert audit.drop("batch", "source_file").collect() == [
+        (2, 2, 0, 0, 0, ""),
+        (2, 0, 2, 0, 0, ""),
+        (2, 0, 2, 0, 0, "created_date"),
+        (3, 0, 0, 1, 2, ""),
+        (2, 0, 0, 0, 2, ""),
+    ]
+    assert warehouse.table(f"{job.name}_corrupt_lines").read().count() == 2
+
+
 def test_a_job_without_a_quarantine_stops_at_a_corrupt_line(spark, warehouse, tmp_path):
     zone = zone_for(TYPE_MART, warehouse, "json")
     zone.land(complaints(spark, [complaint(1)]))
