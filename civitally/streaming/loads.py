stream_daily_summary: take a batch's totals from its audit pass

Symptom: After auditing a batch, the stream scanned it again for its size and key range, and read back the audit that it had just written.
Evidence: On 0.04 GB these two jobs were 8 of the run's 32 stages, and each batch paid for a full extra pass over its cache.
Fix: The totals are observed while the audit is written. A batch repeated after a stop, whose audit is stored already, reads them as before. The keyed load stream shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 483 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 2285 -> 1651 s, shuffle 2.01 -> 2.01 GB, spill 0.21 -> 0.00 GB, read 25.26 -> 14.17 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 584 -> 425 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.36 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -12,7 +12,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,16 +59,36 @@ def _judge(landed: DataFrame) -> DataFrame:
     return with_parsed(records).withColumns({"fate": fate, **fills}).drop(*PARSERS)
 
 
-def _audit(lines: DataFrame) -> DataFrame:
-    """Per file, its records by fate, and the fields that none of its readable records fills."""
+def _faults() -> list[Column]:
+    """Over an audit, the number of corrupt lines and that of files which lack a field."""
+    incomplete = F.count_if(F.col("missing") != "")
+    return [F.sum("corrupt").alias("corrupt"), incomplete.alias("incomplete")]
+
+
+def _audit(lines: DataFrame, totals: Observation) -> DataFrame:
+    """Per file, its records by fate, and the fields that none of its readable records fills.
+
+    Writing it also gives ``totals`` the batch's faults and what ``Batch.measure`` needs.
+    """
     fates = ("corrupt", "dropped", "rejected", "accepted")
+    clean_key = F.when(F.col("fate").isin("rejected", "accepted"), F.col(f"parsed_{KEY}"))
     counts = lines.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("records"),
         *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
         *(F.count_if(f"fills_{name}").alias(name) for name in FIELDS),
+        F.min(clean_key).alias("lowest"),
+        F.max(clean_key).alias("highest"),
     )
     absent = (F.when((F.col(name) == 0) & F.expr("records > corrupt"), name) for name in FIELDS)
-    return counts.select(SOURCE_FILE, "records", *fates, F.concat_ws(",", *absent).alias("missing"))
+    files = counts.withColumn("missing", F.concat_ws(",", *absent)).observe(
+        totals,
+        F.coalesce(F.sum(F.col("rejected") + F.col("accepted")), F.lit(0)).alias("total"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        *_faults(),
+    )
+    return files.select(SOURCE_FILE, "records", *fates, "missing")
 
 
 def _job_table(warehouse: Warehouse, batch_id: str, kind: str) -> Table:
@@ -76,9 +96,16 @@ def _job_table(warehouse: Warehouse, batch_id: str, kind: str) -> Table:
     return warehouse.table(f"{job}_{kind}")
 
 
-def _account_for(warehouse: Warehouse, lines: DataFrame, audit: DataFrame, batch_id: str) -> None:
+def _account_for(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    audit: DataFrame,
+    batch_id: str,
+    observed: Observation | None,
+) -> None:
     """Keep the corrupt lines and report the incomplete files that a batch's audit shows."""
-    corrupt, incomplete = audit.agg(F.sum("corrupt"), F.count_if(F.col("missing") != "")).first()
+    faults = observed.get if observed else audit.agg(*_faults()).first()
+    corrupt, incomplete = faults["corrupt"], faults["incomplete"]
     if corrupt:
         kept, batch = _job_table(warehouse, batch_id, "corrupt_lines"), F.lit(batch_id)
         texts = lines.select(batch.alias("batch"), SOURCE_FILE, CORRUPT_LINE)
@@ -92,16 +119,19 @@ def _account_for(warehouse: Warehouse, lines: DataFrame, audit: DataFrame, batch
 @contextmanager
 def _cleaned(warehouse: Warehouse, landed: DataFrame, batch_id: str) -> Iterator[Batch]:
     """The clean rows of a batch, parsed once. A stream never ends, so it uses no scratch files."""
-    audits = _job_table(warehouse, batch_id, "audit")
+    audits, totals = _job_table(warehouse, batch_id, "audit"), Observation()
+    # The audit of a repeated batch is not written again, so its totals have to be read.
+    observed = None if batch_id in audits.load_names else totals
     lines = _judge(landed).persist()
     try:
+        files = _audit(lines, totals).select(F.lit(batch_id).alias("batch"), "*")
         # The audit fills the cache alone. Jobs that raced to fill it would each read the files.
-        audit = audits.append(_audit(lines).select(F.lit(batch_id).alias("batch"), "*"), batch_id)
+        audit = audits.append(files, batch_id)
         marked = mark_rejects(clean(lines.where(F.col(CORRUPT_LINE).isNull()), parsed=True))
         batch, _ = concurrently(
             warehouse.spark,
-            lambda: Batch.measure(marked),
-            lambda: _account_for(warehouse, lines, audit, batch_id),
+            lambda: Batch.measure(marked, observed),
+            lambda: _account_for(warehouse, lines, audit, batch_id, observed),
         )
         yield batch
     finally:

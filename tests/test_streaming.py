@@ -14,7 +14,8 @@ from civitally.plans.loading import QUARANTINE_TABLE
 from civitally.queries import streams_sql
 from civitally.schemas import KEY, RAW_RECORD
 from civitally.sources.datasets import read_dataset
-from civitally.sources.landing import LandingZone, deliveries
+from civitally.sources.landing import CORRUPT_LINE, SOURCE_FILE, LandingZone, deliveries
+from civitally.storage.scratch import materialize
 from civitally.streaming.aggregates import QUALITY_MONITOR, TYPE_MART, WEEK_COUNTS
 from civitally.streaming.bursts import LOCATION_BURSTS
 from civitally.streaming.loads import DAILY_SUMMARY, KEYED_LOAD
@@ -27,6 +28,7 @@ from tests.helpers import (
     duckdb_over,
     raw_records,
     rows_of,
+    rows_scanned,
     stop_before_commit,
     text,
 )
@@ -153,6 +155,46 @@ def test_unusable_lines_are_audited_and_claim_no_key(spark, warehouse, tmp_path,
     assert warehouse.table(f"{job.name}_corrupt_lines").read().count() == 2
 
 
+def test_a_batch_takes_its_totals_from_the_pass_that_audits_it(spark, warehouse):
+    records = raw_records(spark, [text(key) for key in range(50)]).coalesce(1)
+    origin = {SOURCE_FILE: F.col(KEY), CORRUPT_LINE: F.lit(None).cast("string")}
+    landed = materialize(records.withColumns(origin))
+
+    scanned = rows_scanned(spark, lambda: DAILY_SUMMARY.write_batch(warehouse, landed, "job-0"))
+
+    # The landed rows, the new keys, and one cached block for the audit, the lookup and the load.
+    assert scanned <= 50 + 50 + 3
+    assert rows_of(DAILY_SUMMARY.read(warehouse)) == [("noise", NOON.date(), 50)]
+
+
+def test_repeats_of_the_lowest_and_highest_key_of_a_batch_count_once(spark, warehouse):
+    zone = zone_for(DAILY_SUMMARY, warehouse)
+    zone.land(raw_records(spark, [text(-5), text(100)]))
+    DAILY_SUMMARY.catch_up(warehouse, zone.stream())
+    zone.land(raw_records(spark, [text(-5), text(9), text(None)], first_arrival=3))
+    zone.land(raw_records(spark, [text(9), text(100), text("x")], first_arrival=6))
+
+    DAILY_SUMMARY.catch_up(warehouse, zone.stream())
+
+    assert rows_of(DAILY_SUMMARY.read(warehouse)) == [("noise", NOON.date(), 3)]
+
+
+def test_a_batch_stopped_after_its_audit_still_keeps_its_bad_lines(spark, warehouse, tmp_path):
+    zone = zone_for(KEYED_LOAD, warehouse, "json")
+    zone.land(raw_records(spark, [text(1), text(2, kind="x" * 101)]).coalesce(1))
+    # A made-up line that was cut off in transit.
+    (tmp_path / "warehouse" / "landing" / "cut.json").write_text('{"unique_')
+    kept = "keyed_load_corrupt_lines"
+
+    with stop_before_commit(kept, OSError), pytest.raises(StreamingQueryException):
+        KEYED_LOAD.catch_up(warehouse, zone.stream())
+    KEYED_LOAD.catch_up(warehouse, zone.stream())
+
+    tables = map(warehouse.table, ("keyed_load_audit", kept, QUARANTINE_TABLE))
+    assert [table.read().count() for table in tables] == [2, 1, 1]
+    assert rows_of(warehouse.keyed.read()) == [complaint(1)]
+
+
 def test_a_job_without_a_quarantine_stops_at_a_corrupt_line(spark, warehouse, tmp_path):
     zone = zone_for(TYPE_MART, warehouse, "json")
     zone.land(complaints(spark, [complaint(1)]))
